@@ -49,10 +49,6 @@ from freqmoments.sources.tables import KEY
 
 PARAMS = ("seed", "width", "trials")
 
-# Broadcast a per-group table only while it has at most this many rows.
-BROADCAST_ROWS = 200_000
-
-
 def _keys(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     return df.select(*by, F.col(key).cast("string").alias(KEY))
 
@@ -68,12 +64,14 @@ def _trial_levels(keys: DataFrame, trials: int, seed, by: Sequence[str]) -> Data
 
 
 def _join_groups(big: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a per-group table onto data rows; broadcast it only when it is small."""
+    """Join a stored per-group table onto data rows.
+
+    `small` is a table written to the shared folder, so the planner knows its
+    size and broadcasts it only below Spark's broadcast threshold.
+    """
     by = list(by)
     right = small.select(*[F.col(c).alias(f"_g_{c}") for c in by],
                          *[c for c in small.columns if c not in by])
-    if small.count() <= BROADCAST_ROWS:
-        right = F.broadcast(right)
     cond = None
     for c in by:
         term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))

@@ -9,12 +9,12 @@ means.
 One lane hash supplies 60 signs: the sign of (d, w) is bit (w mod 60) of
 h('d.q', key) with q = w div 60, so 10 x 3 counters cost 3 MD5s per row.
 
-Plan: counters are linear, so no key shuffle is needed. One projection
-computes the lane hashes of each row, and a single global aggregate sums the
-sign bits of every counter side by side (one `sum` per counter). Each map
-task emits one row of partial sums; a key holding a third of all rows costs
-no more than any other. Counters are BIGINT sums, which raise on overflow
-under ANSI mode; squares and means are computed exactly past 64 bits.
+Plan: counters are linear, so no key shuffle is needed. Each row is hashed
+once per lane and the sign bits are summed per lane in a map-side partial
+aggregate, so each map task emits one small row per lane; a key holding a
+third of all rows costs no more than any other. Counters are BIGINT sums,
+which raise on overflow under ANSI mode; squares and means are computed
+exactly past 64 bits.
 """
 
 from __future__ import annotations
@@ -39,6 +39,11 @@ def tow_sketch(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
                weight: str | None = None) -> DataFrame:
     """`(*by, seed, width, depth, d, w, counter)`: all signed counters in one scan.
 
+    Each row becomes one row per hash lane (d, q), carrying that lane's hash;
+    an aggregate keyed on the lane then sums up to 60 sign bits side by side.
+    A lane costs one MD5 per row and serves 60 counters, and the aggregate
+    keeps one small row per lane and map task, whatever the key skew.
+
     `weight`, if given, names a BIGINT column counting how many rows each input
     row stands for (for example a frequency vector's `freq`); by default every
     row counts once.
@@ -49,27 +54,44 @@ def tow_sketch(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
     lanes_per_group = (width + HASH_BITS - 1) // HASH_BITS
     wcol = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     src = spread(df.select(*by, F.col(key).cast("string").alias(KEY), wcol.alias("_wt")))
-    hashes = [lane_hash(F.col(KEY), seed, f"{d}.{q}").alias(f"_h{d}_{q}")
-              for d in range(depth) for q in range(lanes_per_group)]
-    hashed = src.select(*by, "_wt", *hashes)
-    bit_sums = []
-    for d in range(depth):
-        for w in range(width):
-            bit = hash_bit(F.col(f"_h{d}_{w // HASH_BITS}"), w % HASH_BITS)
-            term = bit if weight is None else bit * F.col("_wt")
-            bit_sums.append(F.sum(term).alias(f"_b{d}_{w}"))
-    sums = hashed.groupBy(*by).agg(F.sum("_wt").alias("_total"), *bit_sums)
+    lanes = F.array(*[
+        F.struct(F.lit(d).alias("d"), F.lit(q).alias("q"),
+                 lane_hash(F.col(KEY), seed, f"{d}.{q}").alias("h"))
+        for d in range(depth) for q in range(lanes_per_group)])
+    per_lane = src.select(*by, "_wt", F.inline(lanes))
+    bits = min(width, HASH_BITS)
+    weighted = (lambda b: b) if weight is None else (lambda b: b * F.col("_wt"))
+    sums = per_lane.groupBy(*by, "d", "q").agg(
+        F.sum("_wt").alias("_total"),
+        *[F.sum(weighted(hash_bit(F.col("h"), b))).alias(f"_b{b}") for b in range(bits)])
     # sum of signs = (rows with bit 0) - (rows with bit 1) = total - 2 * ones
-    counters = [
-        F.struct(F.lit(d).alias("d"), F.lit(w).alias("w"),
-                 (F.coalesce(F.col("_total"), F.lit(0))
-                  - F.lit(2) * F.coalesce(F.col(f"_b{d}_{w}"), F.lit(0))).alias("counter"))
-        for d in range(depth) for w in range(width)]
-    out = sums.select(*by, F.explode(F.array(*counters)).alias("_c"))
+    counters = F.array(*[
+        F.struct((F.col("q") * HASH_BITS + b).alias("w"),
+                 (F.col("_total") - F.lit(2) * F.col(f"_b{b}")).alias("counter"))
+        for b in range(bits)])
+    out = sums.select(*by, "d", F.inline(counters)).where(F.col("w") < width)
     return out.select(*by, F.lit(seed).cast("bigint").alias("seed"),
                       F.lit(width).alias("width"), F.lit(depth).alias("depth"),
-                      F.col("_c.d").alias("d"), F.col("_c.w").alias("w"),
-                      F.col("_c.counter").cast("bigint").alias("counter"))
+                      F.col("d").cast("int").alias("d"), F.col("w").cast("int").alias("w"),
+                      F.col("counter").cast("bigint").alias("counter"))
+
+
+def tow_zero_counters(spark, width: int, depth: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The counters of no rows: every (d, w) holds 0."""
+    return spark.range(depth * width).select(
+        F.lit(seed).cast("bigint").alias("seed"), F.lit(width).alias("width"),
+        F.lit(depth).alias("depth"), (F.col("id") / width).cast("int").alias("d"),
+        (F.col("id") % width).cast("int").alias("w"), F.lit(0).cast("bigint").alias("counter"))
+
+
+def tow_f2_counters(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
+                    seed: int = DEFAULT_SEED, weight: str | None = None) -> DataFrame:
+    """Ungrouped counters, with every (d, w) present even for an empty input."""
+    counters = tow_sketch(df, key, width, depth, seed, (), weight)
+    zeros = tow_zero_counters(df.sparkSession, width, depth, seed)
+    return (counters.unionByName(zeros)
+            .groupBy("seed", "width", "depth", "d", "w")
+            .agg(F.sum("counter").alias("counter")))
 
 
 def tow_merge(*sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,8 +124,10 @@ def tow_estimate(counters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def tow_f2(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
            seed: int = DEFAULT_SEED, by: Sequence[str] = (),
            weight: str | None = None) -> DataFrame:
-    """`(*by, estimate)`: Tug-of-War's F2 estimate end to end."""
-    return tow_estimate(tow_sketch(df, key, width, depth, seed, by, weight), by)
+    """`(*by, estimate)`: Tug-of-War's F2 estimate end to end; 0 on no rows."""
+    if by:
+        return tow_estimate(tow_sketch(df, key, width, depth, seed, by, weight), by)
+    return tow_estimate(tow_f2_counters(df, key, width, depth, seed, weight))
 
 
 def tow_shape(counters: DataFrame, width: int, depth: int) -> DataFrame:

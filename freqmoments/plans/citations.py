@@ -293,7 +293,7 @@ from zt group by g
 
 def plate_tow_sketch(spark: SparkSession, folder: str) -> DataFrame:
     """All 10 x 3 signed counters of the plates in one pass, stored as a table."""
-    counters = store(tug_of_war.tow_sketch(_plates(spark, folder), width=10, depth=3), "tow-plates")
+    counters = store(tug_of_war.tow_f2_counters(_plates(spark, folder), width=10, depth=3), "tow-plates")
     return counters.select("d", "w", "counter")
 
 

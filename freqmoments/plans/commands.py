@@ -178,7 +178,7 @@ def _family_results(keys: DataFrame, input_name: str, commands: list[tuple], see
                                    F.col("trials").alias("p2"), "estimate"))
     if "ToW" in by_alg:
         shapes = sorted(set(by_alg["ToW"]))
-        counters = cut_lineage(tug_of_war.tow_sketch(
+        counters = cut_lineage(tug_of_war.tow_f2_counters(
             keys, width=max(w for w, _ in shapes), depth=max(d for _, d in shapes), seed=seed))
         for width, depth in shapes:
             est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth))

@@ -76,7 +76,7 @@ def tow_shape_sweep(spark: SparkSession, folder: str) -> DataFrame:
     plates = _plates(spark, folder)
     big_w = max(w for w, _ in TOW_SHAPES)
     big_d = max(d for _, d in TOW_SHAPES)
-    counters = cut_lineage(tug_of_war.tow_sketch(plates, width=big_w, depth=big_d))
+    counters = cut_lineage(tug_of_war.tow_f2_counters(plates, width=big_w, depth=big_d))
     rows = None
     for width, depth in TOW_SHAPES:
         est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth)).select(

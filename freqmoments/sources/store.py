@@ -53,7 +53,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate reliably in the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise an intermediate as a Parquet table in the shared folder.
+
+    One job writes it (an eager `checkpoint()` would compute its input twice),
+    any executor can read it back after a loss, and the planner sees the real
+    file size, so a small stage is broadcast by Spark's own size threshold and
+    a large one is not.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/stages/{name}-{uuid.uuid4().hex[:12]}"
+    return write_table(df, path)
