@@ -117,15 +117,28 @@ def closed_form(candidates: DataFrame, starts: DataFrame, width: int,
     """`(*by, trial, start, z, size)` from distinct candidates at or above `start`.
 
     N(j) for j >= start is exact on the candidates, so z is the smallest
-    j >= start with N(j) <= width. N(j) changes only just above a level that
-    occurs, which is why the candidates for z are `start` and `level + 1`.
+    j >= start with N(j) <= width.
     """
-    by = list(by)
     keys = ["trial", *by]
     hist = candidates.groupBy(*keys, "level").agg(F.count(F.lit(1)).alias("keys"))
+    return histogram_closed_form(hist, starts, width, by)
+
+
+def histogram_closed_form(hist: DataFrame, starts: DataFrame, width: int,
+                          by: Sequence[str]) -> DataFrame:
+    """`(*by, trial, start, z, size)` from a level histogram `(*by, trial, level, keys)`.
+
+    `keys` counts the distinct keys at each level at or above `start`; a
+    histogram holds at most 61 rows per group and trial, so the running count
+    N(j) is a window over a handful of rows. N(j) changes only just above a
+    level that occurs, which is why the candidates for z are `start` and
+    `level + 1`.
+    """
+    by = list(by)
+    keys = ["trial", *by]
     down = Window.partitionBy(*keys).orderBy(F.desc("level")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("at_least", F.sum("keys").over(down))
+    hist = hist.select(*keys, "level", "keys").withColumn("at_least", F.sum("keys").over(down))
     per = hist.groupBy(*keys).agg(
         F.sum("keys").alias("_total"),
         F.min(F.when(F.col("at_least") - F.col("keys") <= width, F.col("level") + 1)).alias("_zc"))

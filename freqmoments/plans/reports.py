@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, hash_bit, lane_hash, key_level
+from freqmoments.functions.hashing import (
+    DEFAULT_SEED, HASH_BITS, hash_bit, key_level, lane_hash, spread)
 from freqmoments.functions.numeric import require_positive, truncated_mean, upper_median_of_array, wide_square
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
 from freqmoments.plans.results import beside_exact, rel_error
@@ -107,24 +108,40 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
     freq = cut_lineage(exact.key_frequencies(plates))
     exact_row = cut_lineage(exact.moments_of_frequencies(freq))
     seed = F.col("seed")
-    per_seed = freq.select(KEY, "freq", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed"))
+    # The stored frequency vector may be a single file; spread it so the
+    # per-seed hashing runs on every core.
+    per_seed = spread(freq).select(
+        KEY, "freq", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed"))
+
+    # Tidemark and BJKST: the keys are distinct, so each trial's level
+    # histogram (at most 61 rows per seed and trial) holds both Tidemark's z,
+    # its top level, and every N(j) that BJKST's closed form needs.
+    levels = per_seed.select("seed", F.posexplode(F.array(
+        *[key_level(F.col(KEY), seed, t) for t in range(trials)])).alias("trial", "level"))
+    hist = cut_lineage(levels.groupBy("seed", "trial", "level")
+                       .agg(F.count(F.lit(1)).alias("keys")))
+    tide = (hist.groupBy("seed", "trial").agg(F.max("level").alias("z"))
+            .groupBy("seed").agg(upper_median_of_array(F.collect_list(
+                F.pow(F.lit(2.0), F.col("z") + F.lit(0.5)))).alias("estimate")))
+    starts = (spark.range(seeds).select(F.col("id").cast("int").alias("seed"))
+              .select("seed", F.lit(0).alias("start"),
+                      F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial")))
+    zt = bjkst.histogram_closed_form(hist, starts, bjkst_width, ["seed"])
+    bj = (zt.groupBy("seed").agg(upper_median_of_array(F.collect_list(
+        F.col("size").cast("double") * F.pow(F.lit(2.0), F.col("z")))).alias("estimate")))
 
-    # Tidemark z and Tug-of-War counters: one aggregate per seed.
+    # Tug-of-War: one aggregate per seed of the frequency-weighted sign bits.
     lanes = (tow_width + HASH_BITS - 1) // HASH_BITS
     hashed = per_seed.select(
         "seed", "freq",
-        *[key_level(F.col(KEY), seed, t).alias(f"_l{t}") for t in range(trials)],
         *[lane_hash(F.col(KEY), seed, F.lit(f"{d}.{q}")).alias(f"_h{d}_{q}")
           for d in range(tow_depth) for q in range(lanes)])
-    aggs = [F.max(f"_l{t}").alias(f"_z{t}") for t in range(trials)]
-    aggs.append(F.sum("freq").alias("_total"))
+    aggs = [F.sum("freq").alias("_total")]
     for d in range(tow_depth):
         for w in range(tow_width):
             bit = hash_bit(F.col(f"_h{d}_{w // HASH_BITS}"), w % HASH_BITS)
             aggs.append(F.sum(bit * F.col("freq")).alias(f"_b{d}_{w}"))
     per = hashed.groupBy("seed").agg(*aggs)
-    tide = per.select("seed", upper_median_of_array(F.array(
-        *[F.pow(F.lit(2.0), F.col(f"_z{t}") + F.lit(0.5)) for t in range(trials)])).alias("estimate"))
     means = []
     for d in range(tow_depth):
         sq = None
@@ -134,23 +151,7 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
         means.append(truncated_mean(sq, F.lit(tow_width), "group mean"))
     tow = per.select("seed", upper_median_of_array(F.array(*means)).cast("double").alias("estimate"))
 
-    # BJKST: distinct keys, so candidates need no deduplication.
     n = exact_row.first()["f0"]
-    floor = bjkst.level_floor_for(n, bjkst_width)
-    levels = per_seed.select("seed", KEY, F.posexplode(F.array(
-        *[key_level(F.col(KEY), seed, t) for t in range(trials)])).alias("trial", "level"))
-    cands = cut_lineage(levels.where(F.col("level") >= floor).select("seed", "trial", KEY, "level"))
-    starts = (spark.range(seeds).select(F.col("id").cast("int").alias("seed"))
-              .select("seed", F.lit(floor).alias("start"),
-                      F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).alias("trial")))
-    zt = bjkst.closed_form(cands, starts, bjkst_width, ["seed"])
-    if floor > 0 and zt.where(F.col("z") == F.col("start")).limit(1).count() > 0:
-        cands = cut_lineage(levels.select("seed", "trial", KEY, "level"))
-        starts = starts.withColumn("start", F.lit(0))
-        zt = bjkst.closed_form(cands, starts, bjkst_width, ["seed"])
-    bj = (zt.groupBy("seed").agg(upper_median_of_array(F.collect_list(
-        F.col("size").cast("double") * F.pow(F.lit(2.0), F.col("z")))).alias("estimate")))
-
     f0 = F.lit(float(n))
     f2 = F.lit(float(exact_row.first()["f2"]))
     ratios = (tide.select(F.lit("tidemark").alias("algorithm"), (F.col("estimate") / f0).alias("r"))
