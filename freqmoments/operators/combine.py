@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freqmoments.functions.numeric import WIDE, truncated_mean
+from freqmoments.sources.store import cut_lineage
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -32,28 +33,47 @@ def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
                  out: str = "median") -> DataFrame:
     """`(*by, n, median)`: the upper median of the non-null values per group.
 
-    The values are first counted per (group, value), a partial + final hash
-    aggregate that collapses repeats map-side, so a group holding a third of
-    all rows shrinks to its distinct values before anything is sorted. A
-    running count over the distinct values then finds the one covering
-    position n div 2. Groups whose values are all null get n = 0 and a null
-    median.
+    Exact, with no group gathered into one task however large it is:
+
+    1. Values are counted per (group, value), a partial + final aggregate that
+       collapses repeats map-side.
+    2. The counts are range-partitioned on (group, value) and stored, so a
+       group with many distinct values is split across several slices, one
+       per partition, and the slice of every row is fixed.
+    3. Each slice's total (at most partitions + groups rows) gives, per group,
+       the number of values before each slice, and so the one slice that holds
+       position n div 2 and the position within it.
+    4. Only that slice is ranked, with a running count bounded by one
+       partition's rows.
+
+    With no `by`, an empty input gives one row with n = 0 and a null median;
+    a group whose values are all null gets n = 0 and a null median.
     """
+    by = list(by)
     if not by:
         one = upper_median(df.withColumn("_all", F.lit(0)), value, ["_all"], out)
-        return one.drop("_all")
-    by = list(by)
+        sizes = df.agg(F.count(F.col(value)).alias("n")).withColumn("_all", F.lit(0))
+        return sizes.join(one.drop("n"), "_all", "left").select("n", out)
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*by, F.col(value).alias("_v"))
                .agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*by).orderBy("_v").rowsBetween(
+    sliced = cut_lineage(counted.repartitionByRange(parts, *by, "_v")
+                         .withColumn("_slice", F.spark_partition_id()), "median-slices")
+    totals = sliced.groupBy(*by, "_slice").agg(F.sum("_c").alias("_s"))
+    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    ranked = (counted
-              .withColumn("_cum", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(whole)))
+    totals = (totals.withColumn("_before", F.sum("_s").over(before) - F.col("_s"))
+              .withColumn("_n", F.sum("_s").over(Window.partitionBy(*by))))
     target = F.floor(F.col("_n") / 2)
-    picked = (ranked.where((F.col("_cum") - F.col("_c") <= target) & (target < F.col("_cum")))
+    chosen = (totals.where((F.col("_before") <= target) & (target < F.col("_before") + F.col("_s")))
+              .select(*by, "_slice", (target - F.col("_before")).alias("_pos")))
+    in_slice = _null_safe_join(sliced, chosen, [*by, "_slice"], "inner")
+    ordered = Window.partitionBy(*by, "_slice").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = in_slice.withColumn("_cum", F.sum("_c").over(ordered))
+    picked = (ranked.where((F.col("_cum") - F.col("_c") <= F.col("_pos")) & (F.col("_pos") < F.col("_cum")))
               .select(*by, F.col("_v").alias(out)))
     sizes = df.groupBy(*by).agg(F.count(F.col(value)).alias("n"))
     return _null_safe_join(sizes, picked, by, "left").select(*by, "n", out)
