@@ -56,6 +56,19 @@ def key_level(key: Column, seed, trial) -> Column:
     return hash_level(lane_hash(key, seed, trial))
 
 
+def trial_levels(df: DataFrame, key: str, seed, trials: int, keep=()) -> DataFrame:
+    """`(*keep, trial, level)`: one row per input row and trial t < trials.
+
+    Each trial's hash is computed once, in a projection, before the levels
+    are exploded into rows: a level uses its hash twice, and inside the
+    generator that would cost a second MD5 per row and trial.
+    """
+    keep = list(keep)
+    hashed = df.select(*keep, *[lane_hash(F.col(key), seed, t).alias(f"_h{t}") for t in range(trials)])
+    levels = F.array(*[hash_level(F.col(f"_h{t}")) for t in range(trials)])
+    return hashed.select(*keep, F.posexplode(levels).alias("trial", "level"))
+
+
 def hash_bit(h: Column, bit: int) -> Column:
     """Bit number `bit` of h as 0 or 1 (BIGINT)."""
     return F.shiftright(h, bit).bitwiseAND(F.lit(1))

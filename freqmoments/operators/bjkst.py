@@ -41,7 +41,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED, key_level, key_tag, spread
+from freqmoments.functions.hashing import DEFAULT_SEED, key_tag, spread, trial_levels
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
 from freqmoments.operators.sketch_tables import sketch_params, union_all
 from freqmoments.sources.store import cut_lineage
@@ -54,13 +54,8 @@ def _keys(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
 
 
 def _trial_levels(keys: DataFrame, trials: int, seed, by: Sequence[str]) -> DataFrame:
-    """`(*by, key, trial, level)`: one row per input row and trial.
-
-    The levels are built as one array before `posexplode`, so each trial's
-    MD5 appears once in the plan.
-    """
-    levels = F.array(*[key_level(F.col(KEY), seed, t) for t in range(trials)])
-    return keys.select(*by, KEY, F.posexplode(levels).alias("trial", "level"))
+    """`(*by, key, trial, level)`: one row per input row and trial."""
+    return trial_levels(keys, KEY, seed, trials, keep=[*by, KEY])
 
 
 def _join_groups(big: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -233,28 +228,34 @@ def bjkst_f0(df: DataFrame, key: str = KEY, width: int = 5200, trials: int = 5,
 
 
 def bjkst_shape_values(df: DataFrame, shapes: Sequence[tuple[int, int]], key: str = KEY,
-                       seed: int = DEFAULT_SEED) -> DataFrame:
-    """`(width, trials, estimate)` for several (width, trials) shapes from one scan.
+                       seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
+    """`(*by, width, trials, estimate)` for several (width, trials) shapes from one scan.
 
     Trial t's levels do not depend on the shape, and z only rises as the width
     shrinks, so the candidates above the floor of the largest width, over the
-    most trials, answer every smaller shape exactly.
+    most trials, answer every smaller shape exactly. Their level histogram
+    (at most 61 rows per group and trial) is built once and serves every shape.
     """
     shapes = sorted({(require_positive("width", w), require_positive("trials", t))
                      for w, t in shapes})
     if not shapes:
         raise ValueError("no shapes given")
+    by = list(by)
     big_w = max(w for w, _ in shapes)
     big_t = max(t for _, t in shapes)
-    cands, zt = _state(df, key, big_w, big_t, seed, ())
-    starts = zt.select("trial", "start")
+    cands, zt = _state(df, key, big_w, big_t, seed, by)
+    starts = zt.select(*by, "trial", "start")
+    hist = cut_lineage(cands.groupBy(*by, "trial", "level").agg(F.count(F.lit(1)).alias("keys")),
+                       "bjkst-histogram")
     parts = []
     for width, trials in shapes:
-        values = (closed_form(cands.where(F.col("trial") < trials),
-                              starts.where(F.col("trial") < trials), width, ())
-                  .select(_value().alias("value")))
-        parts.append(values.agg(upper_median_of_array(F.collect_list("value")).alias("estimate"))
-                     .select(F.lit(width).alias("width"), F.lit(trials).alias("trials"), "estimate"))
+        values = (histogram_closed_form(hist.where(F.col("trial") < trials),
+                                        starts.where(F.col("trial") < trials), width, by)
+                  .select(*by, _value().alias("value")))
+        parts.append(values.groupBy(*by)
+                     .agg(upper_median_of_array(F.collect_list("value")).alias("estimate"))
+                     .select(*by, F.lit(width).alias("width"), F.lit(trials).alias("trials"),
+                             "estimate"))
     return union_all(parts)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED, key_level, lane_hash
+from freqmoments.functions.hashing import DEFAULT_SEED, lane_hash, trial_levels
 from freqmoments.functions.numeric import require_positive
 from freqmoments.operators.exact import key_frequencies
 from freqmoments.sources.tables import KEY
@@ -37,8 +37,7 @@ def hash_level_histogram(df: DataFrame, key: str = KEY, trials: int = 5,
     """
     require_positive("trials", trials)
     distinct = df.select(F.col(key).cast("string").alias(KEY)).distinct()
-    levels = F.array(*[key_level(F.col(KEY), seed, t) for t in range(trials)])
-    per_key = distinct.select(F.posexplode(levels).alias("trial", "level"))
+    per_key = trial_levels(distinct, KEY, seed, trials)
     counts = per_key.groupBy("trial", "level").agg(F.count(F.lit(1)).cast("bigint").alias("keys"))
     down = Window.partitionBy("trial").orderBy(F.desc("level")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -17,7 +17,7 @@ from freqmoments.operators import bjkst, exact, hash_jobs, tidemark, tug_of_war
 from freqmoments.plans import reference_sql as R
 from freqmoments.plans.commands import run_command
 from freqmoments.plans.results import beside_exact
-from freqmoments.sources.store import new_table_path, store, write_table
+from freqmoments.sources.store import new_table_path, store, write_sketches
 from freqmoments.sources.tables import KEY, as_strings, key_projection, read_table
 
 CITATIONS = "citations"
@@ -183,7 +183,7 @@ def merged_file_tidemark_sketches(spark: SparkSession, folder: str) -> DataFrame
     """Tidemark sketch per delivered file, stored, then merged into the whole table's."""
     per_file = tidemark.tidemark_sketch(_citations(spark, folder), key="plate_id", trials=5,
                                         by=["source_file"])
-    stored = write_table(per_file, new_table_path(spark, "tidemark-by-file"), ("source_file",))
+    stored = write_sketches(per_file, new_table_path(spark, "tidemark-by-file"), "source_file")
     return tidemark.tidemark_merge(stored).select("trial", "z")
 
 
@@ -220,7 +220,7 @@ from zt left join lv on lv.trial = zt.trial and lv.level >= zt.z
 def _file_sketches(spark: SparkSession, folder: str, width: int) -> DataFrame:
     per_file = bjkst.bjkst_sketch(_citations(spark, folder), key="plate_id", width=width,
                                   trials=5, by=["source_file"])
-    return write_table(per_file, new_table_path(spark, f"bjkst-{width}-by-file"), ("source_file",))
+    return write_sketches(per_file, new_table_path(spark, f"bjkst-{width}-by-file"), "source_file")
 
 
 def merged_file_bjkst_sketches(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +304,7 @@ def merged_file_tow_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Counters per delivered file, stored, then added into the whole table's."""
     per_file = tug_of_war.tow_sketch(_citations(spark, folder), key="plate_id", width=10, depth=3,
                                      by=["source_file"])
-    stored = write_table(per_file, new_table_path(spark, "tow-by-file"), ("source_file",))
+    stored = write_sketches(per_file, new_table_path(spark, "tow-by-file"), "source_file")
     return tug_of_war.tow_merge(stored).select("d", "w", "counter")
 
 

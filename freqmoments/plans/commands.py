@@ -23,7 +23,7 @@ from freqmoments.functions.hashing import DEFAULT_SEED
 from freqmoments.functions.numeric import INT_MAX
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
 from freqmoments.sources.store import cut_lineage, store
-from freqmoments.sources.tables import key_projection, read_raw_records
+from freqmoments.sources.tables import KEY, key_projection, read_raw_records
 
 # Algorithm names and the parameters each one takes, in command-line order.
 ALGORITHMS: dict[str, tuple[str, ...]] = {
@@ -147,48 +147,78 @@ def validate_requests(requests: DataFrame, inputs: Sequence[str]) -> DataFrame:
         F.when(ok, F.lit("ok")).otherwise(F.lit("usage")).alias("status"))
 
 
-def _family_results(keys: DataFrame, input_name: str, commands: list[tuple], seed: int) -> DataFrame:
-    """Results of all commands on one input, one scan per algorithm family.
+def _unpivot(sources: dict[str, DataFrame], inputs: Sequence[str]) -> DataFrame:
+    """`(input_name, key)` for every requested `table.column`, one scan per table.
 
-    Trials, counters and candidate samples do not depend on the shape asked
-    for, so each family is computed once at its largest shape.
+    Each table's requested columns become rows of one `inline` projection, so
+    a table is read once however many of its columns are asked for, and the
+    scan keeps only those columns.
     """
-    spark = keys.sparkSession
-    rows = []
-    by_alg = defaultdict(list)
-    for alg, p1, p2 in commands:
-        by_alg[alg].append((p1, p2))
+    per_table = defaultdict(list)
+    for name in sorted(set(inputs)):
+        table, column = name.split(".", 1)
+        per_table[table].append(column)
+    long = None
+    for table, columns in sorted(per_table.items()):
+        pairs = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("input_name"),
+                                   F.col(c).cast("string").alias(KEY)) for c in columns])
+        part = sources[table].select(F.inline(pairs))
+        long = part if long is None else long.unionByName(part)
+    return long
+
+
+def _only(long: DataFrame, names) -> DataFrame:
+    return long.where(F.col("input_name").isin(sorted(names)))
+
+
+def _results(long: DataFrame, commands: list[tuple], seed: int) -> DataFrame:
+    """`(input_name, algorithm, p1, p2, estimate)` for every distinct command.
+
+    Each algorithm family runs once over all inputs that ask for it, grouped
+    by input: the exact moments share one aggregate, and each sketch is built
+    at the largest shape asked of it (trials, counters and candidate samples
+    do not depend on the shape), then read at every smaller shape.
+    """
+    fam = defaultdict(list)
+    for name, alg, p1, p2 in commands:
+        fam[alg].append((name, p1, p2))
+    by = ["input_name"]
+    none = F.lit(None).cast("int")
     parts = []
-    if "exactF0" in by_alg or "exactF2" in by_alg:
-        m = exact.exact_moments(keys)
-        parts.append(m.select(F.lit("exactF0").alias("algorithm"), F.lit(None).cast("int").alias("p1"),
-                              F.lit(None).cast("int").alias("p2"), F.col("f0").cast("double").alias("estimate")))
-        parts.append(m.select(F.lit("exactF2").alias("algorithm"), F.lit(None).cast("int").alias("p1"),
-                              F.lit(None).cast("int").alias("p2"), F.col("f2").cast("double").alias("estimate")))
-    if "tidemark" in by_alg:
-        most = max(p for p, _ in by_alg["tidemark"])
-        sketch = cut_lineage(tidemark.tidemark_sketch(keys, trials=most, seed=seed))
-        for trials in sorted({p for p, _ in by_alg["tidemark"]}):
-            est = tidemark.tidemark_estimate(sketch.where(F.col("trial") < trials))
-            parts.append(est.select(F.lit("tidemark").alias("algorithm"), F.lit(trials).alias("p1"),
-                                    F.lit(None).cast("int").alias("p2"), "estimate"))
-    if "BJKST" in by_alg:
-        values = bjkst.bjkst_shape_values(keys, sorted(set(by_alg["BJKST"])), seed=seed)
-        parts.append(values.select(F.lit("BJKST").alias("algorithm"), F.col("width").alias("p1"),
-                                   F.col("trials").alias("p2"), "estimate"))
-    if "ToW" in by_alg:
-        shapes = sorted(set(by_alg["ToW"]))
-        counters = cut_lineage(tug_of_war.tow_f2_counters(
-            keys, width=max(w for w, _ in shapes), depth=max(d for _, d in shapes), seed=seed))
+    exact_inputs = {n for a in ("exactF0", "exactF2") for n, _, _ in fam[a]}
+    if exact_inputs:
+        m = exact.exact_moments(_only(long, exact_inputs), by=by)
+        for alg, col in (("exactF0", "f0"), ("exactF2", "f2")):
+            if fam[alg]:
+                parts.append(m.select("input_name", F.lit(alg).alias("algorithm"), none.alias("p1"),
+                                      none.alias("p2"), F.col(col).cast("double").alias("estimate")))
+    if fam["tidemark"]:
+        most = max(p for _, p, _ in fam["tidemark"])
+        sketch = cut_lineage(tidemark.tidemark_sketch(
+            _only(long, {n for n, _, _ in fam["tidemark"]}), trials=most, seed=seed, by=by))
+        for trials in sorted({p for _, p, _ in fam["tidemark"]}):
+            est = tidemark.tidemark_estimate(sketch.where(F.col("trial") < trials), by=by)
+            parts.append(est.select("input_name", F.lit("tidemark").alias("algorithm"),
+                                    F.lit(trials).alias("p1"), none.alias("p2"), "estimate"))
+    if fam["BJKST"]:
+        values = bjkst.bjkst_shape_values(_only(long, {n for n, _, _ in fam["BJKST"]}),
+                                          sorted({(p1, p2) for _, p1, p2 in fam["BJKST"]}),
+                                          seed=seed, by=by)
+        parts.append(values.select("input_name", F.lit("BJKST").alias("algorithm"),
+                                   F.col("width").alias("p1"), F.col("trials").alias("p2"), "estimate"))
+    if fam["ToW"]:
+        shapes = sorted({(p1, p2) for _, p1, p2 in fam["ToW"]})
+        counters = cut_lineage(tug_of_war.tow_sketch(
+            _only(long, {n for n, _, _ in fam["ToW"]}), width=max(w for w, _ in shapes),
+            depth=max(d for _, d in shapes), seed=seed, by=by))
         for width, depth in shapes:
-            est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth))
-            parts.append(est.select(F.lit("ToW").alias("algorithm"), F.lit(width).alias("p1"),
+            est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth), by=by)
+            parts.append(est.select("input_name", F.lit("ToW").alias("algorithm"), F.lit(width).alias("p1"),
                                     F.lit(depth).alias("p2"), F.col("estimate").cast("double")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del rows, spark
-    return cut_lineage(out.withColumn("input_name", F.lit(input_name)))
+    return cut_lineage(out, "request-results")
 
 
 def run_requests(requests: DataFrame, sources: dict[str, DataFrame],
@@ -196,34 +226,31 @@ def run_requests(requests: DataFrame, sources: dict[str, DataFrame],
     """`(request_id, algorithm, status, estimate)`, one row per request.
 
     `sources` maps a table name to its DataFrame; a request's `input_name` is
-    `table.column`. Every request is validated first; then each distinct valid
-    command list per input runs once, however many requests share it, and
-    invalid requests run nothing. The request table is a small control table:
-    only its distinct valid commands reach the driver.
+    `table.column`. Every request is validated first, and invalid requests run
+    nothing. Then each distinct valid command runs once, however many
+    requests share it, with every family computed in one pass over all its
+    inputs. The request table is a small control table: only its distinct
+    valid commands reach the driver.
+
+    Every estimator, like the exact moments, gives 0 on an input without
+    rows, where a grouped sketch has no row at all; such results are filled
+    with 0.
     """
     inputs = [f"{t}.{c}" for t, df in sources.items() for c in df.columns]
     checked = cut_lineage(validate_requests(requests, inputs))
     todo = (checked.where(F.col("status") == "ok")
             .select("input_name", "algorithm", "p1", "p2").distinct().collect())
-    per_input = defaultdict(list)
-    for r in todo:
-        per_input[r["input_name"]].append((r["algorithm"], r["p1"], r["p2"]))
-    results = []
-    for input_name in sorted(per_input):
-        table, column = input_name.split(".", 1)
-        keys = key_projection(sources[table], column)
-        results.append(_family_results(keys, input_name, per_input[input_name], seed))
-    out_cols = ["request_id", "algorithm", "status", "estimate"]
-    if not results:
-        return checked.select(*out_cols[:3], F.lit(None).cast("double").alias("estimate"))
-    found = results[0]
-    for r in results[1:]:
-        found = found.unionByName(r)
+    out_cols = ["request_id", "algorithm", "status"]
+    if not todo:
+        return checked.select(*out_cols, F.lit(None).cast("double").alias("estimate"))
+    commands = [(r["input_name"], r["algorithm"], r["p1"], r["p2"]) for r in todo]
+    found = _results(_unpivot(sources, [c[0] for c in commands]), commands, seed)
     cond = ((F.col("status") == "ok") & (checked["input_name"] == found["input_name"])
             & (checked["algorithm"] == found["algorithm"])
             & checked["p1"].eqNullSafe(found["p1"]) & checked["p2"].eqNullSafe(found["p2"]))
-    # `found` has one row per distinct valid command, so it is at most as
-    # large as the request table.
+    # `found` has at most one row per distinct valid command, so it is at most
+    # as large as the request table.
     joined = checked.join(F.broadcast(found), cond, "left")
+    estimate = F.when(F.col("status") == "ok", F.coalesce(found["estimate"], F.lit(0.0)))
     return joined.select(checked["request_id"], checked["algorithm"], checked["status"],
-                         found["estimate"].alias("estimate"))
+                         estimate.alias("estimate"))

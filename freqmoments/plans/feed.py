@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.operators import bjkst, combine, exact, tug_of_war
 from freqmoments.plans import reference_sql as R
-from freqmoments.sources.store import new_table_path, write_table
+from freqmoments.sources.store import new_table_path, write_sketches
 from freqmoments.sources.tables import read_table
 
 FEED = "citation_feed"
@@ -77,7 +77,7 @@ def monthly_bjkst_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """
     feed = read_feed(spark, folder).select(day_of("event_time").alias("day"), "plate_id")
     daily = bjkst.bjkst_sketch(feed, key="plate_id", width=256, trials=5, by=["day"])
-    stored = write_table(daily, new_table_path(spark, "bjkst-daily"), ("day",))
+    stored = write_sketches(daily, new_table_path(spark, "bjkst-daily"), "day")
     monthly = bjkst.bjkst_merge(
         stored.withColumn("month", month_of_day("day")).drop("day"), by=["month"])
     return bjkst.bjkst_estimate(monthly, by=["month"]).select(
@@ -95,7 +95,7 @@ def monthly_tow_rollup(spark: SparkSession, folder: str) -> DataFrame:
     events = distinct_events(read_feed(spark, folder)).select(
         day_of("event_time").alias("day"), "plate_id")
     daily = tug_of_war.tow_sketch(events, key="plate_id", width=10, depth=3, by=["day"])
-    stored = write_table(daily, new_table_path(spark, "tow-daily"), ("day",))
+    stored = write_sketches(daily, new_table_path(spark, "tow-daily"), "day")
     monthly = tug_of_war.tow_merge(
         stored.withColumn("month", month_of_day("day")).drop("day"), by=["month"])
     return monthly.select("month", "d", "w", "counter")

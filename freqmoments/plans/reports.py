@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import (
-    DEFAULT_SEED, HASH_BITS, hash_bit, key_level, lane_hash, spread)
+    DEFAULT_SEED, HASH_BITS, hash_bit, lane_hash, spread, trial_levels)
 from freqmoments.functions.numeric import require_positive, truncated_mean, upper_median_of_array, wide_square
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
 from freqmoments.plans.results import beside_exact, rel_error
@@ -116,8 +116,7 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
     # Tidemark and BJKST: the keys are distinct, so each trial's level
     # histogram (at most 61 rows per seed and trial) holds both Tidemark's z,
     # its top level, and every N(j) that BJKST's closed form needs.
-    levels = per_seed.select("seed", F.posexplode(F.array(
-        *[key_level(F.col(KEY), seed, t) for t in range(trials)])).alias("trial", "level"))
+    levels = trial_levels(per_seed, KEY, seed, trials, keep=["seed"])
     hist = cut_lineage(levels.groupBy("seed", "trial", "level")
                        .agg(F.count(F.lit(1)).alias("keys")))
     tide = (hist.groupBy("seed", "trial").agg(F.max("level").alias("z"))

@@ -48,6 +48,20 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def write_sketches(df: DataFrame, path: str, group: str) -> DataFrame:
+    """Write a sketch table with one folder, and one file, per value of `group`.
+
+    A sketch holds a bounded number of rows per group, fixed by its
+    parameters (trials, width, depth), so sending each group to one task is
+    safe whatever the skew of the data behind it, and it keeps the number of
+    files at one per group instead of one per group and task. The number of
+    write tasks is given explicitly, so adaptive execution does not coalesce
+    a small sketch into one task that would write every group's file alone.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_table(df.repartition(tasks, group), path, (group,))
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh table in the shared folder and read it back."""
     return write_table(df, new_table_path(df.sparkSession, name))

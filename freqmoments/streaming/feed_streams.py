@@ -221,7 +221,7 @@ def stream_daily_distinct(stream: DataFrame, root: str, delay: str = "7 days",
                 seen = seen.where(F.col("day") >= F.lit(open_from))
         if seen is not None:
             kept = kept.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
-        events.write(kept, epoch, partition_by=("day",))
+        events.write(kept, epoch)
 
         if cut is not None and (open_from is None or cut > open_from):
             all_events = events.read(spark).where(F.col("epoch") <= epoch)
