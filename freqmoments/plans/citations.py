@@ -308,6 +308,31 @@ def merged_file_tow_sketches(spark: SparkSession, folder: str) -> DataFrame:
     return tug_of_war.tow_merge(stored).select("d", "w", "counter")
 
 
+def tow_f2_by_violation(spark: SparkSession, folder: str) -> DataFrame:
+    """Plate skew per violation code: Tug-of-War F2, width 10 and depth 3, one pass.
+
+    Counters are summed per (violation code, hash lane) in one aggregate, so a
+    hot code or a hot plate costs one partial row per map task; the group
+    means and their upper median are taken per code from the small counter
+    table.
+    """
+    counters = tug_of_war.tow_sketch(_citations(spark, folder), key="plate_id", width=10, depth=3,
+                                     by=["violation_code"])
+    return tug_of_war.tow_estimate(counters, by=["violation_code"]).select("violation_code", "estimate")
+
+
+TOW_F2_BY_VIOLATION_SQL = f"""
+with counters as (
+  select violation_code, d.range as d, w.range as w,
+         sum({R.sign('plate_id', 'd.range', 'w.range')}) as counter
+  from citations, range(3) d, range(10) w group by all),
+means as (select violation_code, d,
+                 cast(floor(sum(cast(counter as hugeint) * counter) / count(*)) as bigint) as m
+          from counters group by all)
+select violation_code, {R.upper_median("list(m)")} as estimate from means group by violation_code
+"""
+
+
 # ---------------------------------------------------------------------------
 # Exact profiles
 

@@ -35,6 +35,7 @@ JOBS = {
     "bjkst_union_estimate": (C.plates_bjkst_union_estimate, C.BJKST_UNION_ESTIMATE_SQL),
     "distinct_key_sample": (C.distinct_plate_sample, C.DISTINCT_PLATE_SAMPLE_SQL),
     "grouped_bjkst_f0": (C.bjkst_f0_by_violation, C.BJKST_F0_BY_VIOLATION_SQL),
+    "grouped_tow_f2": (C.tow_f2_by_violation, C.TOW_F2_BY_VIOLATION_SQL),
     "tow_sketch": (C.plate_tow_sketch, C.PLATE_TOW_SKETCH_SQL),
     "tow_merge": (C.merged_file_tow_sketches, C.PLATE_TOW_SKETCH_SQL),
     "moments_by_source_file": (C.plate_moments_by_file, C.PLATE_MOMENTS_BY_FILE_SQL),
