@@ -95,3 +95,17 @@ def test_request_table(spark):
     assert rows[1]["estimate"] == 3.0 and rows[2]["estimate"] == 6.0 and rows[3]["estimate"] == 3.0
     assert rows[4]["estimate"] == tow_estimate(tow_counters(["A", "A", "B", None], 1, 1), 1, 1)
     assert rows[8]["algorithm"] is None and rows[8]["estimate"] is None
+
+
+def test_command_line_rejects_bad_commands_with_status_1(capsys):
+    from freqmoments.__main__ import main
+    assert main(["/no/such.csv", "BJKST", "5200"]) == 1
+    assert main(["/no/such.csv", "bjkst", "5200", "5"]) == 1
+    assert capsys.readouterr().err
+
+
+def test_command_line_prints_result(spark, scratch, capsys):
+    from freqmoments.__main__ import main
+    path = _write(scratch, "edge.csv", EDGE_CSV)
+    assert main([path, "exactF2"]) == 0
+    assert capsys.readouterr().out.strip() == "f2: 14"
