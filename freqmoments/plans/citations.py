@@ -17,7 +17,7 @@ from freqmoments.operators import bjkst, exact, hash_jobs, tidemark, tug_of_war
 from freqmoments.plans import reference_sql as R
 from freqmoments.plans.commands import run_command
 from freqmoments.plans.results import beside_exact
-from freqmoments.sources.store import new_table_path, store, write_sketches
+from freqmoments.sources.store import cut_lineage, new_table_path, store, write_sketches
 from freqmoments.sources.tables import KEY, as_strings, key_projection, read_table
 
 CITATIONS = "citations"
@@ -385,14 +385,13 @@ def f0_yardsticks(spark: SparkSession, folder: str) -> DataFrame:
 
     The built-in estimate is a HyperLogLog++ at 1% relative standard error
     over the tagged key, so that null counts as one key. HyperLogLog ignores
-    repeats, so it shares one pass over the frequency vector with the exact
-    count.
+    repeats, so it shares one pass over the stored frequency vector with the
+    exact count, and BJKST reads that vector's distinct keys.
     """
-    plates = _plates(spark, folder)
-    freq = exact.key_frequencies(plates)
+    freq = cut_lineage(exact.key_frequencies(_plates(spark, folder)), "frequencies")
     counted = freq.agg(F.count(F.lit(1)).alias("exact"),
                        F.approx_count_distinct(key_tag(F.col(KEY)), 0.01).alias("builtin"))
-    bj = bjkst.bjkst_f0(plates, width=5200, trials=5).select(
+    bj = bjkst.bjkst_f0(freq.select(KEY), width=5200, trials=5).select(
         F.lit("BJKST").alias("algorithm"), "estimate", F.lit(None).cast("bigint").alias("exact"))
     builtin = counted.select(F.lit("builtin").alias("algorithm"),
                              F.col("builtin").cast("double").alias("estimate"), "exact")

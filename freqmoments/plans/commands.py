@@ -167,11 +167,7 @@ def _unpivot(sources: dict[str, DataFrame], inputs: Sequence[str]) -> DataFrame:
     return long
 
 
-def _only(long: DataFrame, names) -> DataFrame:
-    return long.where(F.col("input_name").isin(sorted(names)))
-
-
-def _results(long: DataFrame, commands: list[tuple], seed: int) -> DataFrame:
+def _results(sources: dict[str, DataFrame], commands: list[tuple], seed: int) -> DataFrame:
     """`(input_name, algorithm, p1, p2, estimate)` for every distinct command.
 
     Each algorithm family runs once over all inputs that ask for it, grouped
@@ -182,12 +178,17 @@ def _results(long: DataFrame, commands: list[tuple], seed: int) -> DataFrame:
     fam = defaultdict(list)
     for name, alg, p1, p2 in commands:
         fam[alg].append((name, p1, p2))
+
+    def _only(names) -> DataFrame:
+        # Each family reads only the columns it is asked about.
+        return _unpivot(sources, names)
+
     by = ["input_name"]
     none = F.lit(None).cast("int")
     parts = []
     exact_inputs = {n for a in ("exactF0", "exactF2") for n, _, _ in fam[a]}
     if exact_inputs:
-        m = exact.exact_moments(_only(long, exact_inputs), by=by)
+        m = exact.exact_moments(_only(exact_inputs), by=by)
         for alg, col in (("exactF0", "f0"), ("exactF2", "f2")):
             if fam[alg]:
                 parts.append(m.select("input_name", F.lit(alg).alias("algorithm"), none.alias("p1"),
@@ -195,13 +196,13 @@ def _results(long: DataFrame, commands: list[tuple], seed: int) -> DataFrame:
     if fam["tidemark"]:
         most = max(p for _, p, _ in fam["tidemark"])
         sketch = cut_lineage(tidemark.tidemark_sketch(
-            _only(long, {n for n, _, _ in fam["tidemark"]}), trials=most, seed=seed, by=by))
+            _only({n for n, _, _ in fam["tidemark"]}), trials=most, seed=seed, by=by))
         for trials in sorted({p for _, p, _ in fam["tidemark"]}):
             est = tidemark.tidemark_estimate(sketch.where(F.col("trial") < trials), by=by)
             parts.append(est.select("input_name", F.lit("tidemark").alias("algorithm"),
                                     F.lit(trials).alias("p1"), none.alias("p2"), "estimate"))
     if fam["BJKST"]:
-        values = bjkst.bjkst_shape_values(_only(long, {n for n, _, _ in fam["BJKST"]}),
+        values = bjkst.bjkst_shape_values(_only({n for n, _, _ in fam["BJKST"]}),
                                           sorted({(p1, p2) for _, p1, p2 in fam["BJKST"]}),
                                           seed=seed, by=by)
         parts.append(values.select("input_name", F.lit("BJKST").alias("algorithm"),
@@ -209,7 +210,7 @@ def _results(long: DataFrame, commands: list[tuple], seed: int) -> DataFrame:
     if fam["ToW"]:
         shapes = sorted({(p1, p2) for _, p1, p2 in fam["ToW"]})
         counters = cut_lineage(tug_of_war.tow_sketch(
-            _only(long, {n for n, _, _ in fam["ToW"]}), width=max(w for w, _ in shapes),
+            _only({n for n, _, _ in fam["ToW"]}), width=max(w for w, _ in shapes),
             depth=max(d for _, d in shapes), seed=seed, by=by))
         for width, depth in shapes:
             est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth), by=by)
@@ -244,7 +245,7 @@ def run_requests(requests: DataFrame, sources: dict[str, DataFrame],
     if not todo:
         return checked.select(*out_cols, F.lit(None).cast("double").alias("estimate"))
     commands = [(r["input_name"], r["algorithm"], r["p1"], r["p2"]) for r in todo]
-    found = _results(_unpivot(sources, [c[0] for c in commands]), commands, seed)
+    found = _results(sources, commands, seed)
     cond = ((F.col("status") == "ok") & (checked["input_name"] == found["input_name"])
             & (checked["algorithm"] == found["algorithm"])
             & checked["p1"].eqNullSafe(found["p1"]) & checked["p2"].eqNullSafe(found["p2"]))

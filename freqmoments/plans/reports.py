@@ -23,10 +23,28 @@ def _plates(spark: SparkSession, folder: str) -> DataFrame:
     return key_projection(as_strings(read_table(spark, folder, "citations")))
 
 
+def stored_frequencies(plates: DataFrame) -> DataFrame:
+    """The frequency vector `(key, freq)` of a key bag, stored in the shared folder.
+
+    A report needs the exact moments anyway, and those need this one key
+    shuffle (with a map-side partial count, so hot keys collapse early). Every
+    estimator can then run on it instead of on the rows: F0 sketches ignore
+    repeats, so the distinct keys give the same sketch, and Tug-of-War
+    counters are linear, so weighting each key by its frequency gives the same
+    counters. The data is scanned once and each distinct key hashed once.
+    """
+    return cut_lineage(exact.key_frequencies(plates), "frequencies")
+
+
 def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each estimator beside the exact moment of the plates, with relative error."""
-    plates = _plates(spark, folder)
-    m = exact.exact_moments(plates)
+    """Each estimator beside the exact moment of the plates, with relative error.
+
+    All five come from one stored frequency vector of the plates (see
+    `stored_frequencies`).
+    """
+    freq = stored_frequencies(_plates(spark, folder))
+    keys = freq.select(KEY)
+    m = exact.moments_of_frequencies(freq)
     none = F.lit(None).cast("bigint")
     rows = [
         m.select(F.lit("F0").alias("moment"), F.lit("exactF0").alias("algorithm"),
@@ -35,13 +53,13 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
         m.select(F.lit("F2").alias("moment"), F.lit("exactF2").alias("algorithm"),
                  F.lit("").alias("params"), F.col("f2").alias("exact"),
                  F.col("f2").cast("double").alias("estimate")),
-        tidemark.tidemark_f0(plates, trials=5).select(
+        tidemark.tidemark_f0(keys, trials=5).select(
             F.lit("F0").alias("moment"), F.lit("tidemark").alias("algorithm"),
             F.lit("trials=5").alias("params"), none.alias("exact"), "estimate"),
-        bjkst.bjkst_f0(plates, width=5200, trials=5).select(
+        bjkst.bjkst_f0(keys, width=5200, trials=5).select(
             F.lit("F0").alias("moment"), F.lit("BJKST").alias("algorithm"),
             F.lit("width=5200,trials=5").alias("params"), none.alias("exact"), "estimate"),
-        tug_of_war.tow_f2(plates, width=10, depth=3).select(
+        tug_of_war.tow_f2(freq, width=10, depth=3, weight="freq").select(
             F.lit("F2").alias("moment"), F.lit("ToW").alias("algorithm"),
             F.lit("width=10,depth=3").alias("params"), none.alias("exact"),
             F.col("estimate").cast("double").alias("estimate")),
@@ -54,10 +72,14 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bjkst_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """BJKST at widths 64, 256, 1024 and 5200 (5 trials) beside the exact F0."""
-    plates = _plates(spark, folder)
-    values = bjkst.bjkst_shape_values(plates, [(w, 5) for w in (64, 256, 1024, 5200)])
-    ex = exact.exact_f0(plates).select(F.lit(None).cast("int").alias("width"),
+    """BJKST at widths 64, 256, 1024 and 5200 (5 trials) beside the exact F0.
+
+    The sketches are built once, at the largest width, from the distinct keys
+    of the stored frequency vector, which also gives the exact count.
+    """
+    freq = stored_frequencies(_plates(spark, folder))
+    values = bjkst.bjkst_shape_values(freq.select(KEY), [(w, 5) for w in (64, 256, 1024, 5200)])
+    ex = exact.moments_of_frequencies(freq).select(F.lit(None).cast("int").alias("width"),
                                        F.lit(None).cast("double").alias("estimate"),
                                        F.col("f0").alias("exact"))
     rows = values.select("width", "estimate", F.lit(None).cast("bigint").alias("exact")).unionByName(ex)
@@ -71,20 +93,21 @@ TOW_SHAPES = ((10, 3), (60, 5), (100, 9))
 def tow_shape_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Tug-of-War at shapes (10, 3), (60, 5), (100, 9) beside the exact F2.
 
-    Counter (d, w) is the same in every shape, so one scan at the largest
-    shape serves all three.
+    Counter (d, w) is the same in every shape, so one sketch at the largest
+    shape serves all three. It is built from the stored frequency vector,
+    each key weighted by its frequency, which also gives the exact F2.
     """
-    plates = _plates(spark, folder)
+    freq = stored_frequencies(_plates(spark, folder))
     big_w = max(w for w, _ in TOW_SHAPES)
     big_d = max(d for _, d in TOW_SHAPES)
-    counters = cut_lineage(tug_of_war.tow_f2_counters(plates, width=big_w, depth=big_d))
+    counters = cut_lineage(tug_of_war.tow_f2_counters(freq, width=big_w, depth=big_d, weight="freq"))
     rows = None
     for width, depth in TOW_SHAPES:
         est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth)).select(
             F.lit(width).alias("width"), F.lit(depth).alias("depth"), "estimate",
             F.lit(None).cast("bigint").alias("exact"))
         rows = est if rows is None else rows.unionByName(est)
-    ex = exact.exact_f2(plates).select(F.lit(None).cast("int").alias("width"),
+    ex = exact.moments_of_frequencies(freq).select(F.lit(None).cast("int").alias("width"),
                                        F.lit(None).cast("int").alias("depth"),
                                        F.lit(None).cast("bigint").alias("estimate"),
                                        F.col("f2").alias("exact"))
