@@ -85,10 +85,15 @@ def spread(df: DataFrame) -> DataFrame:
     A scan can yield fewer partitions than the cluster has cores (one Parquet
     row group is one task). Hashing costs one MD5 per row and lane, so such a
     narrow scan is spread round-robin first. Wide scans, the normal case on a
-    large table, are left alone and pay no extra shuffle.
+    large table, are left alone and pay no extra shuffle. Input that already
+    comes out of a shuffle is left alone too: its partitions follow the
+    shuffle settings, and asking for their number would make adaptive
+    execution run the shuffle before the query does.
     """
     if df.isStreaming:
         return df
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
