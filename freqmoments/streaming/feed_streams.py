@@ -17,6 +17,12 @@ store, and streaming aggregations keep counts, maxima and counter sums.
 `foreachBatch` is used where each micro-batch must merge into a stored table
 (BJKST samples, frequency upserts) or where the watermark is defined on the
 feed's own batch ids rather than on micro-batch boundaries.
+
+Replays may come at any time, so deduplication on `event_id` keeps every id
+seen; that state grows with the number of events (a few tens of bytes each).
+For long-running streams, run the session with the RocksDB state store
+(`spark.sql.streaming.stateStore.providerClass`), which keeps it on local
+disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
@@ -203,6 +209,7 @@ def stream_daily_distinct(stream: DataFrame, root: str, delay: str = "7 days",
         prior = batches.before(spark, epoch)
         known = current if prior is None else prior.select("batch_id", "max_time").unionByName(current)
         known = known.groupBy("batch_id").agg(F.max("max_time").alias("max_time"))
+        # One row per delivered batch id, so this ordered window stays small.
         lower = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         marks = known.select("batch_id", (F.max("max_time").over(lower) - gap).alias("watermark"))
         open_from = None if prior is None else prior.agg(cut_day(prior)).first()[0]

@@ -97,3 +97,19 @@ def test_repartitioning_changes_nothing(spark):
     a = exact.exact_moments(df).first()
     b = exact.exact_moments(df.repartition(7)).first()
     assert a == b
+
+
+def test_command_path_reads_only_the_key_column(spark, tables_root):
+    from freqmoments.sources.tables import read_raw_records
+    path = os.path.join(tables_root, "sf0.001", "citations.parquet")
+    keys = key_projection(read_raw_records(spark, path, "parquet"))
+    plan = exact.exact_f2(keys)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<plate_id:string>" in plan
+    assert "EvalPython" not in plan
+
+
+def test_callers_filter_reaches_the_scan(spark, tables_root):
+    feed = read_table(spark, os.path.join(tables_root, "sf0.001"), "citation_feed")
+    plan = exact.exact_moments(feed.where(F.col("violation_code") == "21"), key="plate_id") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(violation_code), EqualTo(violation_code,21)]" in plan

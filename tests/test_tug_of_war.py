@@ -74,3 +74,11 @@ def test_hot_key_is_not_shuffled_per_row(spark, tables_root):
     plan = tug_of_war.tow_f2(df, key="plate_id")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "HashAggregate" in plan
+
+
+def test_one_scan_whatever_the_shape(spark, tables_root):
+    df = spark.read.parquet(f"{tables_root}/sf0.001/citations.parquet")
+    for width, depth in ((10, 3), (100, 9)):
+        plan = tug_of_war.tow_sketch(df, key="plate_id", width=width, depth=depth)._jdf \
+            .queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
