@@ -36,13 +36,19 @@ def stored_frequencies(plates: DataFrame) -> DataFrame:
     return cut_lineage(exact.key_frequencies(plates), "frequencies")
 
 
-def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each estimator beside the exact moment of the plates, with relative error.
-
-    All five come from one stored frequency vector of the plates (see
-    `stored_frequencies`).
+def estimator_report(df: DataFrame, key: str = KEY, seed: int = DEFAULT_SEED, trials: int = 5,
+                     width: int = 5200, tow_width: int = 10, tow_depth: int = 3) -> DataFrame:
+    """`(moment, algorithm, params, exact, estimate, rel_error)` for any key column.
+
+    Five rows: exact F0 and F2, and Tidemark (`trials`), BJKST (`width`,
+    `trials`) and Tug-of-War (`tow_width`, `tow_depth`), each beside the exact
+    moment it estimates. All five come from one stored frequency vector of the
+    keys (see `stored_frequencies`); rel_error is null when the exact value is 0.
     """
-    freq = stored_frequencies(_plates(spark, folder))
+    for name, value in (("trials", trials), ("width", width), ("tow_width", tow_width),
+                        ("tow_depth", tow_depth)):
+        require_positive(name, value)
+    freq = stored_frequencies(df.select(F.col(key).cast("string").alias(KEY)))
     keys = freq.select(KEY)
     m = exact.moments_of_frequencies(freq)
     none = F.lit(None).cast("bigint")
@@ -53,15 +59,15 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
         m.select(F.lit("F2").alias("moment"), F.lit("exactF2").alias("algorithm"),
                  F.lit("").alias("params"), F.col("f2").alias("exact"),
                  F.col("f2").cast("double").alias("estimate")),
-        tidemark.tidemark_f0(keys, trials=5).select(
+        tidemark.tidemark_f0(keys, trials=trials, seed=seed).select(
             F.lit("F0").alias("moment"), F.lit("tidemark").alias("algorithm"),
-            F.lit("trials=5").alias("params"), none.alias("exact"), "estimate"),
-        bjkst.bjkst_f0(keys, width=5200, trials=5).select(
+            F.lit(f"trials={trials}").alias("params"), none.alias("exact"), "estimate"),
+        bjkst.bjkst_f0(keys, width=width, trials=trials, seed=seed).select(
             F.lit("F0").alias("moment"), F.lit("BJKST").alias("algorithm"),
-            F.lit("width=5200,trials=5").alias("params"), none.alias("exact"), "estimate"),
-        tug_of_war.tow_f2(freq, width=10, depth=3, weight="freq").select(
+            F.lit(f"width={width},trials={trials}").alias("params"), none.alias("exact"), "estimate"),
+        tug_of_war.tow_f2(freq, width=tow_width, depth=tow_depth, seed=seed, weight="freq").select(
             F.lit("F2").alias("moment"), F.lit("ToW").alias("algorithm"),
-            F.lit("width=10,depth=3").alias("params"), none.alias("exact"),
+            F.lit(f"width={tow_width},depth={tow_depth}").alias("params"), none.alias("exact"),
             F.col("estimate").cast("double").alias("estimate")),
     ]
     out = rows[0]
@@ -71,6 +77,15 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
         "moment", "algorithm", "params", "exact", "estimate", "rel_error")
 
 
+def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each estimator beside the exact moment of the plates, with relative error.
+
+    Seed 42; Tidemark with 5 trials, BJKST at width 5200 with 5 trials and
+    Tug-of-War at width 10 and depth 3.
+    """
+    return estimator_report(_plates(spark, folder))
+
+
 def bjkst_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """BJKST at widths 64, 256, 1024 and 5200 (5 trials) beside the exact F0.
 
@@ -185,5 +200,5 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
         F.min("r").alias("min_ratio"), F.max("r").alias("max_ratio"))
 
 
-__all__ = ["accuracy_report", "bjkst_width_sweep", "estimator_seed_sweep", "rel_error",
+__all__ = ["accuracy_report", "bjkst_width_sweep", "estimator_report", "estimator_seed_sweep", "rel_error",
            "tow_shape_sweep", "DEFAULT_SEED"]

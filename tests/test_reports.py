@@ -99,3 +99,21 @@ def test_request_report(spark, odd):
     assert {r["status"] for r in rows} == {"ok", "usage"}
     assert all(r["estimate"] is None for r in rows if r["status"] == "usage")
     assert all(r["estimate"] is not None for r in rows if r["status"] == "ok")
+
+
+def test_estimator_report_on_built_keys(spark):
+    from tests.bags import bag, bjkst_estimate, odd_keys, tow_counters, tow_estimate
+    keys = odd_keys()
+    rows = {r["algorithm"]: r for r in reports.estimator_report(bag(spark, keys), width=64, trials=3,
+                                                                tow_width=8, tow_depth=3).collect()}
+    assert rows["BJKST"]["estimate"] == bjkst_estimate(keys, 64, 3)
+    assert rows["BJKST"]["params"] == "width=64,trials=3"
+    assert rows["ToW"]["estimate"] == tow_estimate(tow_counters(keys, 8, 3), 8, 3)
+    assert rows["exactF0"]["exact"] == len(set(keys))
+
+
+def test_estimator_report_on_no_rows(spark):
+    from tests.bags import bag
+    rows = reports.estimator_report(bag(spark, [])).collect()
+    assert len(rows) == 5
+    assert all(r["estimate"] == 0 and r["exact"] == 0 and r["rel_error"] is None for r in rows)
