@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import DEFAULT_SEED, key_tag, spread, trial_levels
+from freqmoments.functions.joins import null_safe_join
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
 from freqmoments.operators.sketch_tables import sketch_params, union_all
 from freqmoments.sources.store import cut_lineage
@@ -58,22 +59,6 @@ def _trial_levels(keys: DataFrame, trials: int, seed, by: Sequence[str]) -> Data
     return trial_levels(keys, KEY, seed, trials, keep=[*by, KEY])
 
 
-def _join_groups(big: DataFrame, small: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join a stored per-group table onto data rows.
-
-    `small` is a table written to the shared folder, so the planner knows its
-    size and broadcasts it only below Spark's broadcast threshold.
-    """
-    by = list(by)
-    right = small.select(*[F.col(c).alias(f"_g_{c}") for c in by],
-                         *[c for c in small.columns if c not in by])
-    cond = None
-    for c in by:
-        term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-        cond = term if cond is None else cond & term
-    return big.join(right, cond, "inner").drop(*[f"_g_{c}" for c in by])
-
-
 def level_floor(n: F.Column, width: int) -> F.Column:
     """A level that, for n distinct keys, leaves about 4-8 x max(width, 64) above it."""
     scale = float(max(width, 64))
@@ -93,7 +78,9 @@ def _candidates(keys: DataFrame, floors: DataFrame, trials: int, seed,
     by = list(by)
     levelled = _trial_levels(keys, trials, seed, by)
     if by:
-        levelled = _join_groups(levelled, floors, by).where(F.col("level") >= F.col("floor"))
+        # `floors` is a stored table with one row per group, so the planner
+        # knows its size and broadcasts it only below Spark's threshold.
+        levelled = null_safe_join(levelled, floors, by, "inner").where(F.col("level") >= F.col("floor"))
     else:
         row = floors.first()
         floor = row["floor"] if row is not None else 0
@@ -137,27 +124,17 @@ def histogram_closed_form(hist: DataFrame, starts: DataFrame, width: int,
     per = hist.groupBy(*keys).agg(
         F.sum("keys").alias("_total"),
         F.min(F.when(F.col("at_least") - F.col("keys") <= width, F.col("level") + 1)).alias("_zc"))
-    grid = starts.join(per, keys, "left") if not by else _null_safe(starts, per, keys)
+    grid = starts.join(per, keys, "left") if not by else null_safe_join(starts, per, keys)
     total = F.coalesce(F.col("_total"), F.lit(0))
     z = F.when(total <= width, F.col("start")).otherwise(F.col("_zc")).cast("int")
     zt = grid.select(*by, "trial", "start", z.alias("z"))
-    sizes = (_null_safe(zt, hist.select(*keys, "level", "keys"), keys)
+    sizes = (null_safe_join(zt, hist.select(*keys, "level", "keys"), keys)
              .groupBy(*by, "trial", "start", "z")
              .agg(F.sum(F.when(F.col("level") >= F.col("z"), F.col("keys"))).alias("size")))
     return sizes.select(*by, "trial", "start", "z",
                         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_j_{c}") for c in on],
-                     *[c for c in right.columns if c not in on])
-    cond = None
-    for c in on:
-        term = F.col(c).eqNullSafe(F.col(f"_j_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_j_{c}" for c in on])
-
-
 def _state(df: DataFrame, key: str, width: int, trials: int, seed,
            by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Candidates and z table of a fresh sketch, with the floor guard applied."""
@@ -173,7 +150,7 @@ def _state(df: DataFrame, key: str, width: int, trials: int, seed,
         if bad.limit(1).count() == 0:
             return cands, zt
         if by:
-            marked = _null_safe(floors, bad.withColumn("_bad", F.lit(True)), by)
+            marked = null_safe_join(floors, bad.withColumn("_bad", F.lit(True)), by)
             floors = cut_lineage(marked.select(
                 *by, F.when(F.col("_bad"), F.lit(0)).otherwise(F.col("floor")).alias("floor")))
         else:
@@ -281,7 +258,7 @@ def _restart(union: DataFrame, width: int, by: Sequence[str]) -> tuple[DataFrame
     starts = union.groupBy(*keys).agg(F.max("z").alias("start"))
     entries = (union.where(F.col("level").isNotNull())
                .select(*keys, KEY, "level").distinct())
-    cands = (_null_safe(entries, starts, keys, "inner")
+    cands = (null_safe_join(entries, starts, keys, "inner")
              .where(F.col("level") >= F.col("start")).drop("start"))
     cands = cut_lineage(cands)
     zt = cut_lineage(closed_form(cands, starts, width, by))

@@ -12,23 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freqmoments.functions.joins import null_safe_join
 from freqmoments.functions.numeric import WIDE, truncated_mean
 from freqmoments.sources.store import cut_lineage
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    if not on:
-        raise ValueError("a join needs at least one column")
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
-                     *[c for c in right.columns if c not in on])
-    cond = None
-    for c in on:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    joined = left.join(r, cond, how)
-    return joined.drop(*[f"_r_{c}" for c in on])
-
-
 def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
                  out: str = "median") -> DataFrame:
     """`(*by, n, median)`: the upper median of the non-null values per group.
@@ -69,14 +57,14 @@ def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
     target = F.floor(F.col("_n") / 2)
     chosen = (totals.where((F.col("_before") <= target) & (target < F.col("_before") + F.col("_s")))
               .select(*by, "_slice", (target - F.col("_before")).alias("_pos")))
-    in_slice = _null_safe_join(sliced, chosen, [*by, "_slice"], "inner")
+    in_slice = null_safe_join(sliced, chosen, [*by, "_slice"], "inner")
     ordered = Window.partitionBy(*by, "_slice").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = in_slice.withColumn("_cum", F.sum("_c").over(ordered))
     picked = (ranked.where((F.col("_cum") - F.col("_c") <= F.col("_pos")) & (F.col("_pos") < F.col("_cum")))
               .select(*by, F.col("_v").alias(out)))
     sizes = df.groupBy(*by).agg(F.count(F.col(value)).alias("n"))
-    return _null_safe_join(sizes, picked, by, "left").select(*by, "n", out)
+    return null_safe_join(sizes, picked, by, "left").select(*by, "n", out)
 
 
 def median_of_means(df: DataFrame, value: str, block: str | Sequence[str],
