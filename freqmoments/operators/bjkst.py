@@ -136,19 +136,30 @@ def histogram_closed_form(hist: DataFrame, starts: DataFrame, width: int,
 
 
 def _state(df: DataFrame, key: str, width: int, trials: int, seed,
-           by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Candidates and z table of a fresh sketch, with the floor guard applied."""
+           by: Sequence[str], entries: bool = True) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """Candidates, level histogram and z table of a fresh sketch, floor guard applied.
+
+    With `entries=False` only the histogram of the candidates is stored (at
+    most 61 rows per group and trial): an estimate needs z and N(z), never
+    the sampled keys, so the candidates are counted where they are produced
+    and never written. The candidates are then returned as None.
+    """
     by = list(by)
     keys = spread(_keys(df, key, by))
     floors = cut_lineage(pilot_floors(keys, width, by))
     for _ in range(2):
-        cands = cut_lineage(_candidates(keys, floors, trials, seed, by))
+        cands = _candidates(keys, floors, trials, seed, by)
+        if entries:
+            cands = cut_lineage(cands)
+        hist = cands.groupBy(*by, "trial", "level").agg(F.count(F.lit(1)).alias("keys"))
+        if not entries:
+            hist = cut_lineage(hist, "bjkst-histogram")
         starts = _trial_grid(floors, trials, by, "floor")
-        zt = cut_lineage(closed_form(cands, starts, width, by))
+        zt = cut_lineage(histogram_closed_form(hist, starts, width, by))
         too_high = zt.where((F.col("start") > 0) & (F.col("z") == F.col("start")))
         bad = too_high.select(*by).distinct()
         if bad.limit(1).count() == 0:
-            return cands, zt
+            return (cands if entries else None), hist, zt
         if by:
             marked = null_safe_join(floors, bad.withColumn("_bad", F.lit(True)), by)
             floors = cut_lineage(marked.select(
@@ -179,7 +190,7 @@ def bjkst_sketch(df: DataFrame, key: str = KEY, width: int = 5200, trials: int =
     """The sketch table of `df[key]`, per group of `by` if given."""
     require_positive("width", width)
     require_positive("trials", trials)
-    cands, zt = _state(df, key, width, trials, seed, by)
+    cands, _, zt = _state(df, key, width, trials, seed, by)
     return _sketch_rows(cands, zt, width, trials, seed, by)
 
 
@@ -188,7 +199,7 @@ def bjkst_values(df: DataFrame, key: str = KEY, width: int = 5200, trials: int =
     """`(*by, trial, z, size, value)` without materialising the entries."""
     require_positive("width", width)
     require_positive("trials", trials)
-    _, zt = _state(df, key, width, trials, seed, by)
+    _, _, zt = _state(df, key, width, trials, seed, by, entries=False)
     return zt.select(*by, "trial", "z", "size", _value().alias("value"))
 
 
@@ -220,10 +231,8 @@ def bjkst_shape_values(df: DataFrame, shapes: Sequence[tuple[int, int]], key: st
     by = list(by)
     big_w = max(w for w, _ in shapes)
     big_t = max(t for _, t in shapes)
-    cands, zt = _state(df, key, big_w, big_t, seed, by)
+    _, hist, zt = _state(df, key, big_w, big_t, seed, by, entries=False)
     starts = zt.select(*by, "trial", "start")
-    hist = cut_lineage(cands.groupBy(*by, "trial", "level").agg(F.count(F.lit(1)).alias("keys")),
-                       "bjkst-histogram")
     parts = []
     for width, trials in shapes:
         values = (histogram_closed_form(hist.where(F.col("trial") < trials),
