@@ -1,6 +1,6 @@
 """Seeded key hashes as Spark column expressions.
 
-All sketches share one hash contract, so their state is reproducible and can
+All sketches share one hash definition, so their state is reproducible and can
 be checked by any engine that has MD5:
 
     tag(key)      = 'n' for a null key, otherwise 'v' || key

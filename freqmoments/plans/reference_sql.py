@@ -1,6 +1,6 @@
 """Building blocks for reference SQL that restates a job's result in DuckDB.
 
-The hash contract uses only MD5, hex parsing and bit counting, so DuckDB
+The hash definition uses only MD5, hex parsing and bit counting, so DuckDB
 computes exactly the same levels, signs and sketches. Each job module keeps
 its reference query as a top-level constant built from these pieces; the
 tests run it over the same Parquet tables and compare.
