@@ -109,3 +109,19 @@ def test_command_line_prints_result(spark, scratch, capsys):
     path = _write(scratch, "edge.csv", EDGE_CSV)
     assert main([path, "exactF2"]) == 0
     assert capsys.readouterr().out.strip() == "f2: 14"
+
+
+def test_large_upload_split_across_tasks_keeps_every_record(spark, scratch):
+    # Made-up upload: one long file and one short one, shuffled before writing.
+    lines = [("big.csv", i + 1, f"K{i % 700},{i}") for i in range(6000)] + [("small.csv", 1, "A,1")]
+    df = spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, line STRING").repartition(7)
+    path = write_csv_files(df, os.path.join(scratch, "uploads"))
+    parts = [n for n in os.listdir(os.path.join(path, "file_name=big.csv")) if n.startswith("part-")]
+    assert len(parts) > 1
+    back = csv_key_bag(spark, path)
+    got = {(r["file_name"], r["key"]): r["n"] for r in back.groupBy("file_name", "key").count()
+           .withColumnRenamed("count", "n").collect()}
+    want = {}
+    for f, _, line in lines:
+        want[(f, line.split(",")[0])] = want.get((f, line.split(",")[0]), 0) + 1
+    assert got == want
