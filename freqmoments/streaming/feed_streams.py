@@ -263,15 +263,28 @@ def daily_distinct_result(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # A stored frequency table upserted batch by batch
 
-def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool = True) -> StreamingQuery:
+# Every this many micro-batches, the stored frequency table is rewritten whole.
+COMPACT_EVERY = 8
+
+
+def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool = True,
+                            compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge each micro-batch's plate counts into a stored frequency table.
 
     Rows of a `batch_id` already applied in an earlier micro-batch are skipped
-    whole; within a micro-batch, copies of an event count once. The merge adds
-    counts per key (an aggregate over the stored table and the new counts,
-    so the null key merges like any other) and stores a new version.
+    whole; within a micro-batch, copies of an event count once.
+
+    The stored table is log-structured so that a micro-batch writes rows in
+    proportion to its own size, not to the table's: each micro-batch stores
+    its counts as a delta, and every `compact_every`-th one folds the latest
+    full version, the deltas since and its own counts into a new full
+    version (an aggregate keyed on the plate, so the null key merges like any
+    other). The current table is the latest full version plus the deltas
+    after it. Which of the two a micro-batch writes depends only on its
+    epoch, and it reads only earlier epochs, so a replay writes the same rows.
     """
-    table = EpochLog(f"{root}/frequencies")
+    bases = EpochLog(f"{root}/frequencies")
+    deltas = EpochLog(f"{root}/deltas")
     applied = EpochLog(f"{root}/applied")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
@@ -279,18 +292,43 @@ def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool
         done = applied.before(spark, epoch)
         fresh = batch if done is None else batch.join(done.select("batch_id"), "batch_id", "left_anti")
         fresh = fresh.dropDuplicates(["event_id"])
-        counts = fresh.groupBy(F.col("plate_id").alias(KEY)).agg(F.count(F.lit(1)).alias("freq"))
-        previous = table.latest(spark, before=epoch)
-        merged = counts if previous is None else previous.unionByName(counts)
-        table.write(merged.groupBy(KEY).agg(F.sum("freq").cast("bigint").alias("freq")), epoch)
+        counts = (fresh.groupBy(F.col("plate_id").alias(KEY))
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("freq")))
+        if (epoch + 1) % compact_every == 0:
+            current = _frequency_table(spark, root, before=epoch)
+            merged = counts if current is None else current.unionByName(counts)
+            bases.write(merged.groupBy(KEY).agg(F.sum("freq").cast("bigint").alias("freq")), epoch)
+        else:
+            deltas.write(counts, epoch)
         applied.write(fresh.select("batch_id").distinct(), epoch)
 
     return _start(stream.select("event_id", "batch_id", "plate_id"), "append", upsert, root,
                   until_caught_up)
 
 
+def _frequency_table(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The latest full version plus the deltas after it (epochs below `before`)."""
+    def below(epochs):
+        return [e for e in epochs if before is None or e < before]
+
+    base_epochs = below(EpochLog(f"{root}/frequencies").committed(spark))
+    start = max(base_epochs, default=-1)
+    parts = []
+    if base_epochs:
+        parts.append(EpochLog(f"{root}/frequencies").rows(spark, [start]))
+    later = [e for e in below(EpochLog(f"{root}/deltas").committed(spark)) if e > start]
+    if later:
+        parts.append(EpochLog(f"{root}/deltas").rows(spark, later))
+    if not parts:
+        return None
+    rows = parts[0].select(KEY, "freq")
+    for p in parts[1:]:
+        rows = rows.unionByName(p.select(KEY, "freq"))
+    return rows.groupBy(KEY).agg(F.sum("freq").cast("bigint").alias("freq"))
+
+
 def frequency_upsert_result(spark: SparkSession, root: str) -> DataFrame:
-    state = EpochLog(f"{root}/frequencies").latest(spark)
+    state = _frequency_table(spark, root)
     if state is None:
         return spark.createDataFrame([], f"{KEY} STRING, freq BIGINT")
     return state.select(KEY, "freq")

@@ -58,6 +58,11 @@ class EpochLog:
         rows = spark.read.option("basePath", self.root).parquet(*folders)
         return rows.drop("attempt")
 
+    def rows(self, spark: SparkSession, epochs) -> DataFrame | None:
+        """The rows of the given committed epochs, with an `epoch` column."""
+        found = self.committed(spark)
+        return self._load(spark, [found[e] for e in sorted(set(epochs)) if e in found])
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Every epoch's rows (one attempt each), with an `epoch` column."""
         return self._load(spark, list(self.committed(spark).values()))

@@ -140,3 +140,18 @@ def test_daily_distinct_drops_rows_behind_the_watermark(spark, scratch, feed):
     got = {r["day"]: (r["events"], r["plates"]) for r in S.daily_distinct_result(spark, root).collect()}
     assert got == {d: (len(e), len(p)) for d, (e, p) in want.items()}
     assert len(kept) < len({r[0] for r in rows})
+
+
+def test_frequency_upsert_with_compaction_across_a_restart(spark, scratch):
+    batches = _feed_batches()
+    folder = os.path.join(scratch, "feed")
+    root = os.path.join(scratch, "state")
+    _write_files(spark, folder, batches[:4])
+    _run(spark, folder, root, S.stream_frequency_upsert, compact_every=3)
+    _write_files(spark, folder, batches[4:])
+    _run(spark, folder, root, S.stream_frequency_upsert, compact_every=3)
+    assert os.path.isdir(os.path.join(root, "frequencies")) and os.path.isdir(os.path.join(root, "deltas"))
+    events = _batch(spark, batches).dropDuplicates(["event_id"])
+    want = {r["key"]: r["freq"] for r in exact.key_frequencies(events, "plate_id").collect()}
+    got = {r["key"]: r["freq"] for r in S.frequency_upsert_result(spark, root).collect()}
+    assert got == want
