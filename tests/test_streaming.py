@@ -155,3 +155,23 @@ def test_frequency_upsert_with_compaction_across_a_restart(spark, scratch):
     want = {r["key"]: r["freq"] for r in exact.key_frequencies(events, "plate_id").collect()}
     got = {r["key"]: r["freq"] for r in S.frequency_upsert_result(spark, root).collect()}
     assert got == want
+
+
+def test_sketch_streams_resume_from_checkpoint(spark, scratch):
+    batches = _feed_batches()
+    folder = os.path.join(scratch, "feed")
+    tide_root = os.path.join(scratch, "tidemark-state")
+    bj_root = os.path.join(scratch, "bjkst-state")
+    _write_files(spark, folder, batches[:2])
+    _run(spark, folder, tide_root, S.stream_tidemark)
+    _run(spark, folder, bj_root, S.stream_bjkst, width=16, trials=3)
+    _write_files(spark, folder, batches[2:])
+    _run(spark, folder, tide_root, S.stream_tidemark)
+    _run(spark, folder, bj_root, S.stream_bjkst, width=16, trials=3)
+    whole = _batch(spark, batches)
+    want_z = {r["trial"]: r["z"] for r in tidemark.tidemark_sketch(whole, key="plate_id").collect()}
+    assert {r["trial"]: r["z"] for r in S.tidemark_result(spark, tide_root).collect()} == want_z
+    cols = ["trial", "z", "key", "level"]
+    want = bjkst.bjkst_sketch(whole, key="plate_id", width=16, trials=3).select(*cols)
+    got = S.bjkst_result(spark, bj_root, 16, 3).select(*cols)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
