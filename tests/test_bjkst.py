@@ -137,3 +137,11 @@ def test_plan_has_no_python(spark, tables_root):
     df = spark.read.parquet(f"{tables_root}/sf0.001/citations.parquet")
     plan = bjkst.bjkst_f0(df, key="plate_id", width=64)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("other", [dict(seed=7), dict(trials=4), dict(width=9)])
+def test_merge_rejects_any_other_parameter(spark, other):
+    df = bag(spark, ["A", "B", None])
+    base = dict(width=8, trials=3, seed=42)
+    with pytest.raises(ValueError):
+        bjkst.bjkst_merge(bjkst.bjkst_sketch(df, **base), bjkst.bjkst_sketch(df, **{**base, **other}))

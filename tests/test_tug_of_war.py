@@ -82,3 +82,11 @@ def test_one_scan_whatever_the_shape(spark, tables_root):
         plan = tug_of_war.tow_sketch(df, key="plate_id", width=width, depth=depth)._jdf \
             .queryExecution().executedPlan().toString()
         assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("other", [dict(seed=7), dict(depth=4), dict(width=9)])
+def test_merge_rejects_any_other_parameter(spark, other):
+    df = bag(spark, ["A", "B", None])
+    base = dict(width=8, depth=3, seed=42)
+    with pytest.raises(ValueError):
+        tug_of_war.tow_merge(tug_of_war.tow_sketch(df, **base), tug_of_war.tow_sketch(df, **{**base, **other}))
