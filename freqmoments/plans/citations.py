@@ -352,6 +352,21 @@ def citation_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("column_name", "f1", "f0", "f2", skew.alias("skew"))
 
 
+# The citation record's columns, in file order.
+CITATION_COLUMNS = ("plate_id", "summons_number", "registration_state", "plate_type", "issue_date",
+                    "violation_code", "vehicle_body_type", "vehicle_make", "issuing_agency",
+                    "street_name", "violation_time", "fine_amount", "source_file")
+
+CITATION_COLUMN_PROFILE_SQL = f"""
+with long as ({" union all ".join(f"select '{c}' as column_name, {c} as key from citations" for c in CITATION_COLUMNS)}),
+k as (select column_name, key, count(*) as c from long group by all)
+select column_name, cast(sum(c) as bigint) as f1, cast(count(*) as bigint) as f0,
+       cast(sum(c * c) as bigint) as f2,
+       case when sum(c) > 0 then cast(sum(c * c) as double) / (cast(sum(c) as double) * cast(sum(c) as double)) end as skew
+from k group by column_name
+"""
+
+
 def plate_moments_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """F1, F0 and F2 of the plates of each delivered file."""
     return exact.exact_moments(_citations(spark, folder), key="plate_id", by=["source_file"])

@@ -14,6 +14,7 @@ from freqmoments.functions.hashing import (
     DEFAULT_SEED, HASH_BITS, hash_bit, lane_hash, spread, trial_levels)
 from freqmoments.functions.numeric import require_positive, truncated_mean, upper_median_of_array, wide_square
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
+from freqmoments.plans import reference_sql as R
 from freqmoments.plans.results import beside_exact, rel_error
 from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY, as_strings, key_projection, read_table
@@ -130,6 +131,23 @@ def tow_shape_sweep(spark: SparkSession, folder: str) -> DataFrame:
             .select("width", "depth", "estimate", "exact", "rel_error"))
 
 
+TOW_SHAPE_SWEEP_SQL = f"""
+with counters as (
+  select d.range as d, w.range as w, sum({R.sign('plate_id', 'd.range', 'w.range')}) as counter
+  from citations, range({max(d for _, d in TOW_SHAPES)}) d, range({max(w for w, _ in TOW_SHAPES)}) w
+  group by all),
+shapes as (select * from (values {", ".join(f"({w}, {d})" for w, d in TOW_SHAPES)}) s(width, depth)),
+means as (select s.width, s.depth, c.d,
+                 cast(floor(sum(cast(c.counter as hugeint) * c.counter) / count(*)) as bigint) as m
+          from counters c join shapes s on c.d < s.depth and c.w < s.width group by all),
+est as (select width, depth, {R.upper_median("list(m)")} as estimate from means group by all),
+ex as (select cast(sum(c * c) as bigint) as f2 from (select plate_id, count(*) as c from citations group by 1))
+select cast(width as integer) as width, cast(depth as integer) as depth, estimate, ex.f2 as exact,
+       case when ex.f2 <> 0 then (cast(estimate as double) - ex.f2) / cast(ex.f2 as double) end as rel_error
+from est, ex
+"""
+
+
 def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
                          trials: int = 5, bjkst_width: int = 5200,
                          tow_width: int = 10, tow_depth: int = 3) -> DataFrame:

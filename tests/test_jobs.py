@@ -12,6 +12,7 @@ import pytest
 from freqmoments.plans import citations as C
 from freqmoments.plans import feed as FD
 from freqmoments.plans import feed_streaming as FS
+from freqmoments.plans import reports as RP
 from freqmoments.plans import shared_tables as ST
 from tests.duck import duck_rows, same_rows
 
@@ -38,7 +39,9 @@ JOBS = {
     "grouped_tow_f2": (C.tow_f2_by_violation, C.TOW_F2_BY_VIOLATION_SQL),
     "tow_sketch": (C.plate_tow_sketch, C.PLATE_TOW_SKETCH_SQL),
     "tow_merge": (C.merged_file_tow_sketches, C.PLATE_TOW_SKETCH_SQL),
+    "column_moment_profile": (C.citation_column_profile, C.CITATION_COLUMN_PROFILE_SQL),
     "moments_by_source_file": (C.plate_moments_by_file, C.PLATE_MOMENTS_BY_FILE_SQL),
+    "tow_shape_sweep": (RP.tow_shape_sweep, RP.TOW_SHAPE_SWEEP_SQL),
     "union_distinct_plates": (C.plates_in_citations_and_feed, C.PLATES_IN_CITATIONS_AND_FEED_SQL),
     "feed_replay_dedupe": (FD.feed_without_replays, FD.FEED_WITHOUT_REPLAYS_SQL),
     "feed_daily_moments": (FD.daily_plate_moments, FD.DAILY_PLATE_MOMENTS_SQL),
