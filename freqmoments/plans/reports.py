@@ -87,6 +87,29 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     return estimator_report(_plates(spark, folder))
 
 
+# Widths compared by the width sweep, all with 5 trials.
+BJKST_WIDTHS = (64, 256, 1024, 5200)
+
+BJKST_WIDTH_SWEEP_SQL = f"""
+with dk as (select distinct plate_id as key from citations),
+lv as (select t.range as trial, {R.key_level('key', 't.range')} as level from dk, range(5) t),
+hist as (select trial, level, count(*) as n from lv group by all),
+cum as (select *, sum(n) over (partition by trial order by level desc) as at_least from hist),
+widths as (select * from (values {", ".join(f"({w})" for w in BJKST_WIDTHS)}) w(width)),
+per as (select width, trial, sum(n) as total,
+               min(case when at_least - n <= width then level + 1 end) as zc
+        from cum, widths group by all),
+zt as (select width, trial, case when total <= width then 0 else zc end as z from per),
+sz as (select zt.width, zt.trial, zt.z, coalesce(sum(h.n) filter (where h.level >= zt.z), 0) as size
+       from zt left join hist h on h.trial = zt.trial group by all),
+est as (select width, {R.upper_median("list(size * pow(2, z))")} as estimate from sz group by width),
+ex as (select cast(count(*) as bigint) as f0 from dk)
+select cast(width as integer) as width, cast(estimate as double) as estimate, ex.f0 as exact,
+       case when ex.f0 <> 0 then (estimate - ex.f0) / cast(ex.f0 as double) end as rel_error
+from est, ex
+"""
+
+
 def bjkst_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """BJKST at widths 64, 256, 1024 and 5200 (5 trials) beside the exact F0.
 
@@ -94,7 +117,7 @@ def bjkst_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
     of the stored frequency vector, which also gives the exact count.
     """
     freq = stored_frequencies(_plates(spark, folder))
-    values = bjkst.bjkst_shape_values(freq.select(KEY), [(w, 5) for w in (64, 256, 1024, 5200)])
+    values = bjkst.bjkst_shape_values(freq.select(KEY), [(w, 5) for w in BJKST_WIDTHS])
     ex = exact.moments_of_frequencies(freq).select(F.lit(None).cast("int").alias("width"),
                                        F.lit(None).cast("double").alias("estimate"),
                                        F.col("f0").alias("exact"))
