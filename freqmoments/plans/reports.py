@@ -15,6 +15,7 @@ from freqmoments.functions.hashing import (
 from freqmoments.functions.numeric import require_positive, truncated_mean, upper_median_of_array, wide_square
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
 from freqmoments.plans import reference_sql as R
+from freqmoments.plans.citations import TIDEMARK_Z_OF_PLATES_CTE, TOW_COUNTERS_OF_PLATES_CTE
 from freqmoments.plans.results import beside_exact, rel_error
 from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY, as_strings, key_projection, read_table
@@ -87,6 +88,29 @@ def accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     return estimator_report(_plates(spark, folder))
 
 
+ACCURACY_REPORT_SQL = f"""
+with {R.bjkst_state("select plate_id as key from citations", 5200, 5)},
+{TIDEMARK_Z_OF_PLATES_CTE},
+{TOW_COUNTERS_OF_PLATES_CTE},
+means as (select d, cast(floor(sum(cast(counter as hugeint) * counter) / count(*)) as bigint) as m
+          from counters group by d),
+ex as (select cast(count(*) as bigint) as f0, cast(coalesce(sum(c * c), 0) as bigint) as f2
+       from (select plate_id, count(*) as c from citations group by plate_id)),
+report as (
+  select 'F0' as moment, 'exactF0' as algorithm, '' as params, f0 as exact, cast(f0 as double) as estimate from ex
+  union all select 'F2', 'exactF2', '', f2, cast(f2 as double) from ex
+  union all select 'F0', 'tidemark', 'trials=5', (select f0 from ex),
+                   (select {R.upper_median("list(pow(2, z + 0.5))")} from tz)
+  union all select 'F0', 'BJKST', 'width=5200,trials=5', (select f0 from ex),
+                   (select cast({R.upper_median("list(size * pow(2, z))")} as double) from zt)
+  union all select 'F2', 'ToW', 'width=10,depth=3', (select f2 from ex),
+                   (select cast({R.upper_median("list(m)")} as double) from means))
+select moment, algorithm, params, exact, estimate,
+       case when exact <> 0 then (estimate - exact) / cast(exact as double) end as rel_error
+from report
+"""
+
+
 # Widths compared by the width sweep, all with 5 trials.
 BJKST_WIDTHS = (64, 256, 1024, 5200)
 

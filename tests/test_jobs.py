@@ -43,6 +43,7 @@ JOBS = {
     "moments_by_source_file": (C.plate_moments_by_file, C.PLATE_MOMENTS_BY_FILE_SQL),
     "tow_shape_sweep": (RP.tow_shape_sweep, RP.TOW_SHAPE_SWEEP_SQL),
     "bjkst_width_sweep": (RP.bjkst_width_sweep, RP.BJKST_WIDTH_SWEEP_SQL),
+    "accuracy_report": (RP.accuracy_report, RP.ACCURACY_REPORT_SQL),
     "union_distinct_plates": (C.plates_in_citations_and_feed, C.PLATES_IN_CITATIONS_AND_FEED_SQL),
     "feed_replay_dedupe": (FD.feed_without_replays, FD.FEED_WITHOUT_REPLAYS_SQL),
     "feed_daily_moments": (FD.daily_plate_moments, FD.DAILY_PLATE_MOMENTS_SQL),
