@@ -145,3 +145,10 @@ def test_merge_rejects_any_other_parameter(spark, other):
     base = dict(width=8, trials=3, seed=42)
     with pytest.raises(ValueError):
         bjkst.bjkst_merge(bjkst.bjkst_sketch(df, **base), bjkst.bjkst_sketch(df, **{**base, **other}))
+
+
+def test_update_with_nothing_new_changes_nothing(spark):
+    keys = odd_keys()
+    stored = store(bjkst.bjkst_sketch(bag(spark, keys), width=16, trials=3), "test-stored")
+    assert _state(bjkst.bjkst_update(stored, bag(spark, []))) == _state(stored)
+    assert _state(bjkst.bjkst_update(stored, bag(spark, keys[:50] * 2))) == _state(stored)

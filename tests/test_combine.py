@@ -77,3 +77,12 @@ def test_upper_median_of_a_group_spanning_many_slices(spark):
     df = spark.createDataFrame(rows, "g STRING, value BIGINT").repartition(6)
     got = {r["g"]: (r["n"], r["median"]) for r in combine.upper_median(df, "value", ["g"]).collect()}
     assert got == {"big": (20001, sorted(big)[10000]), "small": (2, 9)}
+
+
+def test_median_of_means_without_groups(spark):
+    rows = [(1, 10), (1, 11), (2, 4), (3, None), (4, -7)]
+    df = spark.createDataFrame(rows, "block INT, value BIGINT")
+    r = combine.median_of_means(df, "value", "block").first()
+    # block means 10 (from 10.5), 4 and -7; sorted -7, 4, 10; position 1
+    assert (r["blocks"], r["estimate"]) == (3, 4)
+    assert combine.median_of_means(df.where(F.lit(False)), "value", "block").count() == 0
