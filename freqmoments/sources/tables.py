@@ -43,5 +43,10 @@ def read_raw_records(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     other typed sources are cast column by column to string.
     """
     if fmt == "csv":
-        return spark.read.csv(path)
+        records = spark.read.csv(path)
+        if not records.columns:
+            # Zero-byte input has no first line to count columns from: it is
+            # a table of no rows with one string column.
+            return spark.read.schema("_c0 STRING").csv(path)
+        return records
     return as_strings(spark.read.format(fmt).load(path))

@@ -125,3 +125,14 @@ def test_large_upload_split_across_tasks_keeps_every_record(spark, scratch):
     for f, _, line in lines:
         want[(f, line.split(",")[0])] = want.get((f, line.split(",")[0]), 0) + 1
     assert got == want
+
+
+@pytest.mark.parametrize("argv,column", [
+    (["exactF0"], "f0"), (["exactF2"], "f2"), (["tidemark", "5"], "estimate"),
+    (["BJKST", "64", "3"], "estimate"), (["ToW", "10", "3"], "estimate"),
+])
+def test_every_command_gives_zero_on_an_empty_file(spark, scratch, argv, column):
+    path = _write(scratch, "empty.csv", "")
+    assert csv_scan(spark, path).count() == 0
+    rows = run_command(spark, path, argv).collect()
+    assert len(rows) == 1 and rows[0][column] == 0
