@@ -82,3 +82,9 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(1, width):
         out = out * np.uint64(0xD6E8FEB86659FD93) + words[i:i + n]
     return mixed(out)
+
+
+def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every `width` consecutive bytes, by the place of the first; empty if there are fewer."""
+    starts = np.arange(max(len(data) - width + 1, 0))
+    return span_hashes(data, starts, starts + width)

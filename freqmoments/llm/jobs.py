@@ -12,6 +12,7 @@ from freqmoments.llm.mixing import mix
 from freqmoments.llm.near_dedup import near_duplicates
 from freqmoments.llm.packing import pack
 from freqmoments.llm.quality import assess_quality
+from freqmoments.llm.repeated_spans import remove_repeats
 from freqmoments.llm.surrogates import replace_personal_data
 from freqmoments.llm.toxicity import learn_grammar, score_toxicity
 from freqmoments.sources.tables import read_table
@@ -74,3 +75,8 @@ def quality_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return replace_personal_data(read_table(spark, folder, "documents"), key="corpus")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice in the corpus."""
+    return remove_repeats(read_table(spark, folder, "documents"))
