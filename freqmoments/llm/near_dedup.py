@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from freqmoments.llm.arrow_text import mixed, slices, span_hashes, utf8, window_hashes, word_spans
 from freqmoments.llm.columns import fresh
 from freqmoments.llm.components import connected_components
+from freqmoments.llm.key_filter import key_filter, with_possible_keys
 from freqmoments.sources.store import cut_lineage
 
 WORDS = 5
@@ -188,7 +189,11 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     families = cut_lineage(families.join(texts.drop("signature"), "node"), "families")
     blocks = families.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("long").alias("blocks"))
     members = families.join(blocks, "root").select(F.col("digest").alias("d"), "node", "copies", F.col("root").alias("family"), "blocks")
-    found = (docs.join(members, (F.col("digest") == F.col("d")) & (F.coalesce("doc_id", F.xxhash64("digest")) == F.col("node")))
+    members = cut_lineage(members, "members")
+    # Only texts that may be in a family are sent anywhere.
+    involved = with_possible_keys(docs.select(F.coalesce("doc_id", F.xxhash64("digest")).alias("key"), "digest", "text"),
+                                  "key", key_filter(members.select("node")))
+    found = (involved.join(members, (F.col("digest") == F.col("d")) & (F.col("key") == F.col("node")))
              .select("node", "copies", "family", "blocks", "text")
              .mapInArrow(_blocks, "node long, copies long, family long, block long, first long, second long, shingles binary")
              .groupBy("family", "first", "second")
@@ -205,9 +210,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of `df` without near duplicates: of each class the document that names it stays, with all its columns."""
-    stays = cut_lineage(near_duplicates(df, id_col, text_col, **options).where("doc_id = class_id or doc_id is null")
-                        .select(F.col("doc_id").alias("i")).distinct(), "stays")
-    number = fresh(df, "number")
-    out = df.join(stays, df[id_col].eqNullSafe(stays["i"]), "left_semi")
-    repeated = cut_lineage(out.groupBy(F.col(id_col).alias(number)).count().where("count > 1"), "repeated").take(1)
-    return out.dropDuplicates([id_col]) if repeated else out
+    goes = cut_lineage(near_duplicates(df, id_col, text_col, **options).where("doc_id != class_id").select(F.col("doc_id").alias("i")).distinct(), "goes")
+    key = fresh(df, "key")
+    rows, bits = df.withColumn(key, F.coalesce(F.col(id_col).cast("long"), F.lit(0))), key_filter(goes)
+    kept = with_possible_keys(rows, key, bits, wanted=False).unionByName(
+        with_possible_keys(rows, key, bits).join(goes, F.col(id_col) == F.col("i"), "left_anti")).drop(key)
+    repeated = cut_lineage(df.groupBy(F.col(id_col).alias("i")).count().where("count > 1 and i is not null"), "repeated").take(1)
+    if not repeated:
+        return kept
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freqmoments.llm.arrow_text import gram_hashes, mixed, slices, utf8
+from freqmoments.llm.arrow_text import gram_hashes, slices, utf8
 from freqmoments.llm.components import connected_components
+from freqmoments.llm.key_filter import key_filter, passes
 from freqmoments.llm.suffix_array import shares_with_neighbour, suffix_array
 from freqmoments.sources.store import cut_lineage
 
@@ -29,7 +30,6 @@ SPAN = 200
 GRAM = 100
 PIECE = 1 << 17
 BLOCK = 1 << 20
-FILTER_BITS = 1 << 24
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -75,8 +75,7 @@ def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.
     for batch in (part for whole in batches for part in slices(whole)):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         nodes = np.array([_node(t) for t in texts], np.int64)
-        bit = mixed(nodes.view(np.uint64)) % np.uint64(FILTER_BITS)
-        hit = (marked[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
+        hit = passes(marked, nodes)
         coded = [t.encode() for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(nodes), pa.array([len(c) for c in coded], pa.int64()),
@@ -165,13 +164,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     places = places.join(families, "node", "left").withColumn("family", F.coalesce("root", "node")).drop("root")
     places = cut_lineage(places, "places")
 
-    bits = repeated.select("node").distinct().mapInArrow(
-        lambda batches: (pa.RecordBatch.from_arrays([pa.array((mixed(b.column("node").to_numpy().view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64))],
-                                                    names=["bit"]) for b in batches), "bit long")
-    words = bits.groupBy(F.floor(F.col("bit") / 8).alias("word")).agg(F.bit_or(F.expr("shiftleft(1, cast(pmod(bit, 8) as int))")).alias("set")).toArrow()
-    marked = np.zeros(FILTER_BITS // 8, np.uint8)  # a fixed-size filter; what it lets through by chance has no places
-    marked[words["word"].to_numpy()] = words["set"].to_numpy().astype(np.uint8)
-
+    marked = key_filter(repeated.select("node").distinct())
     scanned = cut_lineage(docs.mapInArrow(lambda batches: _scan(batches, marked), "doc_id long, node long, n_bytes long, sha string, bytes binary"), "scanned")
     copies = scanned.groupBy("node").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
     blocks = (places.withColumn("size", F.size("places") * (SPAN - GRAM)).groupBy("family")
