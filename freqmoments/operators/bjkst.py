@@ -38,7 +38,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import DEFAULT_SEED, key_tag, spread, trial_levels
@@ -308,8 +308,10 @@ def bjkst_update(sketch: DataFrame, df: DataFrame, key: str = KEY) -> DataFrame:
     return _sketch_rows(cands, zt, params["width"], trials, seed, ())
 
 
-def level_floor_for(n: int, width: int) -> int:
-    """Python twin of `level_floor`, for planning without a job."""
-    if n <= 0:
-        return 0
-    return max(0, math.floor(math.log2(n / max(width, 64))) - 2)
+def empty_bjkst_sketch(spark: SparkSession, width: int, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The sketch of no rows: z = 0 and no entries in every trial."""
+    return spark.range(trials).select(
+        F.lit(seed).cast("bigint").alias("seed"), F.lit(width).alias("width"),
+        F.lit(trials).alias("trials"), F.col("id").cast("int").alias("trial"),
+        F.lit(0).alias("z"), F.lit(None).cast("string").alias(KEY),
+        F.lit(None).cast("int").alias("level"))

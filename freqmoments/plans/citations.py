@@ -16,7 +16,7 @@ from freqmoments.functions.hashing import DEFAULT_SEED, key_tag
 from freqmoments.operators import bjkst, exact, hash_jobs, tidemark, tug_of_war
 from freqmoments.plans import reference_sql as R
 from freqmoments.plans.commands import run_command
-from freqmoments.plans.results import beside_exact
+from freqmoments.plans.results import beside_exact, with_all_groups
 from freqmoments.sources.store import cut_lineage, new_table_path, store, write_sketches
 from freqmoments.sources.tables import KEY, as_strings, key_projection, read_table
 
@@ -184,7 +184,8 @@ def merged_file_tidemark_sketches(spark: SparkSession, folder: str) -> DataFrame
     per_file = tidemark.tidemark_sketch(_citations(spark, folder), key="plate_id", trials=5,
                                         by=["source_file"])
     stored = write_sketches(per_file, new_table_path(spark, "tidemark-by-file"), "source_file")
-    return tidemark.tidemark_merge(stored).select("trial", "z")
+    empty = tidemark.tidemark_sketch(_plates(spark, folder).limit(0), trials=5)
+    return tidemark.tidemark_merge(stored.drop("source_file"), empty).select("trial", "z")
 
 
 # ---------------------------------------------------------------------------
@@ -226,7 +227,7 @@ def _file_sketches(spark: SparkSession, folder: str, width: int) -> DataFrame:
 def merged_file_bjkst_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """BJKST per delivered file at width 256, stored, merged without rescanning."""
     stored = _file_sketches(spark, folder, 256)
-    return bjkst.bjkst_merge(stored).select("trial", "z", KEY, "level")
+    return bjkst.bjkst_merge(stored.drop("source_file"), bjkst.empty_bjkst_sketch(spark, 256, 5)).select("trial", "z", KEY, "level")
 
 
 BJKST_256_SKETCH_OF_PLATES_SQL = f"""
@@ -305,7 +306,7 @@ def merged_file_tow_sketches(spark: SparkSession, folder: str) -> DataFrame:
     per_file = tug_of_war.tow_sketch(_citations(spark, folder), key="plate_id", width=10, depth=3,
                                      by=["source_file"])
     stored = write_sketches(per_file, new_table_path(spark, "tow-by-file"), "source_file")
-    return tug_of_war.tow_merge(stored).select("d", "w", "counter")
+    return tug_of_war.tow_merge(stored.drop("source_file"), tug_of_war.tow_zero_counters(spark, 10, 3)).select("d", "w", "counter")
 
 
 def tow_f2_by_violation(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +348,7 @@ def citation_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(KEY))
                       for c in records.columns])
     long = records.select(F.inline(pairs))
-    m = exact.exact_moments(long, by=["column_name"])
+    m = with_all_groups(exact.exact_moments(long, by=["column_name"]), [(c,) for c in records.columns], ["column_name"])
     skew = F.when(F.col("f1") > 0, F.col("f2").cast("double") / (F.col("f1").cast("double") ** 2))
     return m.select("column_name", "f1", "f0", "f2", skew.alias("skew"))
 

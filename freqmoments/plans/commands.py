@@ -249,9 +249,7 @@ def run_requests(requests: DataFrame, sources: dict[str, DataFrame],
     cond = ((F.col("status") == "ok") & (checked["input_name"] == found["input_name"])
             & (checked["algorithm"] == found["algorithm"])
             & checked["p1"].eqNullSafe(found["p1"]) & checked["p2"].eqNullSafe(found["p2"]))
-    # `found` has at most one row per distinct valid command, so it is at most
-    # as large as the request table.
-    joined = checked.join(F.broadcast(found), cond, "left")
+    joined = checked.join(found, cond, "left")
     estimate = F.when(F.col("status") == "ok", F.coalesce(found["estimate"], F.lit(0.0)))
     return joined.select(checked["request_id"], checked["algorithm"], checked["status"],
                          estimate.alias("estimate"))

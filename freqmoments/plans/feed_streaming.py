@@ -15,12 +15,15 @@ from freqmoments.sources.store import new_table_path, store
 from freqmoments.sources.tables import KEY
 from freqmoments.streaming import feed_streams as S
 
-FEED_FILE = "citation_feed.parquet"
+# Matches the table whether it is one file or a folder of files.
+FEED_PATTERN = "citation_feed.parque[t]"
+# Files taken in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = 64
 
 
 def _run(spark: SparkSession, folder: str, name: str, start) -> str:
     root = new_table_path(spark, name)
-    query = start(S.read_feed_stream(spark, folder, FEED_FILE), root)
+    query = start(S.read_feed_stream(spark, f"{folder}/{FEED_PATTERN}", files_per_trigger=FILES_PER_TRIGGER), root)
     query.awaitTermination()
     return root
 

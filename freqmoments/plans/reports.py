@@ -256,9 +256,9 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
     n = exact_row.first()["f0"]
     f0 = F.lit(float(n))
     f2 = F.lit(float(exact_row.first()["f2"]))
-    ratios = (tide.select(F.lit("tidemark").alias("algorithm"), (F.col("estimate") / f0).alias("r"))
-              .unionByName(bj.select(F.lit("BJKST").alias("algorithm"), (F.col("estimate") / f0).alias("r")))
-              .unionByName(tow.select(F.lit("ToW").alias("algorithm"), (F.col("estimate") / f2).alias("r"))))
+    ratios = (tide.select(F.lit("tidemark").alias("algorithm"), F.try_divide("estimate", f0).alias("r"))
+              .unionByName(bj.select(F.lit("BJKST").alias("algorithm"), F.try_divide("estimate", f0).alias("r")))
+              .unionByName(tow.select(F.lit("ToW").alias("algorithm"), F.try_divide("estimate", f2).alias("r"))))
     return ratios.groupBy("algorithm").agg(
         F.count(F.lit(1)).cast("int").alias("seeds"),
         upper_median_of_array(F.collect_list("r")).alias("median_ratio"),

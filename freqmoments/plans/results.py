@@ -23,3 +23,11 @@ def beside_exact(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     filled = rows.withColumn("exact", F.max("exact").over(w).cast("bigint"))
     return filled.withColumn("rel_error", rel_error(F.col("estimate"), F.col("exact")))
+
+
+def with_all_groups(moments: DataFrame, groups: Sequence[tuple], by: Sequence[str]) -> DataFrame:
+    """Exact moments with a row of zeros for each listed group that has no rows."""
+    spark = moments.sparkSession
+    listed = spark.createDataFrame(list(groups), ", ".join(f"{c} STRING" for c in by))
+    zeros = listed.select(*by, *[F.lit(0).cast("bigint").alias(c) for c in ("f1", "f0", "f2")])
+    return moments.unionByName(zeros).groupBy(*by).agg(*[F.max(c).alias(c) for c in ("f1", "f0", "f2")])

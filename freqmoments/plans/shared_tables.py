@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.numeric import upper_median_of_array
 from freqmoments.operators import bjkst, exact
 from freqmoments.plans import reference_sql as R
+from freqmoments.plans.results import with_all_groups
 from freqmoments.sources.store import store
 from freqmoments.sources.tables import KEY, read_table
 
@@ -40,7 +41,8 @@ def key_column_moments(spark: SparkSession, folder: str) -> DataFrame:
                                    F.col(c).cast("string").alias(KEY)) for c in columns])
         part = df.select(F.inline(pairs))
         long = part if long is None else long.unionByName(part)
-    return exact.exact_moments(long, by=["table_name", "column_name"])
+    by = ["table_name", "column_name"]
+    return with_all_groups(exact.exact_moments(long, by=by), KEY_COLUMNS, by)
 
 
 KEY_COLUMN_MOMENTS_SQL = """
@@ -67,10 +69,9 @@ def lineitem_split_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     li = read_table(spark, folder, "lineitem")
     flag_a = F.coalesce(F.col("l_returnflag") == F.lit("A"), F.lit(False))
-    halves = [li.where(flag_a), li.where(~flag_a)]
-    stored = [store(bjkst.bjkst_sketch(h, key="l_orderkey", width=256, trials=5), "bjkst-lineitem-half")
-              for h in halves]
-    merged = bjkst.bjkst_merge(*stored)
+    halves = bjkst.bjkst_sketch(li.select(flag_a.alias("half"), "l_orderkey"), key="l_orderkey", width=256, trials=5, by=["half"])
+    stored = store(halves, "bjkst-lineitem-halves").drop("half")
+    merged = bjkst.bjkst_merge(stored, bjkst.empty_bjkst_sketch(spark, 256, 5))
     per = bjkst.bjkst_estimate(merged)
     # One row per trial: the window spreads the median of the trial values.
     every_trial = F.collect_list("estimate").over(Window.partitionBy())

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +41,7 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write `df` as Parquet at `path` and return the stored table."""
+    """Write `df` as Parquet at `path` and return the stored table, with the same columns and types."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -59,7 +60,10 @@ def write_sketches(df: DataFrame, path: str, group: str) -> DataFrame:
     a small sketch into one task that would write every group's file alone.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return write_table(df.repartition(tasks, group), path, (group,))
+    # The folder names come from a column of their own: the group column stays in the
+    # files, because names read back lose their type ('02014') or value ('').
+    df.repartition(tasks, group).withColumn("folder", F.col(group)).write.partitionBy("folder").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -41,13 +41,12 @@ FEED_SCHEMA = ("event_id BIGINT, batch_id BIGINT, plate_id STRING, violation_cod
                "fine_cents BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP")
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                     files_per_trigger: int | None = None) -> DataFrame:
-    """The feed files in `folder` matching `file_glob`, read as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed files at `path`, a folder or a pattern of files and folders, read as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _start(df: DataFrame, mode: str, sink, root: str, until_caught_up: bool = True) -> StreamingQuery:
@@ -106,16 +105,15 @@ def stream_tidemark(stream: DataFrame, root: str, trials: int = 5, seed: int = D
 
 
 def tidemark_result(spark: SparkSession, root: str, trials: int = 5) -> DataFrame:
-    """`(trial, z, estimate)`: the latest state and its estimate on every row."""
-    state = EpochLog(f"{root}/tidemark").latest(spark)
-    if state is None:
-        state = spark.range(trials).select(F.col("id").cast("int").alias("trial"),
-                                           F.lit(0).alias("z"), F.lit(False).alias("nonempty"))
-    every = Window.partitionBy()
+    """`(trial, z, estimate)`: the latest state and its estimate on every row; z is 0 before any event."""
+    state = spark.range(trials).select(F.col("id").cast("int").alias("trial"), F.lit(0).alias("z"))
+    seen = EpochLog(f"{root}/tidemark").latest(spark)
+    if seen is not None:
+        state = state.unionByName(seen.select("trial", "z")).groupBy("trial").agg(F.max("z").alias("z"))
+    # One row per trial: the window spreads the median of the trial values.
     value = F.pow(F.lit(2.0), F.col("z") + F.lit(0.5))
-    est = F.when(F.bool_or("nonempty").over(every),
-                 upper_median_of_array(F.collect_list(value).over(every))).otherwise(F.lit(0.0))
-    return state.select("trial", "z", est.alias("estimate"))
+    estimate = upper_median_of_array(F.collect_list(value).over(Window.partitionBy()))
+    return state.select("trial", "z", estimate.alias("estimate"))
 
 
 # ---------------------------------------------------------------------------
@@ -132,13 +130,12 @@ def stream_tow(stream: DataFrame, root: str, width: int = 10, depth: int = 3,
 
 def tow_result(spark: SparkSession, root: str, width: int = 10, depth: int = 3) -> DataFrame:
     """`(d, w, counter)`: the latest counters; all 0 before any event."""
+    zeros = tug_of_war.tow_zero_counters(spark, width, depth).select("d", "w", "counter")
     state = EpochLog(f"{root}/tow").latest(spark)
-    if state is not None:
-        return state.select("d", "w", "counter")
-    grid = spark.range(depth * width)
-    return grid.select((F.col("id") / width).cast("int").alias("d"),
-                       (F.col("id") % width).cast("int").alias("w"),
-                       F.lit(0).cast("bigint").alias("counter"))
+    if state is None:
+        return zeros
+    return (state.select("d", "w", "counter").unionByName(zeros)
+            .groupBy("d", "w").agg(F.sum("counter").alias("counter")))
 
 
 # ---------------------------------------------------------------------------
@@ -158,25 +155,16 @@ def stream_bjkst(stream: DataFrame, root: str, width: int = 5200, trials: int =
         spark = batch.sparkSession
         previous = log.latest(spark, before=epoch)
         if previous is None:
-            previous = empty_bjkst_sketch(spark, width, trials, seed)
+            previous = bjkst.empty_bjkst_sketch(spark, width, trials, seed)
         log.write(bjkst.bjkst_update(previous, batch.select(F.col("plate_id").alias(KEY))), epoch)
 
     return _start(stream.select("plate_id"), "append", update, root, until_caught_up)
 
 
-def empty_bjkst_sketch(spark: SparkSession, width: int, trials: int, seed: int) -> DataFrame:
-    """The sketch of no rows: z = 0 and no entries in every trial."""
-    return spark.range(trials).select(
-        F.lit(seed).cast("bigint").alias("seed"), F.lit(width).alias("width"),
-        F.lit(trials).alias("trials"), F.col("id").cast("int").alias("trial"),
-        F.lit(0).alias("z"), F.lit(None).cast("string").alias(KEY),
-        F.lit(None).cast("int").alias("level"))
-
-
 def bjkst_result(spark: SparkSession, root: str, width: int = 5200, trials: int = 5,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     state = EpochLog(f"{root}/bjkst").latest(spark)
-    return state if state is not None else empty_bjkst_sketch(spark, width, trials, seed)
+    return state if state is not None else bjkst.empty_bjkst_sketch(spark, width, trials, seed)
 
 
 # ---------------------------------------------------------------------------
@@ -193,15 +181,19 @@ def stream_daily_distinct(stream: DataFrame, root: str, delay: str = "7 days",
     latest event time, so the result does not depend on how batches fall into
     micro-batches. A day is final, and emitted once, when the watermark of any
     later batch has passed its end; days still open when the input ends are
-    emitted by `daily_distinct_result`.
+    emitted by `daily_distinct_result`. The latest batch may go on in the next
+    micro-batch, so its own times close no day yet.
     """
     batches = EpochLog(f"{root}/batches")
     events = EpochLog(f"{root}/events")
     emitted = EpochLog(f"{root}/emitted")
     gap = F.expr(f"INTERVAL {delay}")
 
-    def cut_day(batch_times: DataFrame) -> F.Column:
-        return F.to_date(F.to_utc_timestamp(F.max("max_time") - gap, F.current_timezone()))
+    def cut_day(batch_times: DataFrame):
+        """The first day that the latest batch, or a later one, can still add to."""
+        latest = batch_times.agg(F.max("batch_id")).first()[0]
+        day = F.to_date(F.to_utc_timestamp(F.max("max_time") - gap, F.current_timezone()))
+        return batch_times.where(F.col("batch_id") < F.lit(latest)).agg(day).first()[0]
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -212,8 +204,8 @@ def stream_daily_distinct(stream: DataFrame, root: str, delay: str = "7 days",
         # One row per delivered batch id, so this ordered window stays small.
         lower = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         marks = known.select("batch_id", (F.max("max_time").over(lower) - gap).alias("watermark"))
-        open_from = None if prior is None else prior.agg(cut_day(prior)).first()[0]
-        cut = known.agg(cut_day(known)).first()[0]
+        open_from = None if prior is None else cut_day(prior)
+        cut = cut_day(known)
         batches.write(current, epoch)
 
         kept = (batch.join(marks, "batch_id")
@@ -271,8 +263,8 @@ def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool
                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge each micro-batch's plate counts into a stored frequency table.
 
-    Rows of a `batch_id` already applied in an earlier micro-batch are skipped
-    whole; within a micro-batch, copies of an event count once.
+    `dropDuplicates(event_id)` skips every event already counted, so a batch that is
+    delivered again changes nothing, and one that spans micro-batches counts whole.
 
     The stored table is log-structured so that a micro-batch writes rows in
     proportion to its own size, not to the table's: each micro-batch stores
@@ -285,14 +277,10 @@ def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool
     """
     bases = EpochLog(f"{root}/frequencies")
     deltas = EpochLog(f"{root}/deltas")
-    applied = EpochLog(f"{root}/applied")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        done = applied.before(spark, epoch)
-        fresh = batch if done is None else batch.join(done.select("batch_id"), "batch_id", "left_anti")
-        fresh = fresh.dropDuplicates(["event_id"])
-        counts = (fresh.groupBy(F.col("plate_id").alias(KEY))
+        counts = (batch.groupBy(F.col("plate_id").alias(KEY))
                   .agg(F.count(F.lit(1)).cast("bigint").alias("freq")))
         if (epoch + 1) % compact_every == 0:
             current = _frequency_table(spark, root, before=epoch)
@@ -300,9 +288,8 @@ def stream_frequency_upsert(stream: DataFrame, root: str, until_caught_up: bool
             bases.write(merged.groupBy(KEY).agg(F.sum("freq").cast("bigint").alias("freq")), epoch)
         else:
             deltas.write(counts, epoch)
-        applied.write(fresh.select("batch_id").distinct(), epoch)
 
-    return _start(stream.select("event_id", "batch_id", "plate_id"), "append", upsert, root,
+    return _start(stream.select("event_id", "plate_id").dropDuplicates(["event_id"]), "append", upsert, root,
                   until_caught_up)
 
 
