@@ -171,7 +171,8 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks")))
     pieces = (copies.where("bytes is not null").join(places, "node").join(blocks, "family")
               .select("node", "family", "blocks", "bytes", "places")
-              .mapInPandas(lambda frames: map(_stretches, frames), "family long, first int, second int, node long, start long, piece binary"))
+              .mapInPandas(lambda frames: (_stretches(f.iloc[i:i + 16]) for f in frames for i in range(0, len(f), 16)),
+                           "family long, first int, second int, node long, start long, piece binary"))
     spans = pieces.groupBy("family", "first", "second").applyInPandas(_repeats, "node long, start long, end long")
     spans = cut_lineage(spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return (scanned.join(copies.select("node", "copies"), "node").join(spans, "node", "left")
