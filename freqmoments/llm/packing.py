@@ -29,7 +29,7 @@ CAPACITY = 2048
 END = 0
 GROUPS = 2048
 SHORT = 128
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 Place = tuple[int, int, int, int, int, int]  # length, first rank, how many, per sequence, first sequence, offset
 
@@ -154,8 +154,9 @@ class WordTokens(dict):
 
     def learn(self, words: set[str]) -> None:
         if len(self) > CACHED_WORDS:
+            recent = {w: self[w] for w in words if w in self}
             self.clear()
-            words = words | {".", ","}
+            self.update(recent)
         new = [w for w in words if w not in self]
         stems = {w: self.simple(w) for w in new if w}
         todo = [w for w in {s if s is not None else w for w, s in stems.items()} | {".", ","} if w not in self]

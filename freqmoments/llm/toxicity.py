@@ -49,7 +49,7 @@ PATTERNS = tuple(name for name, _ in CLAUSES)
 PRIOR = np.array([0.5, 0.2, 3.0, 4.0, 3.0, 0.7, -3.0])
 SAMPLE_PER_CLASS = 3000
 SHORTEST, LONGEST = 3, 9
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 @dataclass
