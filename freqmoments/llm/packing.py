@@ -160,8 +160,10 @@ class WordTokens(dict):
         new = [w for w in words if w not in self]
         stems = {w: self.simple(w) for w in new if w}
         todo = [w for w in {s if s is not None else w for w, s in stems.items()} | {".", ","} if w not in self]
-        for w, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
-            self[w] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(todo), 4096):  # an encoding takes far more memory than its ids
+            part = todo[i:i + 4096]
+            for w, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[w] = np.array(found.ids, "<u4").tobytes()
         for w, s in stems.items():
             if s is not None and w not in self:
                 self[w] = self[s] + (self[w[-1]] if w[-1] in ".," else b"")
@@ -179,7 +181,7 @@ _TOKENS: dict[str, WordTokens] = {}
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     tokens = _TOKENS.setdefault(path, WordTokens(path)) if path not in _TOKENS else _TOKENS[path]
     task, ranks, wide = TaskContext.get().partitionId(), Counter(), 4 * capacity
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
         out = []
         encoded = tokens.encode([t or "" for t in batch.column("text").to_pylist()])
         for i, ids in zip(batch.column("doc_id").to_pylist(), encoded):
