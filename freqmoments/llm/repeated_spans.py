@@ -1,12 +1,16 @@
 """Removing long byte strings that occur more than once in a corpus, found by suffix arrays.
 
 A string of SPAN bytes always holds the GRAM-byte string with the smallest hash in it, its
-anchor, and every copy has the same anchor. Anchors that occur only once are of no
-interest. Around the others, stretches of text are cut out, and texts that share an anchor form a
-family. Each family's stretches are joined and their suffixes sorted: a string that occurs
-twice has a neighbour in that order with the same first SPAN bytes. A large family is cut into blocks,
-and every pair of blocks is sorted in a task of its own, so that memory
-stays bounded and no repeat is missed.
+anchor, and every copy has the same anchor. The context of an anchor is all the text that
+such strings can reach. Anchors that occur only once are of no interest. Of the
+others, each distinct context is sorted at two places at most, however often it
+occurs: texts that share an anchor form a family, the stretches around their anchors are
+joined, and a string that occurs twice has a neighbour among the sorted suffixes with the same
+first SPAN bytes. What is found goes to all places of the context.
+
+A large family is taken apart by anchor. If one anchor still has too many contexts, they are
+cut into blocks, and every pair of blocks is sorted in a task of its own, so
+that memory stays bounded and no repeat is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freqmoments.llm.arrow_text import gram_hashes, slices, utf8
+from freqmoments.llm.arrow_text import gram_hashes, slices, span_hashes, utf8
 from freqmoments.llm.components import connected_components
 from freqmoments.llm.key_filter import key_filter, passes
 from freqmoments.llm.suffix_array import shares_with_neighbour, suffix_array
@@ -60,18 +64,32 @@ def _node(text: str | None) -> int:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every anchor's place, with hashes of its gram and of its context: all that strings with this anchor can hold."""
     for batch in (part for whole in batches for part in slices(whole)):
         data, offsets = utf8(batch.column("text"))
         at = anchors(data, offsets)
         text = np.searchsorted(offsets, at, side="right") - 1
+        low, high = np.maximum(at + GRAM - SPAN, offsets[text]), np.minimum(at + SPAN, offsets[text + 1])
+        context = span_hashes(data, low, high) ^ (at - low).astype(np.uint64)
         nodes = np.array([_node(t) for t in batch.column("text").to_pylist()], np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram_hashes(data, GRAM)[at].view(np.int64)), pa.array(nodes[text]), pa.array((at - offsets[text]).astype(np.int32))],
-            names=["gram", "node", "at"])
+            [pa.array(gram_hashes(data, GRAM)[at].view(np.int64)), pa.array(context.view(np.int64)),
+             pa.array(nodes[text]), pa.array((at - offsets[text]).astype(np.int32))],
+            names=["gram", "context", "node", "at"])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The texts that may be in the filter, as bytes."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        nodes = np.array([_node(t) for t in texts], np.int64)
+        hit = np.flatnonzero(passes(marked, nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[hit]), pa.array([texts[i].encode() for i in hit], pa.binary())],
+                                         names=["node", "bytes"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every text's size and checksum, and the text itself if it may hold a repeated anchor."""
+    """Every text's size and checksum, and the text itself if it may hold repeats."""
     for batch in (part for whole in batches for part in slices(whole)):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         nodes = np.array([_node(t) for t in texts], np.int64)
@@ -85,7 +103,7 @@ def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.
 
 
 def _stretches(rows: pd.DataFrame) -> pd.DataFrame:
-    """The stretches around a text's repeated anchors, in pieces that overlap by SPAN - 1 bytes."""
+    """The stretches around a text's chosen anchors, in pieces that overlap by SPAN - 1 bytes."""
     out = []
     for node, family, blocks, text, places in rows[["node", "family", "blocks", "bytes", "places"]].itertuples(index=False):
         places = np.sort(places)
@@ -95,57 +113,69 @@ def _stretches(rows: pd.DataFrame) -> pd.DataFrame:
             for start in range(a, max(b - SPAN + 1, a + 1), PIECE - SPAN + 1):
                 own = hash((node, int(start))) % blocks
                 for other in range(blocks):
-                    out.append((family, min(own, other), max(own, other), node, start, text[start:min(start + PIECE, b)]))
+                    if other != own or blocks == 1:
+                        out.append((family, min(own, other), max(own, other), node, start, text[start:min(start + PIECE, b)]))
     return pd.DataFrame(out, columns=["family", "first", "second", "node", "start", "piece"])
 
 
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
-    """Spans (node, start, end) of the group's pieces that are covered by strings found twice in it."""
+    """Runs (node, first, last) of places in the group's pieces where a string starts that is found twice in it."""
     group = group.drop_duplicates(["node", "start"])
     pieces, starts, nodes = group["piece"].tolist(), group["start"].to_numpy(), group["node"].to_numpy()
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # no UTF-8 text holds this byte
-    begins = np.cumsum([0, *(len(p) + 1 for p in pieces)])[:-1]
+    sizes = np.array([len(p) for p in pieces])
+    begins = np.cumsum(sizes + 1) - sizes - 1
     order = suffix_array(text)
-    twice = np.zeros(len(text) + 1, np.int64)
-    same = shares_with_neighbour(text, order, SPAN)
-    at = np.sort(order[same])
+    at = np.sort(order[shares_with_neighbour(text, order, SPAN)])
     piece = np.searchsorted(begins, at, side="right") - 1
-    inside = at + SPAN <= begins[piece] + np.array([len(p) for p in pieces])[piece]
-    at = at[inside]
-    twice[at] += 1
-    twice[at + SPAN] -= 1
-    covered = np.diff(np.concatenate([[0], (np.cumsum(twice) > 0).astype(np.int8)]))
-    a, b = np.flatnonzero(covered == 1), np.flatnonzero(covered == -1)
-    piece = np.searchsorted(begins, a, side="right") - 1
-    shift = starts[piece] - begins[piece]
-    return pd.DataFrame({"node": nodes[piece], "start": a + shift, "end": b + shift})
+    inside = at + SPAN <= begins[piece] + sizes[piece]
+    at, piece = at[inside], piece[inside]
+    new = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    last = np.append(new[1:], len(at))[:len(new)] - 1
+    shift = (starts - begins)[piece]
+    return pd.DataFrame({"node": nodes[piece[new]], "first": (at + shift)[new], "last": (at + shift)[last]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Final rows; texts with spans lose them."""
-    for batch in batches:
+    """Final rows; texts lose the strings that start at the places of their runs."""
+    for batch in (part for whole in batches for part in slices(whole, "bytes")):
         out = []
-        for i, n, sha, text, copies, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_bytes", "sha", "bytes", "copies", "spans"))):
+        for i, n, sha, text, copies, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_bytes", "sha", "bytes", "copies", "runs"))):
+            spans: list[list[int]] = []
             if copies > 1 and n >= SPAN:  # the whole text occurs elsewhere
-                spans = [(0, n)]
-            elif spans:
-                merged: list[list[int]] = []
-                for s in sorted((s["start"], s["end"]) for s in spans):
-                    if merged and s[0] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], s[1])
+                spans = [[0, n]]
+            else:
+                for first, last in sorted((r["first"], r["last"]) for r in runs or ()):
+                    if spans and first <= spans[-1][1]:
+                        spans[-1][1] = max(spans[-1][1], last + SPAN)
                     else:
-                        merged.append(list(s))
-                spans = merged
+                        spans.append([first, last + SPAN])
             if spans:
                 ends = [0, *(e for _, e in spans)]
-                kept = b"" if spans == [(0, n)] else b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in spans), n]))
+                kept = b"" if spans == [[0, n]] else b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in spans), n]))
                 sha = hashlib.sha256(kept).hexdigest()
-            out.append((i, n, sum(b - a for a, b in spans or ()), len(spans or ()), sha))
+            out.append((i, n, sum(b - a for a, b in spans), len(spans), sha))
         columns = list(zip(*out)) or [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if k == 4 else pa.int64()) for k, c in enumerate(columns)],
                                          names=[c.split()[0] for c in RESULT.split(", ")])
 
 
+def _chosen(contexts: DataFrame) -> DataFrame:
+    """Places to sort, (node, family, places): of every context the first and the last, by family.
+
+    Texts whose chosen places share a gram are one family. In a family too large for one
+    block each gram is a family of its own, so the work stays in proportion to the input.
+    """
+    places = contexts.select("gram", "leader", F.explode(F.array("one", "other")).alias("place")).select("gram", "leader", "place.*").distinct()
+    places = cut_lineage(places, "chosen")
+    roots = connected_components(places.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    places = cut_lineage(places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
+    large = places.groupBy("root").count().where(F.col("count") * (SPAN - GRAM) > BLOCK).select("root", F.lit(True).alias("large"))
+    return (places.join(large, "root", "left")
+            .groupBy("node", F.when(F.col("large"), F.xxhash64("gram")).otherwise(F.col("root")).alias("family"))
+            .agg(F.collect_set("at").alias("places")))
+
+
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
@@ -156,24 +186,34 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows are copies of each other.
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = cut_lineage(docs.mapInArrow(_anchor_rows, "gram long, node long, at int"), "anchors").distinct()
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1").drop("n")
-    repeated = cut_lineage(found.join(repeated, "gram").select("node", "leader", "at"), "repeated-anchors")
-    families = connected_components(repeated.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    places = repeated.groupBy("node").agg(F.collect_set("at").alias("places"))
-    places = places.join(families, "node", "left").withColumn("family", F.coalesce("root", "node")).drop("root")
-    places = cut_lineage(places, "places")
-
-    marked = key_filter(repeated.select("node").distinct())
-    scanned = cut_lineage(docs.mapInArrow(lambda batches: _scan(batches, marked), "doc_id long, node long, n_bytes long, sha string, bytes binary"), "scanned")
-    copies = scanned.groupBy("node").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
-    blocks = (places.withColumn("size", F.size("places") * (SPAN - GRAM)).groupBy("family")
-              .agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks")))
-    pieces = (copies.where("bytes is not null").join(places, "node").join(blocks, "family")
-              .select("node", "family", "blocks", "bytes", "places")
+    found = cut_lineage(docs.mapInArrow(_anchor_rows, "gram long, context long, node long, at int"), "anchors")
+    place = F.struct("node", "at")
+    contexts = cut_lineage(found.groupBy("gram", "context").agg(F.min(place).alias("one"), F.max(place).alias("other")), "contexts")
+    repeated = (contexts.groupBy("gram").agg(F.count("*").alias("n"), F.bool_or(F.col("one") != F.col("other")).alias("twice"),
+                                             F.min("one.node").alias("leader")).where("n > 1 or twice").select("gram", "leader"))
+    contexts = cut_lineage(contexts.join(repeated, "gram"), "repeated-contexts")
+
+    chosen = cut_lineage(_chosen(contexts), "places")
+    blocks = (chosen.groupBy("family").agg(F.ceil(F.sum(F.size("places")) * (SPAN - GRAM) / BLOCK).cast("int").alias("blocks")))
+    marked = key_filter(chosen.select("node").distinct())
+    texts = docs.mapInArrow(lambda batches: _wanted(batches, marked), "node long, bytes binary").groupBy("node").agg(F.max("bytes").alias("bytes"))
+    pieces = (texts.join(chosen, "node").join(blocks, "family").select("node", "family", "blocks", "bytes", "places")
               .mapInPandas(lambda frames: (_stretches(f.iloc[i:i + 16]) for f in frames for i in range(0, len(f), 16)),
                            "family long, first int, second int, node long, start long, piece binary"))
-    spans = pieces.groupBy("family", "first", "second").applyInPandas(_repeats, "node long, start long, end long")
-    spans = cut_lineage(spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    return (scanned.join(copies.select("node", "copies"), "node").join(spans, "node", "left")
-            .select("doc_id", "n_bytes", "sha", "bytes", "copies", "spans").mapInArrow(_cut, RESULT))
+    runs = pieces.groupBy("family", "first", "second").applyInPandas(_repeats, "node long, first long, last long")
+    runs = cut_lineage(runs.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "runs")
+
+    # What holds for one place of a context holds for all of them.
+    at = F.col("one.at")
+    low, high = at + (GRAM - SPAN), at
+    inside = F.transform("runs", lambda r: F.struct((F.greatest(r["first"], low) - at).alias("first"), (F.least(r["last"], high) - at).alias("last")))
+    known = (contexts.join(runs, F.col("one.node") == runs["node"])
+             .select("gram", "context", F.filter(inside, lambda r: r["first"] <= r["last"]).alias("inside")).where("size(inside) > 0"))
+    spans = (found.join(cut_lineage(known, "known"), ["gram", "context"]).select("node", "at", F.explode("inside").alias("r"))
+             .groupBy("node").agg(F.collect_set(F.struct((F.col("at") + F.col("r.first")).alias("first"), (F.col("at") + F.col("r.last")).alias("last"))).alias("runs")))
+    spans = cut_lineage(spans, "spans")
+    held = key_filter(spans.select("node"))
+    scanned = cut_lineage(docs.mapInArrow(lambda batches: _scan(batches, held), "doc_id long, node long, n_bytes long, sha string, bytes binary"), "scanned")
+    copies = scanned.groupBy("node").agg(F.count("*").alias("copies"))
+    return (scanned.join(copies, "node").join(spans, "node", "left")
+            .select("doc_id", "n_bytes", "sha", "bytes", "copies", "runs").mapInArrow(_cut, RESULT))
