@@ -67,7 +67,7 @@ def _shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Signature of each text: TRIES * DEPTH minima, 4 bytes each."""
     seeds = mixed(np.arange(1, TRIES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in (part for whole in batches for part in slices(whole, most=2 << 20)):
+    for batch in (part for whole in batches for part in slices(whole, most=1 << 19)):
         shingles, bounds = _shingles(batch)
         some = np.flatnonzero(np.diff(bounds))
         out = np.zeros((batch.num_rows, len(seeds)), np.uint32)

@@ -49,6 +49,7 @@ PATTERNS = tuple(name for name, _ in CLAUSES)
 PRIOR = np.array([0.5, 0.2, 3.0, 4.0, 3.0, 0.7, -3.0])
 SAMPLE_PER_CLASS = 3000
 SHORTEST, LONGEST = 3, 9
+ROWS = 256
 CACHED_WORDS = 200_000
 
 
@@ -205,6 +206,13 @@ def learn_grammar(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                totals[1] / sum(totals.values()))
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ROWS, as texts take several times their size in Python."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def score_toxicity(df: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, score (0 to 1), and the number of clauses by pattern.
 
@@ -214,7 +222,7 @@ def score_toxicity(df: DataFrame, grammar: Grammar, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(grammar)
-        for batch in batches:
+        for batch in _few_rows(batches):
             x = features(batch.column("text").to_pylist(), grammar, lexicon)
             counts = np.rint(2 ** x[:, :-1] - 1).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -230,7 +238,7 @@ def drop_toxic(df: DataFrame, grammar: Grammar, text_col: str = "text", least: f
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(grammar)
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [None if t is None else str(t) for t in batch.column(text_col).to_pylist()]
             yield batch.filter(pa.array(probabilities(features(texts, grammar, lexicon), grammar.weights) < least))
 
