@@ -24,7 +24,8 @@ def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
     Exact, with no group gathered into one task however large it is:
 
     1. Values are counted per (group, value), a partial + final aggregate that
-       collapses repeats map-side.
+       collapses repeats map-side. The counts are stored, nulls included, so
+       the input is read once.
     2. The counts are range-partitioned on (group, value) and stored, so a
        group with many distinct values is split across several slices, one
        per partition, and the slice of every row is fixed.
@@ -40,14 +41,12 @@ def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
     by = list(by)
     if not by:
         one = upper_median(df.withColumn("_all", F.lit(0)), value, ["_all"], out)
-        sizes = df.agg(F.count(F.col(value)).alias("n")).withColumn("_all", F.lit(0))
-        return sizes.join(one.drop("n"), "_all", "left").select("n", out)
+        return one.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.max(out).alias(out))
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*by, F.col(value).alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c")))
-    sliced = cut_lineage(counted.repartitionByRange(parts, *by, "_v")
+    counted = cut_lineage(df.groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")),
+                          "value-counts")
+    sliced = cut_lineage(counted.where(F.col("_v").isNotNull()).repartitionByRange(parts, *by, "_v")
                          .withColumn("_slice", F.spark_partition_id()), "median-slices")
     totals = sliced.groupBy(*by, "_slice").agg(F.sum("_c").alias("_s"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(
@@ -63,7 +62,7 @@ def upper_median(df: DataFrame, value: str, by: Sequence[str] = (),
     ranked = in_slice.withColumn("_cum", F.sum("_c").over(ordered))
     picked = (ranked.where((F.col("_cum") - F.col("_c") <= F.col("_pos")) & (F.col("_pos") < F.col("_cum")))
               .select(*by, F.col("_v").alias(out)))
-    sizes = df.groupBy(*by).agg(F.count(F.col(value)).alias("n"))
+    sizes = counted.groupBy(*by).agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("n"))
     return null_safe_join(sizes, picked, by, "left").select(*by, "n", out)
 
 
