@@ -26,9 +26,8 @@ def write_csv_files(lines: DataFrame, path: str) -> str:
     contiguous run of its lines, and no upload has to fit in one task. The CSV
     reader parses line by line, so splitting a file this way changes nothing.
     """
-    parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
     (lines.select(FILE, "line_no", "line")
-     .repartitionByRange(parts, FILE, "line_no")
+     .repartitionByRange(FILE, "line_no")
      .sortWithinPartitions(FILE, "line_no")
      .select(FILE, "line")
      .write.mode("overwrite")
