@@ -26,8 +26,9 @@ def write_csv_files(lines: DataFrame, path: str) -> str:
     contiguous run of its lines, and no upload has to fit in one task. The CSV
     reader parses line by line, so splitting a file this way changes nothing.
     """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (lines.select(FILE, "line_no", "line")
-     .repartitionByRange(FILE, "line_no")
+     .repartitionByRange(parts, FILE, "line_no")
      .sortWithinPartitions(FILE, "line_no")
      .select(FILE, "line")
      .write.mode("overwrite")
