@@ -1,10 +1,10 @@
 """Scoring documents by cross-entropy difference between two matched n-gram models.
 
 A target model, counted over documents of the wanted kind, and a background model, counted over all,
-share one vocabulary: the same table of word and word-pair slots, filled
-by hash. Both mix pair and word frequencies in the same way. A document's
-score is the mean over its words of the target's loss less the background's, so a low score means that
-it reads like the target.
+share one vocabulary: every word of either. Words and word pairs are told apart by 64-bit hashes, and
+their counts are stored tables that grow with the corpus, so no two pairs share a count. Both models
+mix pair and word frequencies in the same way. A document's score is the mean over its words of the
+target's loss less the background's, so a low score means that it reads like the target.
 """
 
 from __future__ import annotations
@@ -13,44 +13,74 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freqmoments.llm.arrow_text import mixed, slices, span_hashes, utf8, word_spans
+from freqmoments.sources.store import cut_lineage
 
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 19
 SMOOTHING = 20.0
 
 
-def _slots(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, the slot of the pair that it ends, and each text's first word; a text starts after an empty word."""
-    data, offsets = utf8(batch.column("text"))
-    starts, ends, first = word_spans(data, offsets)
-    words = span_hashes(data, starts, ends)
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
-    before[first[:-1][np.diff(first) > 0]] = 0
-    pairs = mixed(before * np.uint64(0xD6E8FEB86659FD93) + words)
-    return (words % np.uint64(WORD_SLOTS)).astype(np.int64), (pairs % np.uint64(PAIR_SLOTS)).astype(np.int64), first
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct word pairs and how often they occur; a text starts after the word 0.
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
+    A text without words has one row that counts nothing, with its row number as its word.
+    """
     for batch in (part for whole in batches for part in slices(whole)):
-        words, pairs, _ = _slots(batch)
-        counts[:WORD_SLOTS] += np.bincount(words, minlength=WORD_SLOTS)
-        counts[WORD_SLOTS:] += np.bincount(pairs, minlength=PAIR_SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
-
-
-def count_ngrams(df: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each slot occurs in all texts: words first, then pairs. The table has a fixed size for any corpus."""
-    rows = df.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_count, "slot int, n long")
-    found = rows.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(WORD_SLOTS + PAIR_SLOTS)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+        data, offsets = utf8(batch.column("text"))
+        starts, ends, first = word_spans(data, offsets)
+        words = span_hashes(data, starts, ends)
+        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
+        sizes = np.diff(first)
+        before[first[:-1][sizes > 0]] = 0
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        keys = mixed(before * np.uint64(0xD6E8FEB86659FD93) + words) + mixed(text.astype(np.uint64) + np.uint64(1))
+        _, at, n = np.unique(keys, return_index=True, return_counts=True)
+        order = np.argsort(at)
+        at, n = at[order], n[order]
+        empty = np.flatnonzero(sizes == 0)
+        text = np.concatenate([text[at], empty])
+        rows = batch.column("row").to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(text)), batch.column("doc_id").take(pa.array(text)),
+             pa.array(np.concatenate([before[at].view(np.int64), np.zeros(len(empty), np.int64)])),
+             pa.array(np.concatenate([words[at].view(np.int64), rows[empty]])),
+             pa.array(np.concatenate([n, np.zeros(len(empty), np.int64)]))],
+            names=["row", "doc_id", "before", "word", "n"])
+
+
+def text_pairs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(row, doc_id, before, word, n): how often each word follows another in each text; `row` numbers the rows of `df`."""
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                     F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(_pairs, "row long, doc_id long, before long, word long, n long")
+
+
+def count_pairs(df: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
+    """Both models' counts as a stored table: before, word, target, background."""
+    none = F.lit(0).cast("long")
+    wanted, every = (text_pairs(d.select(F.lit(0).alias("doc_id"), text_col), text_col=text_col).where("n > 0") for d in (target, df))
+    both = (wanted.select("before", "word", F.col("n").alias("target"), none.alias("background"))
+            .unionByName(every.select("before", "word", none.alias("target"), F.col("n").alias("background"))))
+    return cut_lineage(both.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "pairs")
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """(pair, target_loss, background_loss) of every counted pair, in nats."""
+    def totals(key: str, name: str) -> DataFrame:
+        sums = [F.sum(model).alias(f"{model}_{name}") for model in ("target", "background")]
+        return cut_lineage(pairs.groupBy(key).agg(*sums), name)
+
+    words, contexts = totals("word", "seen"), totals("before", "context")
+    size = words.agg(F.count("*").alias("vocabulary"), F.sum("target_seen").alias("target"), F.sum("background_seen").alias("background")).first()
+
+    def loss(model: str) -> Column:
+        chance = (F.col(f"{model}_seen") + 1) / F.lit(float((size[model] or 0) + size["vocabulary"]))
+        return -F.log((F.col(model) + SMOOTHING * chance) / (F.col(f"{model}_context") + SMOOTHING))
+
+    return (pairs.join(words, "word").join(contexts, "before")
+            .select(F.xxhash64("before", "word").alias("pair"), loss("target").alias("target_loss"), loss("background").alias("background_loss")))
 
 
 def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,27 +89,9 @@ def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "do
     target: rows whose `text_col` the wanted documents should read like. Losses are means per word in
     nats, and score is target_loss - background_loss. A text without words, or null, has 0 in all of them.
     """
-    tables = []
-    for counts in (count_ngrams(target, text_col), count_ngrams(df, text_col)):
-        words = (counts[:WORD_SLOTS] + 1) / (counts[:WORD_SLOTS].sum() + WORD_SLOTS)
-        tables.append((counts[:WORD_SLOTS].astype(np.float32), words.astype(np.float32), counts[WORD_SLOTS:].astype(np.float32)))
-    shared = df.sparkSession.sparkContext.broadcast(tables)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            words, pairs, first = _slots(batch)
-            n = np.diff(first)
-            before = np.concatenate([[0], words[:-1]])[:len(words)]
-            begins = np.zeros(len(words), bool)
-            begins[first[:-1][n > 0]] = True
-            losses = []
-            for seen, chance, together in shared.value:
-                context = np.where(begins, len(n), seen[before])
-                p = (np.minimum(together[pairs], context) + SMOOTHING * chance[words]) / (context + SMOOTHING)
-                sums = np.concatenate([[0], np.cumsum(-np.log(p), dtype=float)])
-                losses.append(np.diff(sums[first]) / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, (n, *losses, losses[0] - losses[1]))],
-                                             names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    losses = pair_losses(count_pairs(df, target, text_col))
+    found = text_pairs(df, id_col, text_col).select("row", "doc_id", F.xxhash64("before", "word").alias("pair"), "n")
+    means = [F.coalesce(F.sum(F.col("n") * F.col(c)) / F.greatest(F.sum("n"), F.lit(1)), F.lit(0.0)).alias(c)
+             for c in ("target_loss", "background_loss")]
+    scored = found.join(losses, "pair", "left").groupBy("row", "doc_id").agg(F.sum("n").alias("n_words"), *means)
+    return scored.select("doc_id", "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
