@@ -47,7 +47,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return scan_licenses(read_table(spark, folder, "documents")).drop("blocks")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
