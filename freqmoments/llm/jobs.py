@@ -77,6 +77,13 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     return replace_personal_data(read_table(spark, folder, "documents"), key="corpus")
 
 
+def repeat_counts(cleaned: DataFrame) -> DataFrame:
+    """How much every text lost, in how many spans, and the checksum of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice in the corpus."""
-    return remove_repeats(read_table(spark, folder, "documents"))
+    return repeat_counts(remove_repeats(read_table(spark, folder, "documents")))

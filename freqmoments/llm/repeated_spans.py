@@ -34,7 +34,7 @@ SPAN = 200
 GRAM = 100
 PIECE = 1 << 17
 BLOCK = 1 << 20
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,18 +88,19 @@ def _wanted(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[p
                                          names=["node", "bytes"])
 
 
-def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every text's size and checksum, and the text itself if it may hold repeats."""
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in (part for whole in batches for part in slices(whole)):
+        yield pa.RecordBatch.from_arrays([pa.array([_node(t) for t in batch.column("text").to_pylist()], pa.int64())], names=["node"])
+
+
+def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """The texts that may hold repeats, or with wanted=False those that hold none, as bytes."""
     for batch in (part for whole in batches for part in slices(whole)):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         nodes = np.array([_node(t) for t in texts], np.int64)
-        hit = passes(marked, nodes)
-        coded = [t.encode() for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(nodes), pa.array([len(c) for c in coded], pa.int64()),
-             pa.array([hashlib.sha256(c).hexdigest() for c in coded], pa.string()),
-             pa.array([c if h else None for c, h in zip(coded, hit)], pa.binary())],
-            names=["doc_id", "node", "n_bytes", "sha", "bytes"])
+        hit = np.flatnonzero(passes(marked, nodes) == wanted)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(hit)), pa.array(nodes[hit]),
+                                          pa.array([texts[i].encode() for i in hit], pa.binary())], names=["doc_id", "node", "bytes"])
 
 
 def _stretches(rows: pd.DataFrame) -> pd.DataFrame:
@@ -140,9 +141,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Final rows; texts lose the strings that start at the places of their runs."""
     for batch in (part for whole in batches for part in slices(whole, "bytes")):
         out = []
-        for i, n, sha, text, copies, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_bytes", "sha", "bytes", "copies", "runs"))):
+        for i, text, copies, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "bytes", "copies", "runs"))):
+            n = len(text)
             spans: list[list[int]] = []
-            if copies > 1 and n >= SPAN:  # the whole text occurs elsewhere
+            if (copies or 1) > 1 and n >= SPAN:  # the whole text occurs elsewhere
                 spans = [[0, n]]
             else:
                 for first, last in sorted((r["first"], r["last"]) for r in runs or ()):
@@ -150,14 +152,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         spans[-1][1] = max(spans[-1][1], last + SPAN)
                     else:
                         spans.append([first, last + SPAN])
-            if spans:
-                ends = [0, *(e for _, e in spans)]
-                kept = b"" if spans == [[0, n]] else b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in spans), n]))
-                sha = hashlib.sha256(kept).hexdigest()
-            out.append((i, n, sum(b - a for a, b in spans), len(spans), sha))
-        columns = list(zip(*out)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if k == 4 else pa.int64()) for k, c in enumerate(columns)],
-                                         names=[c.split()[0] for c in RESULT.split(", ")])
+            ends = [0, *(e for _, e in spans)]
+            kept = b"".join(text[a:b] for a, b in zip(ends, [*(a for a, _ in spans), n]))
+            out.append((i, n, [{"start": a, "end": b} for a, b in spans], kept))
+        columns = list(zip(*out)) or [()] * 4
+        types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_bytes", "spans", "kept"])
 
 
 def _chosen(contexts: DataFrame) -> DataFrame:
@@ -177,13 +177,13 @@ def _chosen(contexts: DataFrame) -> DataFrame:
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
+    """One row per input row: doc_id, n_bytes, spans, kept.
 
     Removed is each byte of the UTF-8 text that lies in a string of SPAN bytes which
     also starts anywhere else, in the same text or another. Overlapping copies count, and strings
-    are judged on the input. n_spans is the number of runs removed, kept_sha256 the
-    checksum of the remaining bytes end to end. A null text counts as empty; repeated
-    rows are copies of each other.
+    are judged on the input. spans are the runs removed (start, end in bytes, the end is not part of
+    it), kept the remaining bytes end to end, which may start or end within a character. A null text
+    counts as empty; repeated rows are copies of each other.
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     found = cut_lineage(docs.mapInArrow(_anchor_rows, "gram long, context long, node long, at int"), "anchors")
@@ -212,8 +212,11 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = (found.join(cut_lineage(known, "known"), ["gram", "context"]).select("node", "at", F.explode("inside").alias("r"))
              .groupBy("node").agg(F.collect_set(F.struct((F.col("at") + F.col("r.first")).alias("first"), (F.col("at") + F.col("r.last")).alias("last"))).alias("runs")))
     spans = cut_lineage(spans, "spans")
-    held = key_filter(spans.select("node"))
-    scanned = cut_lineage(docs.mapInArrow(lambda batches: _scan(batches, held), "doc_id long, node long, n_bytes long, sha string, bytes binary"), "scanned")
-    copies = scanned.groupBy("node").agg(F.count("*").alias("copies"))
-    return (scanned.join(copies, "node").join(spans, "node", "left")
-            .select("doc_id", "n_bytes", "sha", "bytes", "copies", "runs").mapInArrow(_cut, RESULT))
+    copies = cut_lineage(docs.mapInArrow(_nodes, "node long").groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    held = key_filter(spans.select("node").union(copies.select("node")))
+    scanned = "doc_id long, node long, bytes binary"
+    cut = (docs.mapInArrow(lambda batches: _scan(batches, held, True), scanned).join(copies, "node", "left").join(spans, "node", "left")
+           .select("doc_id", "bytes", "copies", "runs").mapInArrow(_cut, RESULT))
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    whole = docs.mapInArrow(lambda batches: _scan(batches, held, False), scanned)
+    return cut.unionByName(whole.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), none.alias("spans"), F.col("bytes").alias("kept")))
