@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return pack(docs)
+    """Every document's token ids and their place in training sequences."""
+    return pack(docs, with_ids=True)
 
 
 STAGES = [("toxicity", without_toxic), ("exact dedup", without_copies), ("near dedup", without_near_copies),
