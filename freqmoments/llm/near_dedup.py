@@ -1,9 +1,8 @@
-"""Near-duplicate join on five-word shingles with a MinHash LSH forest and exact verification.
+"""Near-duplicate join on five-word shingles with MinHash banding and exact verification.
 
-Each distinct text gets a MinHash signature, dealt out over several tries. A trie is kept as
-its sorted prefixes: texts that share a prefix are neighbours. Prefixes start at their
-full length and are shortened until the chance that a pair at the threshold
-shares one in some trie reaches the target recall.
+Each distinct text gets a MinHash signature, dealt out over several tries. Texts that share a
+prefix in a trie are neighbours. All prefixes have one length, the longest with which a pair
+at the threshold shares one in some trie with the target recall.
 
 Texts under one prefix whose signatures agree well enough are joined into families,
 and within a family every pair is compared by its exact shingle sets. Copies of a text
