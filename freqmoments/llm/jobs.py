@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freqmoments.llm.conversation_trie import conversation_trie, with_shared_openings
 from freqmoments.llm.exact_dedup import exact_duplicates
 from freqmoments.llm.language_model import cross_entropy_difference
 from freqmoments.llm.license_scan import scan_licenses
@@ -87,3 +88,8 @@ def repeat_counts(cleaned: DataFrame) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice in the corpus."""
     return repeat_counts(remove_repeats(read_table(spark, folder, "documents")))
+
+
+def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, each continued from the opening of a neighbour."""
+    return conversation_trie(*with_shared_openings(read_table(spark, folder, "conversations")))
