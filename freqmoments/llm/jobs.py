@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.llm.conversation_trie import conversation_trie, with_shared_openings
 from freqmoments.llm.exact_dedup import exact_duplicates
+from freqmoments.llm.fingerprints import compare_with_edits
 from freqmoments.llm.language_model import cross_entropy_difference
 from freqmoments.llm.license_scan import scan_licenses
 from freqmoments.llm.mixing import mix
@@ -93,3 +94,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The prefix trie of all conversations, each continued from the opening of a neighbour."""
     return conversation_trie(*with_shared_openings(read_table(spark, folder, "conversations")))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how near each is to an edited copy and to its neighbour."""
+    return compare_with_edits(read_table(spark, folder, "documents"))
