@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from freqmoments.llm.packing import pack
 from freqmoments.llm.quality import assess_quality
 from freqmoments.llm.repeated_spans import remove_repeats
 from freqmoments.llm.surrogates import replace_personal_data
+from freqmoments.llm.token_alignment import align_tokenizers
 from freqmoments.llm.toxicity import learn_grammar, score_toxicity
 from freqmoments.sources.tables import read_table
 
@@ -99,3 +102,9 @@ def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how near each is to an edited copy and to its neighbour."""
     return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cover every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(read_table(spark, folder, "documents"), *files)[0]
