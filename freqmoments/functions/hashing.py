@@ -24,6 +24,10 @@ DEFAULT_SEED = 42
 # Number of usable bits in one lane hash (15 hex digits).
 HASH_BITS = 60
 
+# Most lanes hashed side by side in one projection. Further lanes become further rows, so that
+# no expression grows with the number of trials or counters.
+LANES_PER_ROW = 32
+
 
 def _as_column(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
@@ -56,6 +60,19 @@ def key_level(key: Column, seed, trial) -> Column:
     return hash_level(lane_hash(key, seed, trial))
 
 
+def lane_blocks(df: DataFrame, lanes: int, name: str = "_block") -> tuple[DataFrame, list]:
+    """`df` with one row for each block of lanes, and the lane numbers hashed side by side in it.
+
+    Up to LANES_PER_ROW lanes are plain numbers and add no rows. Beyond that the lanes are columns, some of
+    them past the last lane in the last block.
+    """
+    if lanes <= LANES_PER_ROW:
+        return df.withColumn(name, F.lit(0)), list(range(lanes))
+    last = (lanes - 1) // LANES_PER_ROW
+    blocks = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(last))).alias(name))
+    return blocks, [F.col(name) * LANES_PER_ROW + i for i in range(LANES_PER_ROW)]
+
+
 def trial_levels(df: DataFrame, key: str, seed, trials: int, keep=()) -> DataFrame:
     """`(*keep, trial, level)`: one row per input row and trial t < trials.
 
@@ -64,9 +81,12 @@ def trial_levels(df: DataFrame, key: str, seed, trials: int, keep=()) -> DataFra
     generator that would cost a second MD5 per row and trial.
     """
     keep = list(keep)
-    hashed = df.select(*keep, *[lane_hash(F.col(key), seed, t).alias(f"_h{t}") for t in range(trials)])
-    levels = F.array(*[hash_level(F.col(f"_h{t}")) for t in range(trials)])
-    return hashed.select(*keep, F.posexplode(levels).alias("trial", "level"))
+    blocks, lanes = lane_blocks(df, trials)
+    hashed = blocks.select(*keep, "_block", *[lane_hash(F.col(key), seed, t).alias(f"_h{i}") for i, t in enumerate(lanes)])
+    levels = F.array(*[hash_level(F.col(f"_h{i}")) for i in range(len(lanes))])
+    rows = hashed.select(*keep, "_block", F.posexplode(levels).alias("trial", "level"))
+    return (rows.withColumn("trial", F.col("_block") * LANES_PER_ROW + F.col("trial")).drop("_block")
+            .where(F.col("trial") < trials))
 
 
 def hash_bit(h: Column, bit: int) -> Column:
@@ -82,19 +102,11 @@ def sign_lane(d: int, w: int) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Give hash-heavy map work at least one partition per core.
 
-    A scan can yield fewer partitions than the cluster has cores (one Parquet
-    row group is one task). Hashing costs one MD5 per row and lane, so such a
-    narrow scan is spread round-robin first. Wide scans, the normal case on a
-    large table, are left alone and pay no extra shuffle. Input that already
-    comes out of a shuffle is left alone too: its partitions follow the
-    shuffle settings, and asking for their number would make adaptive
-    execution run the shuffle before the query does.
+    A small file is one task, however many cores there are, and hashing costs one MD5 per row
+    and lane. So the rows of fewer files than cores are dealt out first. Tables of
+    many files, the normal case on a cluster, pay no extra shuffle.
     """
     if df.isStreaming:
         return df
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df

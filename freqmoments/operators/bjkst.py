@@ -12,7 +12,11 @@ the state that inserting keys one at a time, raising z whenever the sample
 holds more than `width` keys, ends in, whatever the row order. It is what is
 built here, as joins and aggregates.
 
-Plan, for a table of any size:
+Plan for one table: a single scan computes every trial's level, and each task keeps a bounded
+sample, inserting keys as the definition says. The samples are united at the largest z of any task,
+which is never above the final one, and the closed form of their distinct keys is the answer.
+
+Plan for many groups, or for samples too large for one task's memory:
 
 1. A pilot `approx_count_distinct` per group gives n and a level floor
    max(0, floor(log2(n / max(width, 64))) - 2), so that about 4-8 times
@@ -35,13 +39,14 @@ has a level.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED, key_tag, spread, trial_levels
+from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, LANES_PER_ROW, key_level, key_tag, spread, trial_levels
 from freqmoments.functions.joins import null_safe_join
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
 from freqmoments.operators.sketch_tables import sketch_params, union_all
@@ -50,6 +55,10 @@ from freqmoments.sources.tables import KEY
 
 PARAMS = ("seed", "width", "trials")
 
+# Most keys that one task keeps in memory over all trials.
+TASK_KEYS = 1 << 18
+
+
 def _keys(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     return df.select(*by, F.col(key).cast("string").alias(KEY))
 
@@ -135,8 +144,54 @@ def histogram_closed_form(hist: DataFrame, starts: DataFrame, width: int,
                         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
 
 
+def _task_samples(keys: DataFrame, width: int, trials: int, seed) -> DataFrame:
+    """`(trial, z, key, level)`: the sample that each task ends in, and one row without a key for its z."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples, floors = [{} for _ in range(trials)], [0] * trials
+        for batch in batches:
+            for t, kept in enumerate(samples):
+                levels = batch.column(t + 1).to_numpy()
+                rows = np.flatnonzero(levels >= floors[t])
+                kept.update(zip(batch.column(0).take(pa.array(rows)).to_pylist(), levels[rows].tolist()))
+                if len(kept) > width:
+                    at_least = np.bincount(list(kept.values()), minlength=62)[::-1].cumsum()[::-1]
+                    floors[t] = int(np.argmax(at_least <= width))
+                    samples[t] = {k: v for k, v in kept.items() if v >= floors[t]}
+        for t, kept in enumerate(samples):
+            yield pa.RecordBatch.from_pydict({
+                "trial": pa.array([t] * (len(kept) + 1), pa.int32()), "z": pa.array([floors[t]] * (len(kept) + 1), pa.int32()),
+                KEY: pa.array([None, *kept], pa.string()), "level": pa.array([None, *kept.values()], pa.int32())})
+
+    levels = keys.select(KEY, *[key_level(F.col(KEY), seed, t).alias(f"_l{t}") for t in range(trials)])
+    return levels.mapInArrow(run, f"trial int, z int, {KEY} string, level int")
+
+
 def _state(df: DataFrame, key: str, width: int, trials: int, seed,
            by: Sequence[str], entries: bool = True) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """Candidates (None without `entries`), their level histogram and the z table of a fresh sketch."""
+    if by or trials > LANES_PER_ROW or width * trials > TASK_KEYS:
+        return _piloted_state(df, key, width, trials, seed, by, entries)
+    samples = cut_lineage(_task_samples(spread(_keys(df, key, ())), width, trials, seed), "bjkst-samples")
+    # The driver sees one row per trial, then one per trial and level.
+    found = dict(samples.groupBy("trial").agg(F.max("z")).collect())
+    starts = [(t, found.get(t, 0)) for t in range(trials)]
+    floor = F.get(F.array(*[F.lit(z) for _, z in starts]), F.col("trial"))
+    cands = samples.where(F.col("level") >= floor).select("trial", KEY, "level").distinct()
+    if entries:
+        cands = cut_lineage(cands)
+    hist = cands.groupBy("trial", "level").agg(F.count(F.lit(1)).alias("keys")).collect()
+    states = []
+    for t, start in starts:
+        at_least = [sum(r["keys"] for r in hist if r["trial"] == t and r["level"] >= j) for j in range(HASH_BITS + 2)]
+        z = next(j for j in range(start, HASH_BITS + 2) if at_least[j] <= width)
+        states.append((t, start, z, at_least[z]))
+    spark = df.sparkSession
+    return (cands if entries else None, spark.createDataFrame(hist, "trial int, level int, keys long"),
+            spark.createDataFrame(states, "trial int, start int, z int, size long"))
+
+
+def _piloted_state(df: DataFrame, key: str, width: int, trials: int, seed,
+                   by: Sequence[str], entries: bool) -> tuple[DataFrame | None, DataFrame, DataFrame]:
     """Candidates, level histogram and z table of a fresh sketch, floor guard applied.
 
     With `entries=False` only the histogram of the candidates is stored (at
@@ -260,6 +315,24 @@ def bjkst_sketch_estimate(sketch: DataFrame, by: Sequence[str] = ()) -> DataFram
     return per.groupBy(*by).agg(upper_median_of_array(F.collect_list("estimate")).alias("estimate"))
 
 
+def bjkst_shared(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`(trial, z, shared, estimate)`: how many keys two inputs have in common, from their stored samples alone.
+
+    At the larger z of the two, both samples hold all of their inputs' keys of that level, so `shared`, the keys found in both,
+    is a 2^-z sample of the common keys. `estimate` is the upper median of shared * 2^z over the trials. It is exact while both
+    inputs fit into their samples, and coarse where few keys are shared. Samples of different seeds, widths or trials are refused.
+    """
+    sketch_params([left, right], PARAMS)
+    both = union_all([s.select("trial", "z", KEY, "level", F.lit(side).alias("side")) for side, s in enumerate((left, right))])
+    tops = both.groupBy("trial").agg(F.max("z").alias("z"))
+    found = (both.where(F.col("level").isNotNull()).groupBy("trial", KEY, "level").agg(F.count_distinct("side").alias("sides"))
+             .where("sides = 2").select("trial", "level"))
+    shared = (tops.join(found, "trial", "left").groupBy("trial", "z")
+              .agg(F.count(F.when(F.col("level") >= F.col("z"), 1)).alias("shared")))
+    values = shared.agg(upper_median_of_array(F.collect_list(F.col("shared") * F.pow(F.lit(2.0), "z"))).alias("estimate"))
+    return shared.crossJoin(F.broadcast(values))  # one row
+
+
 def _restart(union: DataFrame, width: int, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Candidates and z table when starting from the largest stored z."""
     by = list(by)

@@ -8,7 +8,8 @@ tiny state that merges by `max`.
 Plan: one projection computes every trial's level from the same row, then a
 global aggregate takes one `max` per trial. Each map task emits one row, so
 the only shuffle is `tasks` rows and row order, partitioning and repeats
-cannot change the answer.
+cannot change the answer. Beyond LANES_PER_ROW trials each distinct key becomes a row
+for every block of trials, so any number of trials runs in bounded expressions.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED, key_level, spread
+from freqmoments.functions.hashing import DEFAULT_SEED, LANES_PER_ROW, key_level, lane_blocks, spread
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
 from freqmoments.operators.sketch_tables import sketch_params, union_all
+from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY
 
 PARAMS = ("seed", "trials")
@@ -36,14 +38,19 @@ def tidemark_sketch(df: DataFrame, key: str = KEY, trials: int = 5,
     require_positive("trials", trials)
     by = list(by)
     src = spread(df.select(*by, F.col(key).cast("string").alias(KEY)))
-    levels = [key_level(F.col(KEY), seed, t).alias(f"_l{t}") for t in range(trials)]
-    per_row = src.select(*by, *levels)
-    maxima = per_row.groupBy(*by).agg(
+    if trials > LANES_PER_ROW:
+        src = spread(cut_lineage(src.distinct(), "distinct-keys"))
+    blocks, lanes = lane_blocks(src, trials)
+    per_row = blocks.select(*by, "_block", *[key_level(F.col(KEY), seed, t).alias(f"_l{i}") for i, t in enumerate(lanes)])
+    maxima = per_row.groupBy(*by, *(["_block"] if trials > LANES_PER_ROW else [])).agg(
         (F.count(F.lit(1)) > 0).alias("nonempty"),
-        *[F.coalesce(F.max(f"_l{t}"), F.lit(0)).alias(f"_z{t}") for t in range(trials)])
-    return maxima.select(
-        *by, F.lit(seed).cast("bigint").alias("seed"), F.lit(trials).alias("trials"),
-        "nonempty", F.posexplode(F.array(*[F.col(f"_z{t}") for t in range(trials)])).alias("trial", "z"))
+        *[F.coalesce(F.max(f"_l{i}"), F.lit(0)).alias(f"_z{i}") for i in range(len(lanes))])
+    block = F.col("_block") if trials > LANES_PER_ROW else F.lit(0)
+    rows = maxima.select(*by, block.alias("_block"), "nonempty",
+                         F.posexplode(F.array(*[F.col(f"_z{i}") for i in range(len(lanes))])).alias("trial", "z"))
+    return (rows.select(*by, F.lit(seed).cast("bigint").alias("seed"), F.lit(trials).alias("trials"), "nonempty",
+                        (F.col("_block") * LANES_PER_ROW + F.col("trial")).cast("int").alias("trial"), "z")
+            .where(F.col("trial") < trials))
 
 
 def tidemark_merge(*sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import (
-    DEFAULT_SEED, HASH_BITS, hash_bit, lane_hash, spread)
+    DEFAULT_SEED, HASH_BITS, LANES_PER_ROW, hash_bit, lane_hash, spread)
 from freqmoments.functions.numeric import (
-    require_positive, truncated_mean, upper_median_of_array, wide_square)
+    WIDE, require_positive, truncated_mean, upper_median_of_array, wide_square)
 from freqmoments.operators.sketch_tables import sketch_params, union_all
+from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY
 
 PARAMS = ("seed", "width", "depth")
@@ -54,11 +55,21 @@ def tow_sketch(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
     lanes_per_group = (width + HASH_BITS - 1) // HASH_BITS
     wcol = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     src = spread(df.select(*by, F.col(key).cast("string").alias(KEY), wcol.alias("_wt")))
-    lanes = F.array(*[
-        F.struct(F.lit(d).alias("d"), F.lit(q).alias("q"),
-                 lane_hash(F.col(KEY), seed, f"{d}.{q}").alias("h"))
-        for d in range(depth) for q in range(lanes_per_group)])
-    per_lane = src.select(*by, "_wt", F.inline(lanes))
+    if depth * lanes_per_group <= LANES_PER_ROW:
+        lanes = F.array(*[
+            F.struct(F.lit(d).alias("d"), F.lit(q).alias("q"),
+                     lane_hash(F.col(KEY), seed, f"{d}.{q}").alias("h"))
+            for d in range(depth) for q in range(lanes_per_group)])
+        per_lane = src.select(*by, "_wt", F.inline(lanes))
+    else:
+        # Many lanes become rows of each distinct key, weighted by its rows.
+        counted = src.groupBy(*by, KEY).agg(F.sum("_wt").alias("_wt"))
+        numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(depth * lanes_per_group - 1)))
+        d, q = (F.floor(F.col("_lane") / lanes_per_group), F.col("_lane") % lanes_per_group)
+        per_lane = (spread(cut_lineage(counted, "key-weights")).select(*by, KEY, "_wt", numbers.alias("_lane"))
+                    .select(*by, "_wt", d.alias("d"), q.alias("q"),
+                            lane_hash(F.col(KEY), seed, F.concat(d.cast("string"), F.lit("."), q.cast("string"))).alias("h")))
+        weight = "_wt"
     bits = min(width, HASH_BITS)
     weighted = (lambda b: b) if weight is None else (lambda b: b * F.col("_wt"))
     sums = per_lane.groupBy(*by, "d", "q").agg(
@@ -138,3 +149,17 @@ def tow_shape(counters: DataFrame, width: int, depth: int) -> DataFrame:
     """
     return (counters.where((F.col("d") < depth) & (F.col("w") < width))
             .withColumn("width", F.lit(width)).withColumn("depth", F.lit(depth)))
+
+
+def tow_join_size(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`estimate`: the rows that an equi-join of two inputs would have, from their stored counters alone.
+
+    The product of two tables' counters (d, w) has the join size as its expected value, because signs
+    of different keys cancel. Products are averaged and combined like squares for F2. The
+    estimate may be negative where the tables share few keys. Counters of different seeds or shapes are refused.
+    """
+    sketch_params([left, right], PARAMS)
+    pairs = left.select("d", "w", "counter").join(right.select("d", "w", F.col("counter").alias("_other")), ["d", "w"])
+    product = F.col("counter").cast(WIDE) * F.col("_other").cast(WIDE)
+    means = pairs.groupBy("d").agg(truncated_mean(F.sum(product), F.count(F.lit(1)), "group mean").alias("mean"))
+    return means.agg(upper_median_of_array(F.collect_list("mean")).alias("estimate"))

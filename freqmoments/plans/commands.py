@@ -19,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import DEFAULT_SEED
+from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, LANES_PER_ROW
 from freqmoments.functions.numeric import INT_MAX
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
-from freqmoments.sources.store import cut_lineage, store
+from freqmoments.sources.store import cut_lineage, new_table_path, store
 from freqmoments.sources.tables import KEY, key_projection, read_raw_records
 
 # Algorithm names and the parameters each one takes, in command-line order.
@@ -167,8 +167,29 @@ def _unpivot(sources: dict[str, DataFrame], inputs: Sequence[str]) -> DataFrame:
     return long
 
 
+def _lanes(command: tuple) -> int:
+    """How many hashes a command takes of each key."""
+    _, algorithm, p1, p2 = command
+    return {"tidemark": p1, "BJKST": p2}.get(algorithm) or (p2 * ((p1 + HASH_BITS - 1) // HASH_BITS) if algorithm == "ToW" else 0)
+
+
 def _results(sources: dict[str, DataFrame], commands: list[tuple], seed: int) -> DataFrame:
-    """`(input_name, algorithm, p1, p2, estimate)` for every distinct command.
+    """`(input_name, algorithm, p1, p2, estimate)` for every distinct command, stored.
+
+    Commands that hash a key a few times run together. Each longer one runs after them by itself, the
+    shortest first, so that neither the other inputs nor the other requests pay for its trials. Finished results are
+    stored at once.
+    """
+    path = new_table_path(next(iter(sources.values())).sparkSession, "request-results")
+    short = [c for c in commands if _lanes(c) <= LANES_PER_ROW]
+    longer = sorted((c for c in commands if _lanes(c) > LANES_PER_ROW), key=_lanes)
+    for some in [short] * bool(short) + [[c] for c in longer]:
+        _family_results(sources, some, seed).write.mode("append").parquet(path)
+    return next(iter(sources.values())).sparkSession.read.parquet(path)
+
+
+def _family_results(sources: dict[str, DataFrame], commands: list[tuple], seed: int) -> DataFrame:
+    """The results of some commands.
 
     Each algorithm family runs once over all inputs that ask for it, grouped
     by input: the exact moments share one aggregate, and each sketch is built
@@ -219,7 +240,7 @@ def _results(sources: dict[str, DataFrame], commands: list[tuple], seed: int) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return cut_lineage(out, "request-results")
+    return out
 
 
 def run_requests(requests: DataFrame, sources: dict[str, DataFrame],
