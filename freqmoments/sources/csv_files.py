@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freqmoments.sources.store import write_table
 from freqmoments.sources.tables import KEY
 
 FILE = "file_name"
@@ -25,15 +26,20 @@ def write_csv_files(lines: DataFrame, path: str) -> str:
     task, so a large upload is split across several tasks, each writing a
     contiguous run of its lines, and no upload has to fit in one task. The CSV
     reader parses line by line, so splitting a file this way changes nothing.
+
+    Folders are named by a checksum. The names themselves are kept in a table beside them, because a folder's name
+    cannot hold every text: an empty one would come back as null.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = F.md5(F.concat_ws(":", F.col(FILE).isNull(), FILE))
+    write_table(lines.select(FILE).distinct().withColumn("folder", folder), f"{path}/names")
     (lines.select(FILE, "line_no", "line")
      .repartitionByRange(parts, FILE, "line_no")
      .sortWithinPartitions(FILE, "line_no")
-     .select(FILE, "line")
+     .select(folder.alias("folder"), "line")
      .write.mode("overwrite")
-     .partitionBy(FILE)
-     .text(path))
+     .partitionBy("folder")
+     .text(f"{path}/files"))
     return path
 
 
@@ -43,8 +49,8 @@ def csv_key_bag(spark: SparkSession, path: str) -> DataFrame:
     Only the first field is read; the explicit one-column schema keeps rows of
     any width and does not depend on the first line's field count.
     """
-    return (spark.read.schema(f"{KEY} STRING, {FILE} STRING").csv(path)
-            .select(F.col(FILE), F.col(KEY)))
+    records = spark.read.schema(f"{KEY} STRING, folder STRING").csv(f"{path}/files")
+    return records.join(spark.read.parquet(f"{path}/names"), "folder").select(FILE, KEY)
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
