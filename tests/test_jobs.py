@@ -12,6 +12,7 @@ import pytest
 from freqmoments.plans import citations as C
 from freqmoments.plans import feed as FD
 from freqmoments.plans import feed_streaming as FS
+from freqmoments.plans import plates as PL
 from freqmoments.plans import reports as RP
 from freqmoments.plans import shared_tables as ST
 from tests.duck import duck_rows, same_rows
@@ -57,6 +58,12 @@ JOBS = {
     "feed_stream_bjkst": (FS.streamed_bjkst, FS.STREAMED_BJKST_SQL),
     "feed_daily_distinct_watermark": (FS.streamed_daily_distinct, FS.STREAMED_DAILY_DISTINCT_SQL),
     "feed_keyfreq_upsert": (FS.upserted_plate_frequencies, FS.UPSERTED_PLATE_FREQUENCIES_SQL),
+    "plate_join_size": (PL.plate_join_size, PL.PLATE_JOIN_SIZE_SQL),
+    "shared_plates": (PL.shared_plates_estimate, PL.SHARED_PLATES_ESTIMATE_SQL),
+    "feed_plate_history": (PL.feed_plate_history, PL.FEED_PLATE_HISTORY_SQL),
+    "monthly_plate_growth": (PL.monthly_plate_growth, PL.MONTHLY_PLATE_GROWTH_SQL),
+    "plate_spellings": (PL.plate_spellings, PL.PLATE_SPELLINGS_SQL),
+    "active_plates": (PL.active_plates_by_day, PL.ACTIVE_PLATES_BY_DAY_SQL),
     "driver_column_moments": (ST.key_column_moments, ST.KEY_COLUMN_MOMENTS_SQL),
     "lineitem_split_merge": (ST.lineitem_split_merge, ST.LINEITEM_SPLIT_MERGE_SQL),
 }
