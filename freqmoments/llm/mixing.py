@@ -73,9 +73,16 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def row_key(df: DataFrame, id_col: str, text_col: str, source_col: str) -> Column:
+    """A hash of a row's id, source and text."""
+    return F.xxhash64(df[id_col], df[source_col].cast("string"), df[text_col])
+
+
 def _measured(df: DataFrame, text_col: str, source_col: str, id_col: str) -> tuple[DataFrame, list]:
     """`df` with each row's size and place in its source's stream, and (source, size) of each source by code point, null last."""
-    rows = df.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"))
+    # The order within a source depends on nothing but the rows: `row` only tells rows apart that are equal in all three columns.
+    rows = df.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"),
+                     row_key(df, id_col, text_col, source_col).alias("key"))
     # A source is ordered in runs of about DOCS_PER_RUN documents, so that none meets whole in one task.
     rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()), "sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -111,14 +118,14 @@ def mix(df: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGE
          for k, (r, size, target, words, quota) in enumerate(zip(sources, sizes, targets, whole, quotas))],
         "plan_source string, source_size long, target double, words long, runs long, quota long, step long, ends array<long>")
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
-    key = F.xxhash64(F.lit(seed), "doc_id", "row")
-    rows = rows.withColumn("run", F.pmod(key, F.col("runs"))).withColumn("key", F.xxhash64(F.lit(seed + 1), "doc_id", "row"))
+    rows = (rows.withColumn("run", F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("runs")))
+            .withColumn("order", F.xxhash64(F.lit(seed + 1), "key")))
     run = Window.partitionBy("plan_source", "run")
     before = (rows.groupBy("plan_source", "run").agg(F.sum("size").alias("run_size"))
               .select(F.col("plan_source").alias("s"), F.col("run").alias("r"),
                       (F.sum("run_size").over(Window.partitionBy("plan_source").orderBy("run")) - F.col("run_size")).alias("run_start")))
     rows = rows.join(before, F.col("plan_source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r")))
-    rows = rows.withColumn("start", F.col("run_start") + F.sum("size").over(run.orderBy("key", "row")) - F.col("size"))
+    rows = rows.withColumn("start", F.col("run_start") + F.sum("size").over(run.orderBy("order", "doc_id", "key", "row")) - F.col("size"))
     parts = F.expr(f"""
         filter(transform(sequence(0, {math.ceil(most)}), pass -> struct(
             start + pass * source_size as at,
@@ -129,7 +136,7 @@ def mix(df: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGE
             xxhash64({seed}, p.at, source) as place, p.words as words))""")
     return (rows.withColumn("parts", parts).withColumn("parts", placed)
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.expr("aggregate(parts, 0L, (a, p) -> a + p.words)").alias("taken"), "parts", "row"))
+                    F.expr("aggregate(parts, 0L, (a, p) -> a + p.words)").alias("taken"), "parts", "key", "row"))
 
 
 def _step(quota: int, seed: int) -> int:
@@ -143,14 +150,31 @@ def _step(quota: int, seed: int) -> int:
 def take_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed documents themselves: the rows of `df` as often as the mix takes them, in shards of random order.
 
-    A document taken in part keeps its first words, joined by single spaces. Columns stay as they are.
+    A document taken in part keeps its first words, joined by single spaces. Columns stay as they are. Rows that share an id are
+    separate documents; of rows with the same id, source and text each is taken as often as the plan says for one of them.
     """
-    number, parts, words = (fresh(df, c) for c in ("mix_row", "mix_parts", "mix_words"))
+    parts, size, key, copy, plan_id, plan_key, plan_copy = (
+        fresh(df, c) for c in ("mix_parts", "mix_size", "mix_key", "mix_copy", "plan_id", "plan_key", "plan_copy"))
     plan = mix(df, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    plan = cut_lineage(plan.where("taken > 0").select(F.col("doc_id").alias("i"), F.col("size").alias("n"), "parts")
-                       .dropDuplicates(["i"]), "mix")
-    rows = df.join(plan, df[id_col].eqNullSafe(plan["i"])).withColumn(parts, F.explode("parts"))
-    cut = F.when(F.col(f"{parts}.words") < F.col("n"), F.array_join(F.slice(
+    same = Window.partitionBy("doc_id", "key")
+    plan = cut_lineage(plan.select(F.col("doc_id").alias(plan_id), F.col("key").alias(plan_key), F.row_number().over(same.orderBy("row")).alias(plan_copy),
+                                   F.col("size").alias(size), F.col("parts").alias(parts)), "mix")
+    keyed = df.withColumn(key, row_key(df, id_col, text_col, source_col))
+    taken, repeated = plan.where(F.size(parts) > 0), cut_lineage(plan.where(F.col(plan_copy) == 2).select(plan_id, plan_key), "repeated")
+
+    def planned(other: DataFrame) -> Column:
+        return keyed[id_col].eqNullSafe(other[plan_id]) & (keyed[key] == other[plan_key])
+
+    if repeated.take(1):  # only rows that are repeated are numbered, which needs a shuffle
+        number = F.row_number().over(Window.partitionBy(id_col, key).orderBy(key))
+        numbered = (keyed.join(repeated, planned(repeated), "left_semi").withColumn(copy, number)
+                    .unionByName(keyed.join(repeated, planned(repeated), "left_anti").withColumn(copy, F.lit(1))))
+        rows = numbered.join(taken, numbered[id_col].eqNullSafe(taken[plan_id]) & (numbered[key] == taken[plan_key])
+                             & (numbered[copy] == taken[plan_copy]))
+    else:
+        rows = keyed.join(taken, planned(taken))
+    rows = rows.withColumn(parts, F.explode(parts))
+    cut = F.when(F.col(f"{parts}.words") < F.col(size), F.array_join(F.slice(
         F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.col(f"{parts}.words").cast("int")), " ")
     ).otherwise(F.col(text_col))
     out = rows.withColumn(text_col, cut)

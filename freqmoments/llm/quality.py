@@ -1,8 +1,8 @@
 """Line-first cleaning: drop bad lines, then documents of which too little is left.
 
-Every line is judged alone: navigation (mostly separators or link words),
-boilerplate phrases, too many symbols, too little punctuation for its length,
-or an exact repeat of an earlier line. The lines that fail are removed. A document
+Every line is judged by rules: navigation (mostly separators, or one of many short
+lines without an end mark), boilerplate phrases, too many symbols, words that run on without any
+punctuation, or an exact repeat of an earlier line. The lines that fail are removed. A document
 that loses too large a share of its words is rejected as a whole, as is
 one with too few words or too many repeated phrases.
 """
@@ -24,6 +24,9 @@ SEPARATORS = re.compile(r"(?:^|\s)[|>»•·/](?=\s|$)")
 BOILERPLATE = re.compile(
     r"(?i)\b(?:all rights reserved|cookie policy|accept cookies|privacy policy|terms of (?:use|service)"
     r"|subscribe to our|sign up for our|log in|click here|skip to content|javascript is disabled)\b")
+MARK = re.compile(r"[.!?;:,…。！？；：，、]")
+MENU_WORDS, MENU_LINES = 4, 5
+LONG_LINE = 25
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -42,19 +45,33 @@ def line_fails(line: str, n_words: int) -> bool:
         return True
     if n_words <= 25 and BOILERPLATE.search(line):
         return True
-    return n_words >= 100 and not re.search(r"[.!?;:,。！？]", line)
+    return n_words >= LONG_LINE and not MARK.search(line)
+
+
+def menu_lines(lines: list[str], counts: list[int]) -> set[int]:
+    """Numbers of the lines that stand in a run of MENU_LINES or more short ones without any mark; blank lines do not end a run."""
+    found, run = set(), []
+    for i, (line, n) in enumerate(zip(lines, counts)):
+        if 0 < n <= MENU_WORDS and not MARK.search(line):
+            run.append(i)
+        elif n:
+            found.update(run if len(run) >= MENU_LINES else ())
+            run = []
+    return found.union(run if len(run) >= MENU_LINES else ())
 
 
 def cleaned(text: str) -> tuple[str, int, int]:
     """The text without its bad lines, the number of repeated lines, and of words in removed lines."""
     seen: set[str] = set()
     keep, repeats, lost = [], 0, 0
-    for line in text.split("\n"):
-        n = len(line.split(None)) if line.isascii() else len(re.findall(r"[^\x20\x09-\x0D]+", line))
+    lines = text.split("\n")
+    counts = [len(line.encode().split()) for line in lines]  # bytes are split at ASCII white space only
+    menu = menu_lines(lines, counts)
+    for i, (line, n) in enumerate(zip(lines, counts)):
         if n and line in seen:
             repeats += 1
             lost += n
-        elif n and line_fails(line, n):
+        elif n and (i in menu or line_fails(line, n)):
             lost += n
         else:
             keep.append(line)

@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -236,10 +237,12 @@ def score_toxicity(df: DataFrame, grammar: Grammar, id_col: str = "doc_id", text
 def drop_toxic(df: DataFrame, grammar: Grammar, text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of `df` whose text scores below `least`, with all their columns, from one pass without a shuffle."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("boolean")
+    def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = Lexicon(grammar)
-        for batch in _few_rows(batches):
-            texts = [None if t is None else str(t) for t in batch.column(text_col).to_pylist()]
-            yield batch.filter(pa.array(probabilities(features(texts, grammar, lexicon), grammar.weights) < least))
+        for texts in parts:
+            x = [features(texts.iloc[i:i + ROWS], grammar, lexicon) for i in range(0, len(texts), ROWS)]
+            yield pd.Series(probabilities(np.concatenate(x), grammar.weights) < least if x else np.zeros(0, bool))
 
-    return df.mapInArrow(run, df.schema)
+    # Only the text goes through Python.
+    return df.where(clean(F.col(text_col).cast("string")))
