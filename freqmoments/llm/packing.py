@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ CAPACITY = 2048
 END = 0
 GROUPS = 2048
 SHORT = 128
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 Place = tuple[int, int, int, int, int, int]  # length, first rank, how many, per sequence, first sequence, offset
 
@@ -144,6 +145,8 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
+        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
 
     @staticmethod
     def simple(word: str) -> str | None:
@@ -153,22 +156,36 @@ class WordTokens(dict):
         return word.lower() if word.isalpha() and "Σ" not in word and "İ" not in word else None
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            recent = {w: self[w] for w in words if w in self}
+        if len(self) > CACHED_WORDS:  # the words met first are the common ones
+            kept = {w: self[w] for w in [*islice(self, CACHED_WORDS // 2), *words] if w in self}
             self.clear()
-            self.update(recent)
+            self.update(kept)
         new = [w for w in words if w not in self]
         stems = {w: self.simple(w) for w in new if w}
-        todo = [w for w in {s if s is not None else w for w, s in stems.items()} | {".", ","} if w not in self]
-        for i in range(0, len(todo), 4096):  # an encoding takes far more memory than its ids
-            part = todo[i:i + 4096]
+        lone = [w for w in {w for w, s in stems.items() if s is None} | {".", ","} if w not in self]
+        for i in range(0, len(lone), 4096):  # an encoding takes far more memory than its ids
+            part = lone[i:i + 4096]
             for w, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[w] = np.array(found.ids, "<u4").tobytes()
+        self.learn_stems([s for s in {s for s in stems.values() if s is not None} if s not in self])
         for w, s in stems.items():
             if s is not None and w not in self:
                 self[w] = self[s] + (self[w[-1]] if w[-1] in ".," else b"")
         self[""] = b""
 
+    def learn_stems(self, stems: list[str]) -> None:
+        """Words of letters only, many as one text: each is one unit of the vocabulary and so has one token that ends a word."""
+        for i in range(0, len(stems), 4096):
+            part = stems[i:i + 4096]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(cuts) == len(part):
+                data = ids.tobytes()
+                self.update(zip(part, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+            else:
+                for w in part:
+                    self[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         self.learn(set().union(*words))
