@@ -18,8 +18,17 @@ from freqmoments.sources.store import new_table_path, write_table
 from freqmoments.sources.tables import read_table
 
 
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes of text at once; a fixed number of rows can hold far more."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the grammar scores below one half."""
+    limit_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return drop_toxic(docs, learn_grammar(docs, labels))
 
@@ -31,6 +40,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every near-duplicate class."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +51,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids and their place in training sequences."""
+    limit_batches(spark)
     return pack(docs, with_ids=True)
 
 
