@@ -140,10 +140,11 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
 class WordTokens(dict):
     """Token ids of words between white space, as little-endian bytes, each distinct word encoded once."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
         self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
@@ -156,8 +157,8 @@ class WordTokens(dict):
         return word.lower() if word.isalpha() and "Σ" not in word and "İ" not in word else None
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > CACHED_WORDS:  # the words met first are the common ones
-            kept = {w: self[w] for w in [*islice(self, CACHED_WORDS // 2), *words] if w in self}
+        if len(self) > self.most:  # the words met first are the common ones
+            kept = {w: self[w] for w in [*islice(self, self.most // 2), *words] if w in self}
             self.clear()
             self.update(kept)
         new = [w for w in words if w not in self]
@@ -192,11 +193,13 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
 
-_TOKENS: dict[str, WordTokens] = {}
+_TOKENS: dict[tuple[str, int], WordTokens] = {}
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    tokens = _TOKENS.setdefault(path, WordTokens(path)) if path not in _TOKENS else _TOKENS[path]
+def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids: bool, cached: int) -> Iterator[pa.RecordBatch]:
+    if (path, cached) not in _TOKENS:
+        _TOKENS[path, cached] = WordTokens(path, cached)
+    tokens = _TOKENS[path, cached]
     task, ranks, wide = TaskContext.get().partitionId(), Counter(), 4 * capacity
     for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
         out = []
@@ -220,7 +223,7 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def pack(df: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = False,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack the tokens of all rows into sequences of at most `capacity`.
 
     Each text's ids are followed by id 0. Only longer ones are cut, into pieces of
@@ -229,12 +232,13 @@ def pack(df: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
     offset (its place in the sequence) and, `with_ids`, the ids as bytes. A null text counts as
     empty and is packed as a single id 0; repeated rows are packed each.
 
-    tokenizer: path of a tokenizer file that every executor can open.
+    tokenizer: path of a tokenizer file that every executor can open. cached_words: distinct words whose ids each
+    Python worker keeps, some 200 bytes each; fewer save memory and take more time.
     """
     path = tokenizer or tokenizer_file()
     rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = cut_lineage(rows.mapInArrow(
-        lambda batches: _pieces(batches, path, capacity, with_ids),
+        lambda batches: _pieces(batches, path, capacity, with_ids, cached_words),
         "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long, ids binary"), "pieces")
     by_task = cut_lineage(pieces.groupBy("task", "length").count(), "lengths")
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
