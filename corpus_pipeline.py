@@ -19,6 +19,7 @@ from freqmoments.sources.tables import read_table
 
 
 BATCH_BYTES = 4 << 20
+CACHED_WORDS = 200_000  # workers of earlier stages still hold memory when packing begins
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -52,7 +53,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids and their place in training sequences."""
     limit_batches(spark)
-    return pack(docs, with_ids=True)
+    return pack(docs, with_ids=True, cached_words=CACHED_WORDS)
 
 
 STAGES = [("toxicity", without_toxic), ("exact dedup", without_copies), ("near dedup", without_near_copies),
