@@ -18,12 +18,12 @@ from freqmoments.sources.store import new_table_path, write_table
 from freqmoments.sources.tables import read_table
 
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 CACHED_WORDS = 200_000  # workers of earlier stages still hold memory when packing begins
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Send Python workers a few megabytes of text at once; a fixed number of rows can hold far more."""
+    """Send Python workers a megabyte of rows at once; a fixed number of rows can hold far more."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
