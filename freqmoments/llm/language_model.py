@@ -1,86 +1,112 @@
 """Scoring documents by cross-entropy difference between two matched n-gram models.
 
 A target model, counted over documents of the wanted kind, and a background model, counted over all,
-share one vocabulary: every word of either. Words and word pairs are told apart by 64-bit hashes, and
-their counts are stored tables that grow with the corpus, so no two pairs share a count. Both models
-mix pair and word frequencies in the same way. A document's score is the mean over its words of the
-target's loss less the background's, so a low score means that it reads like the target.
+share one vocabulary: every word of either. Both mix pair and word frequencies in the same way, and the
+background's counts are scaled to as many words as the target has, so that smoothing weighs
+alike in both. A document's score is the mean over its words of the target's loss less the
+background's, so a low score means that it reads like the target.
+
+Texts are taken in chunks of some megabytes. A chunk asks once for every distinct word and word
+pair in it, however often they occur there. The questions are dealt out by ranges of a 64-bit hash; each range
+is counted over the whole corpus in one task, which answers every chunk with the counts. Even the
+most frequent word is thus one entry a chunk, and what is shuffled is far less than a row per word.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freqmoments.llm.arrow_text import mixed, slices, span_hashes, utf8, word_spans
 from freqmoments.sources.store import cut_lineage
 
 SMOOTHING = 20.0
+CHUNK_BYTES = 1 << 22
+RANGE_BYTES = 1 << 24  # text per range of hashes; its words and pairs fit easily into a task
+CHUNK = "chunk long, part long, wanted boolean, n_words long, keys binary, counts binary, doc_ids array<long>, sizes array<long>, words binary"
+_ONE = np.uint64(1)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct word pairs and how often they occur; a text starts after the word 0.
-
-    A text without words has one row that counts nothing, with its row number as its word.
-    """
-    for batch in (part for whole in batches for part in slices(whole)):
-        data, offsets = utf8(batch.column("text"))
+def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a batch of texts, and how many each text has."""
+    words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in slices(batch):
+        data, offsets = utf8(part.column("text"))
         starts, ends, first = word_spans(data, offsets)
-        words = span_hashes(data, starts, ends)
-        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
-        sizes = np.diff(first)
-        before[first[:-1][sizes > 0]] = 0
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        keys = mixed(before * np.uint64(0xD6E8FEB86659FD93) + words) + mixed(text.astype(np.uint64) + np.uint64(1))
-        _, at, n = np.unique(keys, return_index=True, return_counts=True)
-        order = np.argsort(at)
-        at, n = at[order], n[order]
-        empty = np.flatnonzero(sizes == 0)
-        text = np.concatenate([text[at], empty])
-        rows = batch.column("row").to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(pa.array(text)), batch.column("doc_id").take(pa.array(text)),
-             pa.array(np.concatenate([before[at].view(np.int64), np.zeros(len(empty), np.int64)])),
-             pa.array(np.concatenate([words[at].view(np.int64), rows[empty]])),
-             pa.array(np.concatenate([n, np.zeros(len(empty), np.int64)]))],
-            names=["row", "doc_id", "before", "word", "n"])
-
-
-def text_pairs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(row, doc_id, before, word, n): how often each word follows another in each text; `row` numbers the rows of `df`."""
-    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                     F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(_pairs, "row long, doc_id long, before long, word long, n long")
-
+        words.append(span_hashes(data, starts, ends))
+        sizes.append(np.diff(first))
+    return np.concatenate(words), np.concatenate(sizes)
 
-def count_pairs(df: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
-    """Both models' counts as a stored table: before, word, target, background."""
-    none = F.lit(0).cast("long")
-    wanted, every = (text_pairs(d.select(F.lit(0).alias("doc_id"), text_col), text_col=text_col).where("n > 0") for d in (target, df))
-    both = (wanted.select("before", "word", F.col("n").alias("target"), none.alias("background"))
-            .unionByName(every.select("before", "word", none.alias("target"), F.col("n").alias("background"))))
-    return cut_lineage(both.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "pairs")
 
+def _keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Three keys for each word: its pair with the one before, itself, and the one before with any word after it.
 
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """(pair, target_loss, background_loss) of every counted pair, in nats."""
-    def totals(key: str, name: str) -> DataFrame:
-        sums = [F.sum(model).alias(f"{model}_{name}") for model in ("target", "background")]
-        return cut_lineage(pairs.groupBy(key).agg(*sums), name)
-
-    words, contexts = totals("word", "seen"), totals("before", "context")
-    size = words.agg(F.count("*").alias("vocabulary"), F.sum("target_seen").alias("target"), F.sum("background_seen").alias("background")).first()
-
-    def loss(model: str) -> Column:
-        chance = (F.col(f"{model}_seen") + 1) / F.lit(float((size[model] or 0) + size["vocabulary"]))
-        return -F.log((F.col(model) + SMOOTHING * chance) / (F.col(f"{model}_context") + SMOOTHING))
-
-    return (pairs.join(words, "word").join(contexts, "before")
-            .select(F.xxhash64("before", "word").alias("pair"), loss("target").alias("target_loss"), loss("background").alias("background_loss")))
+    Only keys of words themselves are odd. The first word of a text comes after the word 0.
+    """
+    before = np.concatenate([np.zeros(1, np.uint64), words])[:len(words)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    before = before * np.uint64(0xD6E8FEB86659FD93)
+    return np.concatenate([mixed(before + words) & ~_ONE, words | _ONE, mixed(before) & ~_ONE])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], wanted: bool, ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts a row with its words (part -1), and one with keys and counts for each range that it has keys in."""
+    for batch in (part for whole in batches for part in slices(whole, most=CHUNK_BYTES)):
+        words, sizes = _words(batch)
+        keys, counts = np.unique(_keys(words, sizes), return_counts=True)
+        part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        counts, n = counts.astype(np.uint32), len(spans) + 1
+        texts = [None] * 3 if wanted else [batch.column("doc_id").to_pylist(), sizes, words.tobytes()]
+        rest = [None] * (n - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().int >> 65] * n), pa.array([-1, *part[cuts[:-1]]], pa.int64()), pa.array([wanted] * n),
+             pa.array([len(words), *rest], pa.int64()),
+             pa.array([None, *(keys[a:b].tobytes() for a, b in spans)], pa.binary()),
+             pa.array([None, *(counts[a:b].tobytes() for a, b in spans)], pa.binary()),
+             *(pa.array([value, *rest], kind) for value, kind in zip(texts, (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())))],
+            names=["chunk", "part", "wanted", "n_words", "keys", "counts", "doc_ids", "sizes", "words"])
+
+
+def _counted(rows: pa.Table) -> pa.Table:
+    """Both models' counts for all keys of one range, as each chunk asked for them, and a row with the range's number of words."""
+    asked, counts = (rows.column(c).to_pylist() for c in ("keys", "counts"))
+    sizes = np.array([len(k) // 8 for k in asked])
+    wanted = np.repeat(np.array(rows.column("wanted").to_pylist()), sizes)
+    keys, at = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True)
+    counts = np.frombuffer(b"".join(counts), np.uint32)
+    found = np.stack([np.bincount(at, counts * (wanted == model), len(keys)) for model in (True, False)], axis=1).astype(np.float32)
+    ends = np.cumsum(sizes)
+    answers = [(c, p, found[at[end - n:end]].tobytes()) for c, p, w, n, end in
+               zip(*(rows.column(c).to_pylist() for c in ("chunk", "part", "wanted")), sizes, ends) if not w]
+    chunk, part, answer = zip(*answers, (None, None, None))
+    return pa.table({"chunk": pa.array(chunk, pa.int64()), "part": pa.array(part, pa.int64()), "answer": pa.array(answer, pa.binary()),
+                     "vocabulary": pa.array([0] * len(answers) + [int((keys & _ONE).sum())], pa.int64())})
+
+
+def _scored(rows: pa.Table, totals: tuple[int, int], vocabulary: int) -> pa.Table:
+    """The losses of all texts of a chunk from its words and the counts that it was given."""
+    rows = rows.sort_by("part")
+    doc_ids, sizes, words, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "answer"))
+    sizes, words = np.array(sizes[0], np.int64), np.frombuffer(words[0], np.uint64)
+    at = np.unique(_keys(words, sizes), return_inverse=True)[1].reshape(3, -1)
+    counts = np.frombuffer(b"".join(a for a in answers if a), np.float32).reshape(-1, 2)
+    text, means = np.repeat(np.arange(len(sizes)), sizes), []
+    for model, total in enumerate(totals):
+        scale = totals[0] / max(total, 1)
+        pair, seen, context = counts[:, model].astype(float)[at] * scale
+        chance = (seen + 1) / (total * scale + vocabulary)
+        loss = -np.log((pair + SMOOTHING * chance) / (context + SMOOTHING))
+        means.append(np.bincount(text, loss, len(sizes)) / np.maximum(sizes, 1))
+    return pa.table({"doc_id": pa.array(doc_ids[0], pa.int64()), "n_words": sizes, "target_loss": means[0], "background_loss": means[1],
+                     "score": means[0] - means[1]})
 
 
 def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,10 +114,20 @@ def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "do
 
     target: rows whose `text_col` the wanted documents should read like. Losses are means per word in
     nats, and score is target_loss - background_loss. A text without words, or null, has 0 in all of them.
+    Without any words in `target` both models know nothing, and every score is 0.
     """
-    losses = pair_losses(count_pairs(df, target, text_col))
-    found = text_pairs(df, id_col, text_col).select("row", "doc_id", F.xxhash64("before", "word").alias("pair"), "n")
-    means = [F.coalesce(F.sum(F.col("n") * F.col(c)) / F.greatest(F.sum("n"), F.lit(1)), F.lit(0.0)).alias(c)
-             for c in ("target_loss", "background_loss")]
-    scored = found.join(losses, "pair", "left").groupBy("row", "doc_id").agg(F.sum("n").alias("n_words"), *means)
-    return scored.select("doc_id", "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    size = df.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    ranges = max(math.ceil(size / RANGE_BYTES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    texts = [d.select(i.cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+             for d, i in ((df, F.col(id_col)), (target, F.lit(None)))]
+    chunks = cut_lineage(texts[0].mapInArrow(lambda batches: _chunks(batches, False, ranges), CHUNK).unionByName(
+        texts[1].mapInArrow(lambda batches: _chunks(batches, True, ranges), CHUNK)), "chunks")
+    answers = cut_lineage(chunks.where("part >= 0").select("chunk", "part", "wanted", "keys", "counts").groupBy("part")
+                          .applyInArrow(_counted, "chunk long, part long, answer binary, vocabulary long"), "answers")
+    words = {r["wanted"]: r["n"] for r in chunks.groupBy("wanted").agg(F.sum("n_words").alias("n")).collect()}
+    totals = words.get(True, 0), words.get(False, 0)
+    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
+    asked = chunks.where("part < 0 and not wanted").select("chunk", "part", "doc_ids", "sizes", "words")
+    return (asked.unionByName(answers.where("chunk is not null").select("chunk", "part", "answer"), allowMissingColumns=True)
+            .groupBy("chunk").applyInArrow(lambda rows: _scored(rows, totals, vocabulary),
+                                           "doc_id long, n_words long, target_loss double, background_loss double, score double"))
