@@ -29,10 +29,21 @@ from freqmoments.sources.store import cut_lineage
 SMOOTHING = 20.0
 CHUNK_BYTES = 1 << 22
 RANGE_BYTES = 1 << 24  # text per range of hashes; its words and pairs fit easily into a task
-CHUNK = "chunk long, part long, wanted boolean, n_words long, keys binary, counts binary, doc_ids array<long>, sizes array<long>, words binary"
+KEY_BYTES = 5  # within a range of a few million keys, one in 250,000 shares these with another
 _ONE = np.uint64(1)
 
 
+def _packed(values: np.ndarray, width: int) -> bytes:
+    """The lowest `width` bytes of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
+
+
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a batch of texts, and how many each text has."""
     words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -55,53 +66,67 @@ def _keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([mixed(before + words) & ~_ONE, words | _ONE, mixed(before) & ~_ONE])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], wanted: bool, ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk of texts a row with its words (part -1), and one with keys and counts for each range that it has keys in."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each chunk of texts: its distinct words, and the numbers of the words in their order."""
     for batch in (part for whole in batches for part in slices(whole, most=CHUNK_BYTES)):
         words, sizes = _words(batch)
-        keys, counts = np.unique(_keys(words, sizes), return_counts=True)
-        part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
-        spans = list(zip(cuts[:-1], cuts[1:]))
-        counts, n = counts.astype(np.uint32), len(spans) + 1
-        texts = [None] * 3 if wanted else [batch.column("doc_id").to_pylist(), sizes, words.tobytes()]
-        rest = [None] * (n - 1)
+        distinct, at = np.unique(words, return_inverse=True)
+        width = (len(distinct).bit_length() + 7) // 8
         yield pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().int >> 65] * n), pa.array([-1, *part[cuts[:-1]]], pa.int64()), pa.array([wanted] * n),
-             pa.array([len(words), *rest], pa.int64()),
-             pa.array([None, *(keys[a:b].tobytes() for a, b in spans)], pa.binary()),
-             pa.array([None, *(counts[a:b].tobytes() for a, b in spans)], pa.binary()),
-             *(pa.array([value, *rest], kind) for value, kind in zip(texts, (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())))],
-            names=["chunk", "part", "wanted", "n_words", "keys", "counts", "doc_ids", "sizes", "words"])
+            [pa.array([uuid.uuid4().int >> 65]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+             pa.array([sizes], pa.list_(pa.int64())), pa.array([distinct.tobytes()], pa.binary()),
+             pa.array([_packed(at, width) if width else b""], pa.binary()), pa.array([width], pa.int32())],
+            names=["chunk", "doc_ids", "sizes", "words", "at", "width"])
+
+
+def _chunk_keys(sizes: list[int], words: bytes, at: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of a chunk's texts and the keys of all its words."""
+    sizes = np.array(sizes, np.int64)
+    return sizes, _keys(np.frombuffer(words, np.uint64)[_unpacked(at, max(width, 1)).astype(np.int64)], sizes)
+
+
+def _questions(batches: Iterator[pa.RecordBatch], wanted: bool, ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each range that a chunk has keys in, a row with these keys in order and how often they occur in the chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            chunk, *rest = (batch.column(c)[i].as_py() for c in ("chunk", "sizes", "words", "at", "width"))
+            keys, counts = np.unique(_chunk_keys(*rest)[1], return_counts=True)
+            part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
+            spans, counts = list(zip(cuts[:-1], cuts[1:])), counts.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk] * len(spans), pa.int64()), pa.array(part[cuts[:-1]]), pa.array([wanted] * len(spans), pa.bool_()),
+                 pa.array([_packed(keys[a:b], KEY_BYTES) for a, b in spans], pa.binary()),
+                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                names=["chunk", "part", "wanted", "keys", "counts"])
 
 
 def _counted(rows: pa.Table) -> pa.Table:
-    """Both models' counts for all keys of one range, as each chunk asked for them, and a row with the range's number of words."""
-    asked, counts = (rows.column(c).to_pylist() for c in ("keys", "counts"))
-    sizes = np.array([len(k) // 8 for k in asked])
-    wanted = np.repeat(np.array(rows.column("wanted").to_pylist()), sizes)
-    keys, at = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True)
-    counts = np.frombuffer(b"".join(counts), np.uint32)
-    found = np.stack([np.bincount(at, counts * (wanted == model), len(keys)) for model in (True, False)], axis=1).astype(np.float32)
-    ends = np.cumsum(sizes)
-    answers = [(c, p, found[at[end - n:end]].tobytes()) for c, p, w, n, end in
-               zip(*(rows.column(c).to_pylist() for c in ("chunk", "part", "wanted")), sizes, ends) if not w]
-    chunk, part, answer = zip(*answers, (None, None, None))
-    return pa.table({"chunk": pa.array(chunk, pa.int64()), "part": pa.array(part, pa.int64()), "answer": pa.array(answer, pa.binary()),
-                     "vocabulary": pa.array([0] * len(answers) + [int((keys & _ONE).sum())], pa.int64())})
+    """Both models' counts for all keys of one range, as each chunk asked for them, and a row with the range's totals."""
+    chunks, parts, wanted, asked, counts = (rows.column(c).to_pylist() for c in ("chunk", "part", "wanted", "keys", "counts"))
+    sizes = np.array([len(k) // KEY_BYTES for k in asked])
+    keys, at = np.unique(_unpacked(b"".join(asked), KEY_BYTES), return_inverse=True)
+    counts, model = np.frombuffer(b"".join(counts), np.uint32), np.repeat(np.array(wanted), sizes)
+    found = np.stack([np.bincount(at, counts * (model == m), len(keys)) for m in (True, False)])
+    target, background = found[:, (keys & _ONE) == 1].sum(axis=1).tolist()
+    found, ends = found.astype(np.float32), np.cumsum(sizes)
+    answers = [(c, p, found[:, at[end - n:end]].tobytes(), 0, 0, 0) for c, p, w, n, end in zip(chunks, parts, wanted, sizes, ends) if not w]
+    columns = zip(*answers, (None, None, None, int((keys & _ONE).sum()), int(target), int(background)))
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["chunk", "part", "answer", "vocabulary", "target", "background"])
 
 
 def _scored(rows: pa.Table, totals: tuple[int, int], vocabulary: int) -> pa.Table:
     """The losses of all texts of a chunk from its words and the counts that it was given."""
     rows = rows.sort_by("part")
-    doc_ids, sizes, words, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "answer"))
-    sizes, words = np.array(sizes[0], np.int64), np.frombuffer(words[0], np.uint64)
-    at = np.unique(_keys(words, sizes), return_inverse=True)[1].reshape(3, -1)
-    counts = np.frombuffer(b"".join(a for a in answers if a), np.float32).reshape(-1, 2)
+    doc_ids, *texts, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "at", "width", "answer"))
+    sizes, keys = _chunk_keys(*(t[0] for t in texts))
+    at = np.unique(keys, return_inverse=True)[1].reshape(3, -1)
+    counts = np.concatenate([np.zeros((2, 0), np.float32), *(np.frombuffer(a, np.float32).reshape(2, -1) for a in answers[1:])], axis=1)
     text, means = np.repeat(np.arange(len(sizes)), sizes), []
     for model, total in enumerate(totals):
         scale = totals[0] / max(total, 1)
-        pair, seen, context = counts[:, model].astype(float)[at] * scale
+        pair, seen, context = counts[model].astype(float)[at] * scale
         chance = (seen + 1) / (total * scale + vocabulary)
         loss = -np.log((pair + SMOOTHING * chance) / (context + SMOOTHING))
         means.append(np.bincount(text, loss, len(sizes)) / np.maximum(sizes, 1))
@@ -118,16 +143,16 @@ def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "do
     """
     size = df.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     ranges = max(math.ceil(size / RANGE_BYTES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    texts = [d.select(i.cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-             for d, i in ((df, F.col(id_col)), (target, F.lit(None)))]
-    chunks = cut_lineage(texts[0].mapInArrow(lambda batches: _chunks(batches, False, ranges), CHUNK).unionByName(
-        texts[1].mapInArrow(lambda batches: _chunks(batches, True, ranges), CHUNK)), "chunks")
-    answers = cut_lineage(chunks.where("part >= 0").select("chunk", "part", "wanted", "keys", "counts").groupBy("part")
-                          .applyInArrow(_counted, "chunk long, part long, answer binary, vocabulary long"), "answers")
-    words = {r["wanted"]: r["n"] for r in chunks.groupBy("wanted").agg(F.sum("n_words").alias("n")).collect()}
-    totals = words.get(True, 0), words.get(False, 0)
-    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
-    asked = chunks.where("part < 0 and not wanted").select("chunk", "part", "doc_ids", "sizes", "words")
-    return (asked.unionByName(answers.where("chunk is not null").select("chunk", "part", "answer"), allowMissingColumns=True)
-            .groupBy("chunk").applyInArrow(lambda rows: _scored(rows, totals, vocabulary),
-                                           "doc_id long, n_words long, target_loss double, background_loss double, score double"))
+    texts, wanted = (d.select(i.cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+                     for d, i in ((df, F.col(id_col)), (target, F.lit(None))))
+    chunks = cut_lineage(texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, words binary, at binary, width int"), "chunks")
+    asked = "chunk long, part long, wanted boolean, keys binary, counts binary"
+    questions = chunks.drop("doc_ids").mapInArrow(lambda batches: _questions(batches, False, ranges), asked).unionByName(
+        wanted.mapInArrow(lambda batches: _questions(_chunks(batches), True, ranges), asked))
+    answers = cut_lineage(questions.groupBy("part").applyInArrow(
+        _counted, "chunk long, part long, answer binary, vocabulary long, target long, background long"), "answers")
+    vocabulary, *totals = (n or 0 for n in answers.agg(*(F.sum(c) for c in ("vocabulary", "target", "background"))).first())
+    rows = chunks.withColumn("part", F.lit(-1).cast("long")).unionByName(
+        answers.where("chunk is not null").select("chunk", "part", "answer"), allowMissingColumns=True)
+    return rows.groupBy("chunk").applyInArrow(lambda rows: _scored(rows, totals, vocabulary),
+                                              "doc_id long, n_words long, target_loss double, background_loss double, score double")
