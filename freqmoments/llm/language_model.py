@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,20 +29,19 @@ from freqmoments.sources.store import cut_lineage
 
 SMOOTHING = 20.0
 CHUNK_BYTES = 1 << 22
-RANGE_BYTES = 1 << 24  # text per range of hashes; its words and pairs fit easily into a task
-KEY_BYTES = 5  # within a range of a few million keys, one in 250,000 shares these with another
+RANGE_BYTES = 1 << 22  # text per range of hashes; its words and pairs fit easily into a task
+KEY_BYTES = 5  # within a range of a million keys, one in a million shares these with another
 _ONE = np.uint64(1)
 
 
-def _packed(values: np.ndarray, width: int) -> bytes:
-    """The lowest `width` bytes of each value."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Small whole numbers, compressed: first the lowest byte of each, then the next."""
+    return zlib.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpacked(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
-    return out.view("<u8").ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -70,34 +70,36 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each chunk of texts: its distinct words, and the numbers of the words in their order."""
     for batch in (part for whole in batches for part in slices(whole, most=CHUNK_BYTES)):
         words, sizes = _words(batch)
-        distinct, at = np.unique(words, return_inverse=True)
-        width = (len(distinct).bit_length() + 7) // 8
+        distinct, at, counts = np.unique(words, return_inverse=True, return_counts=True)
+        order = np.argsort(-counts)  # frequent words get low numbers, which take less space
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
         yield pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().int >> 65]), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-             pa.array([sizes], pa.list_(pa.int64())), pa.array([distinct.tobytes()], pa.binary()),
-             pa.array([_packed(at, width) if width else b""], pa.binary()), pa.array([width], pa.int32())],
-            names=["chunk", "doc_ids", "sizes", "words", "at", "width"])
+             pa.array([sizes], pa.list_(pa.int64())), pa.array([distinct[order].tobytes()], pa.binary()),
+             pa.array([_packed(number[at])], pa.binary())],
+            names=["chunk", "doc_ids", "sizes", "words", "at"])
 
 
-def _chunk_keys(sizes: list[int], words: bytes, at: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_keys(sizes: list[int], words: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of a chunk's texts and the keys of all its words."""
     sizes = np.array(sizes, np.int64)
-    return sizes, _keys(np.frombuffer(words, np.uint64)[_unpacked(at, max(width, 1)).astype(np.int64)], sizes)
+    return sizes, _keys(np.frombuffer(words, np.uint64)[_unpacked(at)], sizes)
 
 
 def _questions(batches: Iterator[pa.RecordBatch], wanted: bool, ranges: int) -> Iterator[pa.RecordBatch]:
     """For each range that a chunk has keys in, a row with these keys in order and how often they occur in the chunk."""
     for batch in batches:
         for i in range(batch.num_rows):
-            chunk, *rest = (batch.column(c)[i].as_py() for c in ("chunk", "sizes", "words", "at", "width"))
+            chunk, *rest = (batch.column(c)[i].as_py() for c in ("chunk", "sizes", "words", "at"))
             keys, counts = np.unique(_chunk_keys(*rest)[1], return_counts=True)
             part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
-            spans, counts = list(zip(cuts[:-1], cuts[1:])), counts.astype(np.uint32)
+            spans, keys = list(zip(cuts[:-1], cuts[1:])), keys.astype("<u8").view(np.uint8).reshape(-1, 8)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([chunk] * len(spans), pa.int64()), pa.array(part[cuts[:-1]]), pa.array([wanted] * len(spans), pa.bool_()),
-                 pa.array([_packed(keys[a:b], KEY_BYTES) for a, b in spans], pa.binary()),
-                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())],
+                 pa.array([keys[a:b, :KEY_BYTES].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary())],
                 names=["chunk", "part", "wanted", "keys", "counts"])
 
 
@@ -105,12 +107,14 @@ def _counted(rows: pa.Table) -> pa.Table:
     """Both models' counts for all keys of one range, as each chunk asked for them, and a row with the range's totals."""
     chunks, parts, wanted, asked, counts = (rows.column(c).to_pylist() for c in ("chunk", "part", "wanted", "keys", "counts"))
     sizes = np.array([len(k) // KEY_BYTES for k in asked])
-    keys, at = np.unique(_unpacked(b"".join(asked), KEY_BYTES), return_inverse=True)
-    counts, model = np.frombuffer(b"".join(counts), np.uint32), np.repeat(np.array(wanted), sizes)
+    keys = np.zeros((sizes.sum(), 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, KEY_BYTES)
+    keys, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
+    counts, model = np.concatenate([_unpacked(c) for c in counts]), np.repeat(np.array(wanted), sizes)
     found = np.stack([np.bincount(at, counts * (model == m), len(keys)) for m in (True, False)])
     target, background = found[:, (keys & _ONE) == 1].sum(axis=1).tolist()
     found, ends = found.astype(np.float32), np.cumsum(sizes)
-    answers = [(c, p, found[:, at[end - n:end]].tobytes(), 0, 0, 0) for c, p, w, n, end in zip(chunks, parts, wanted, sizes, ends) if not w]
+    answers = [(c, p, zlib.compress(found[:, at[end - n:end]].tobytes(), 1), 0, 0, 0) for c, p, w, n, end in zip(chunks, parts, wanted, sizes, ends) if not w]
     columns = zip(*answers, (None, None, None, int((keys & _ONE).sum()), int(target), int(background)))
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["chunk", "part", "answer", "vocabulary", "target", "background"])
@@ -119,10 +123,10 @@ def _counted(rows: pa.Table) -> pa.Table:
 def _scored(rows: pa.Table, totals: tuple[int, int], vocabulary: int) -> pa.Table:
     """The losses of all texts of a chunk from its words and the counts that it was given."""
     rows = rows.sort_by("part")
-    doc_ids, *texts, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "at", "width", "answer"))
+    doc_ids, *texts, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "at", "answer"))
     sizes, keys = _chunk_keys(*(t[0] for t in texts))
     at = np.unique(keys, return_inverse=True)[1].reshape(3, -1)
-    counts = np.concatenate([np.zeros((2, 0), np.float32), *(np.frombuffer(a, np.float32).reshape(2, -1) for a in answers[1:])], axis=1)
+    counts = np.concatenate([np.zeros((2, 0), np.float32), *(np.frombuffer(zlib.decompress(a), np.float32).reshape(2, -1) for a in answers[1:])], axis=1)
     text, means = np.repeat(np.arange(len(sizes)), sizes), []
     for model, total in enumerate(totals):
         scale = totals[0] / max(total, 1)
@@ -145,7 +149,7 @@ def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "do
     ranges = max(math.ceil(size / RANGE_BYTES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts, wanted = (d.select(i.cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                      for d, i in ((df, F.col(id_col)), (target, F.lit(None))))
-    chunks = cut_lineage(texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, words binary, at binary, width int"), "chunks")
+    chunks = cut_lineage(texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, words binary, at binary"), "chunks")
     asked = "chunk long, part long, wanted boolean, keys binary, counts binary"
     questions = chunks.drop("doc_ids").mapInArrow(lambda batches: _questions(batches, False, ranges), asked).unionByName(
         wanted.mapInArrow(lambda batches: _questions(_chunks(batches), True, ranges), asked))
