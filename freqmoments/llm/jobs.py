@@ -20,7 +20,6 @@ from freqmoments.llm.repeated_spans import remove_repeats
 from freqmoments.llm.surrogates import replace_personal_data
 from freqmoments.llm.token_alignment import align_tokenizers
 from freqmoments.llm.toxicity import learn_grammar, score_toxicity
-from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import read_table
 
 FOLDS = 5
@@ -74,9 +73,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like the ones labelled as good than like all of them."""
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
-    # A stored table has a known size, so a short list of ids is broadcast and texts stay where they are.
-    good = cut_lineage(labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id"), "good")
-    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+    return cross_entropy_difference(docs, labels.where((F.col("quality") == 1) & ~held_out()))
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:

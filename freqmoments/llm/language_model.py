@@ -55,15 +55,15 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), np.concatenate(sizes)
 
 
-def _keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Three keys for each word: its pair with the one before, itself, and the one before with any word after it.
+def _keys(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Three keys for each word: its pair with the one before, itself, and the one before; and which words are the first of a text.
 
-    Only keys of words themselves are odd. The first word of a text comes after the word 0.
+    Only keys of single words are odd. The first word of a text comes after the word 0.
     """
-    before = np.concatenate([np.zeros(1, np.uint64), words])[:len(words)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    before = before * np.uint64(0xD6E8FEB86659FD93)
-    return np.concatenate([mixed(before + words) & ~_ONE, words | _ONE, mixed(before) & ~_ONE])
+    before, first = np.concatenate([np.zeros(1, np.uint64), words])[:len(words)], np.zeros(len(words), bool)
+    first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    before[first] = 0
+    return np.concatenate([mixed(before * np.uint64(0xD6E8FEB86659FD93) + words) & ~_ONE, words | _ONE, before | _ONE]), first
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,50 +81,55 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["chunk", "doc_ids", "sizes", "words", "at"])
 
 
-def _chunk_keys(sizes: list[int], words: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of a chunk's texts and the keys of all its words."""
+def _chunk_keys(sizes: list[int], words: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of a chunk's texts, the keys of all its words, and which are the first of a text."""
     sizes = np.array(sizes, np.int64)
-    return sizes, _keys(np.frombuffer(words, np.uint64)[_unpacked(at)], sizes)
+    return sizes, *_keys(np.frombuffer(words, np.uint64)[_unpacked(at)], sizes)
 
 
-def _questions(batches: Iterator[pa.RecordBatch], wanted: bool, ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each range that a chunk has keys in, a row with these keys in order and how often they occur in the chunk."""
+def _questions(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """For each range that a chunk has keys in, a row with these keys in order and how often all texts and the wanted ones hold them."""
     for batch in batches:
         for i in range(batch.num_rows):
-            chunk, *rest = (batch.column(c)[i].as_py() for c in ("chunk", "sizes", "words", "at"))
-            keys, counts = np.unique(_chunk_keys(*rest)[1], return_counts=True)
+            chunk, wanted, *rest = (batch.column(c)[i].as_py() for c in ("chunk", "wanted", "sizes", "words", "at"))
+            sizes, keys, first = _chunk_keys(*rest)
+            keys, at = np.unique(keys, return_inverse=True)
+            chosen = np.isin(np.repeat(np.arange(len(sizes)), sizes), wanted or [])
+            once = np.ones(len(first), bool)  # a word counts where it stands, the word 0 at the start of a text
+            every = np.bincount(at, np.concatenate([once, once, first]), len(keys))
+            target = np.bincount(at, np.concatenate([chosen, chosen, first & chosen]), len(keys))
             part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(part, prepend=-1, append=ranges))
             spans, keys = list(zip(cuts[:-1], cuts[1:])), keys.astype("<u8").view(np.uint8).reshape(-1, 8)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(spans), pa.int64()), pa.array(part[cuts[:-1]]), pa.array([wanted] * len(spans), pa.bool_()),
+                [pa.array([chunk] * len(spans), pa.int64()), pa.array(part[cuts[:-1]]),
                  pa.array([keys[a:b, :KEY_BYTES].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary())],
-                names=["chunk", "part", "wanted", "keys", "counts"])
+                 *(pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary()) for counts in (target, every))],
+                names=["chunk", "part", "keys", "target", "background"])
 
 
 def _counted(rows: pa.Table) -> pa.Table:
     """Both models' counts for all keys of one range, as each chunk asked for them, and a row with the range's totals."""
-    chunks, parts, wanted, asked, counts = (rows.column(c).to_pylist() for c in ("chunk", "part", "wanted", "keys", "counts"))
+    chunks, parts, asked, *counts = (rows.column(c).to_pylist() for c in ("chunk", "part", "keys", "target", "background"))
     sizes = np.array([len(k) // KEY_BYTES for k in asked])
     keys = np.zeros((sizes.sum(), 8), np.uint8)
     keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, KEY_BYTES)
     keys, at = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-    counts, model = np.concatenate([_unpacked(c) for c in counts]), np.repeat(np.array(wanted), sizes)
-    found = np.stack([np.bincount(at, counts * (model == m), len(keys)) for m in (True, False)])
-    target, background = found[:, (keys & _ONE) == 1].sum(axis=1).tolist()
+    found = np.stack([np.bincount(at, np.concatenate([_unpacked(c) for c in model]), len(keys)) for model in counts])
+    words = ((keys & _ONE) == 1) & (keys != 1)
+    totals = [int(n) for n in (words.sum(), *found[:, words].sum(axis=1))]
     found, ends = found.astype(np.float32), np.cumsum(sizes)
-    answers = [(c, p, zlib.compress(found[:, at[end - n:end]].tobytes(), 1), 0, 0, 0) for c, p, w, n, end in zip(chunks, parts, wanted, sizes, ends) if not w]
-    columns = zip(*answers, (None, None, None, int((keys & _ONE).sum()), int(target), int(background)))
+    answers = [(c, p, zlib.compress(found[:, at[end - n:end]].tobytes(), 1), 0, 0, 0) for c, p, n, end in zip(chunks, parts, sizes, ends)]
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["chunk", "part", "answer", "vocabulary", "target", "background"])
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*answers, (None, None, None, *totals)), types)],
+                    names=["chunk", "part", "answer", "vocabulary", "target", "background"])
 
 
 def _scored(rows: pa.Table, totals: tuple[int, int], vocabulary: int) -> pa.Table:
     """The losses of all texts of a chunk from its words and the counts that it was given."""
     rows = rows.sort_by("part")
     doc_ids, *texts, answers = (rows.column(c).to_pylist() for c in ("doc_ids", "sizes", "words", "at", "answer"))
-    sizes, keys = _chunk_keys(*(t[0] for t in texts))
+    sizes, keys, _ = _chunk_keys(*(t[0] for t in texts))
     at = np.unique(keys, return_inverse=True)[1].reshape(3, -1)
     counts = np.concatenate([np.zeros((2, 0), np.float32), *(np.frombuffer(zlib.decompress(a), np.float32).reshape(2, -1) for a in answers[1:])], axis=1)
     text, means = np.repeat(np.arange(len(sizes)), sizes), []
@@ -141,18 +146,21 @@ def _scored(rows: pa.Table, totals: tuple[int, int], vocabulary: int) -> pa.Tabl
 def cross_entropy_difference(df: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_words, target_loss, background_loss, score.
 
-    target: rows whose `text_col` the wanted documents should read like. Losses are means per word in
-    nats, and score is target_loss - background_loss. A text without words, or null, has 0 in all of them.
-    Without any words in `target` both models know nothing, and every score is 0.
+    target: a table whose `id_col` names the rows of `df` that the wanted documents should read like. Repeated ids
+    count once there, and null names none. Losses are means per word in nats, and score is target_loss -
+    background_loss. That a text ends counts as something that may follow a word. A text without words, or
+    null, has 0 in all columns. Without any words in the target both models know nothing, and every score is 0.
     """
     size = df.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     ranges = max(math.ceil(size / RANGE_BYTES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    texts, wanted = (d.select(i.cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-                     for d, i in ((df, F.col(id_col)), (target, F.lit(None))))
+    texts = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     chunks = cut_lineage(texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, words binary, at binary"), "chunks")
-    asked = "chunk long, part long, wanted boolean, keys binary, counts binary"
-    questions = chunks.drop("doc_ids").mapInArrow(lambda batches: _questions(batches, False, ranges), asked).unionByName(
-        wanted.mapInArrow(lambda batches: _questions(_chunks(batches), True, ranges), asked))
+    # Only ids are compared with the target; texts stay in their chunks.
+    wanted = (chunks.select("chunk", F.posexplode("doc_ids").alias("text", "doc_id"))
+              .join(target.select(F.col(id_col).cast("long").alias("doc_id")), "doc_id", "left_semi")
+              .groupBy("chunk").agg(F.collect_list("text").alias("wanted")))
+    questions = (chunks.drop("doc_ids").join(cut_lineage(wanted, "wanted"), "chunk", "left")
+                 .mapInArrow(lambda batches: _questions(batches, ranges), "chunk long, part long, keys binary, target binary, background binary"))
     answers = cut_lineage(questions.groupBy("part").applyInArrow(
         _counted, "chunk long, part long, answer binary, vocabulary long, target long, background long"), "answers")
     vocabulary, *totals = (n or 0 for n in answers.agg(*(F.sum(c) for c in ("vocabulary", "target", "background"))).first())
