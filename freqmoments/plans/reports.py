@@ -7,12 +7,16 @@ table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqmoments.functions.hashing import (
-    DEFAULT_SEED, HASH_BITS, hash_bit, lane_hash, spread, trial_levels)
-from freqmoments.functions.numeric import require_positive, truncated_mean, upper_median_of_array, wide_square
+from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, key_tag, sign_lane, spread
+from freqmoments.functions.md5 import TaggedKeys, larger_batches, levels
+from freqmoments.functions.numeric import require_positive, upper_median_of_array
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
 from freqmoments.plans import reference_sql as R
 from freqmoments.plans.citations import TIDEMARK_Z_OF_PLATES_CTE, TOW_COUNTERS_OF_PLATES_CTE
@@ -195,6 +199,35 @@ from est, ex
 """
 
 
+def _seed_sketches(freq: DataFrame, seeds: int, trials: int, width: int, depth: int) -> DataFrame:
+    """`(sketch, seed, i, j, n)`: what each task's keys add to the sketches of every seed.
+
+    For 'levels', n keys have level j in trial i; for 'counters', n is what Tug-of-War counter (i, j) holds.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hist = np.zeros((seeds, trials, HASH_BITS + 1), np.int64)
+        counters = np.zeros((seeds, depth, width), np.int64)
+        rows = 0
+        for tags, weight in larger_batches(batches):
+            keys, weight = TaggedKeys(tags), weight.to_numpy()
+            rows += len(weight)
+            for seed in range(seeds):
+                for t in range(trials):
+                    hist[seed, t] += np.bincount(levels(keys.hashes(seed, t)), minlength=HASH_BITS + 1)
+                for d in range(depth):
+                    for w in range(width):
+                        if w % HASH_BITS == 0:
+                            h = keys.hashes(seed, sign_lane(d, w))
+                        counters[seed, d, w] += weight @ (1 - 2 * (h >> w % HASH_BITS & 1))
+        if rows:
+            for name, found, at in (("levels", hist, hist.nonzero()), ("counters", counters, np.indices(counters.shape).reshape(3, -1))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(at[0])), *[pa.array(x, pa.int32()) for x in at], pa.array(found[tuple(at)])],
+                    names=["sketch", "seed", "i", "j", "n"])
+
+    return freq.select(key_tag(F.col(KEY)), "freq").mapInArrow(run, "sketch string, seed int, i int, j int, n long")
+
+
 def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
                          trials: int = 5, bjkst_width: int = 5200,
                          tow_width: int = 10, tow_depth: int = 3) -> DataFrame:
@@ -204,24 +237,22 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
     reduced once to their frequency vector (one key shuffle), and each
     distinct key is hashed once per seed: Tug-of-War counters weight each key
     by its frequency, and the F0 sketches only ever look at distinct keys.
-    Seeds become rows by exploding a `sequence`, so all seeds share one pass.
+    Every task hashes its share of the keys with all seeds and passes on nothing but
+    its level histograms and counters, which are added up.
     """
     require_positive("seeds", seeds)
     plates = _plates(spark, folder)
     freq = cut_lineage(exact.key_frequencies(plates))
     exact_row = cut_lineage(exact.moments_of_frequencies(freq))
-    seed = F.col("seed")
     # The stored frequency vector may be a single file; spread it so the
     # per-seed hashing runs on every core.
-    per_seed = spread(freq).select(
-        KEY, "freq", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))).alias("seed"))
+    parts = cut_lineage(_seed_sketches(spread(freq), seeds, trials, tow_width, tow_depth), "seed-sketches")
 
     # Tidemark and BJKST: the keys are distinct, so each trial's level
     # histogram (at most 61 rows per seed and trial) holds both Tidemark's z,
     # its top level, and every N(j) that BJKST's closed form needs.
-    levels = trial_levels(per_seed, KEY, seed, trials, keep=["seed"])
-    hist = cut_lineage(levels.groupBy("seed", "trial", "level")
-                       .agg(F.count(F.lit(1)).alias("keys")))
+    hist = cut_lineage(parts.where("sketch = 'levels'").groupBy("seed", F.col("i").alias("trial"), F.col("j").alias("level"))
+                       .agg(F.sum("n").alias("keys")))
     tide = (hist.groupBy("seed", "trial").agg(F.max("level").alias("z"))
             .groupBy("seed").agg(upper_median_of_array(F.collect_list(
                 F.pow(F.lit(2.0), F.col("z") + F.lit(0.5)))).alias("estimate")))
@@ -232,26 +263,9 @@ def estimator_seed_sweep(spark: SparkSession, folder: str, seeds: int = 100,
     bj = (zt.groupBy("seed").agg(upper_median_of_array(F.collect_list(
         F.col("size").cast("double") * F.pow(F.lit(2.0), F.col("z")))).alias("estimate")))
 
-    # Tug-of-War: one aggregate per seed of the frequency-weighted sign bits.
-    lanes = (tow_width + HASH_BITS - 1) // HASH_BITS
-    hashed = per_seed.select(
-        "seed", "freq",
-        *[lane_hash(F.col(KEY), seed, F.lit(f"{d}.{q}")).alias(f"_h{d}_{q}")
-          for d in range(tow_depth) for q in range(lanes)])
-    aggs = [F.sum("freq").alias("_total")]
-    for d in range(tow_depth):
-        for w in range(tow_width):
-            bit = hash_bit(F.col(f"_h{d}_{w // HASH_BITS}"), w % HASH_BITS)
-            aggs.append(F.sum(bit * F.col("freq")).alias(f"_b{d}_{w}"))
-    per = hashed.groupBy("seed").agg(*aggs)
-    means = []
-    for d in range(tow_depth):
-        sq = None
-        for w in range(tow_width):
-            c = F.col("_total") - F.lit(2) * F.col(f"_b{d}_{w}")
-            sq = wide_square(c) if sq is None else sq + wide_square(c)
-        means.append(truncated_mean(sq, F.lit(tow_width), "group mean"))
-    tow = per.select("seed", upper_median_of_array(F.array(*means)).cast("double").alias("estimate"))
+    counters = (parts.where("sketch = 'counters'").groupBy("seed", F.col("i").alias("d"), F.col("j").alias("w"))
+                .agg(F.sum("n").alias("counter")))
+    tow = tug_of_war.tow_estimate(counters, by=["seed"]).select("seed", F.col("estimate").cast("double").alias("estimate"))
 
     n = exact_row.first()["f0"]
     f0 = F.lit(float(n))
