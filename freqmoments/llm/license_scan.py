@@ -97,7 +97,6 @@ TEMPLATES = {
     ),
 }
 THRESHOLD = 0.87
-SAMPLE = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -118,9 +117,9 @@ def _prefix(template: list[str], frequency: dict[str, int], threshold: float) ->
 
 
 def word_frequencies(df: DataFrame, words: list[str], text_col: str = "text") -> dict[str, int]:
-    """In how many texts each of the given words stands, among one in SAMPLE texts, which is enough to order words by rarity."""
-    some = df.where(F.xxhash64(text_col) % SAMPLE == 0).select(F.array_distinct(F.split(F.trim(spaced_words(text_col)), " ")).alias("w"))
-    found = some.select(F.explode(F.array_intersect("w", F.lit(words))).alias("w")).groupBy("w").count().collect()
+    """In how many texts each of the given words stands."""
+    held = F.array_intersect(F.split(spaced_words(text_col), " "), F.lit(words))
+    found = df.select(F.explode(held).alias("w")).groupBy("w").count().collect()
     return {r["w"]: r["count"] for r in found}
 
 

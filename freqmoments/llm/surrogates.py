@@ -65,14 +65,14 @@ def _name(seed: str, like: str, more: str = "0") -> str:
 
 
 def _shaped(text: str, seed: str) -> str:
-    """SQL for `text` with each letter and digit replaced by one of its class, drawn by position; over 256 characters only the length is kept."""
-    at = f"substring(repeat({seed}, 1 + length({text}) div 64), i, 1)"
-    return f"""if(length({text}) > 256, substring(repeat({seed}, 1 + length({text}) div 64), 1, length({text})), array_join(transform(sequence(1, greatest(length({text}), 1)), i -> case
-        when substring({text}, i, 1) rlike '[0-9]' then translate({at}, 'abcdef', '258036')
-        when substring({text}, i, 1) rlike '[a-z]' then translate({at}, '0123456789', 'ghijklmnop')
-        when substring({text}, i, 1) rlike '[A-Z]' then upper(translate({at}, '0123456789', 'GHIJKLMNOP'))
-        when substring({text}, i, 1) rlike '\\\\p{{L}}' then translate({at}, '0123456789', 'ghijklmnop')
-        else substring({text}, i, 1) end), ''))"""
+    """SQL for `text` with each letter and digit replaced by one of its class, drawn by position."""
+    at = f"substring({seed}, 1 + i % 64, 1)"
+    return f"""array_join(transform(split({text}, ''), (c, i) -> case
+        when c rlike '[0-9]' then translate({at}, 'abcdef', '258036')
+        when c rlike '[a-z]' then translate({at}, '0123456789', 'ghijklmnop')
+        when c rlike '[A-Z]' then upper(translate({at}, '0123456789', 'GHIJKLMNOP'))
+        when c rlike '\\\\p{{L}}' then translate({at}, '0123456789', 'ghijklmnop')
+        else c end), '')"""
 
 
 # A number's check digit by the Luhn rule, for the digits before it.
