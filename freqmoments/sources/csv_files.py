@@ -27,19 +27,20 @@ def write_csv_files(lines: DataFrame, path: str) -> str:
     contiguous run of its lines, and no upload has to fit in one task. The CSV
     reader parses line by line, so splitting a file this way changes nothing.
 
-    Folders are named by a checksum. The names themselves are kept in a table beside them, because a folder's name
-    cannot hold every text: an empty one would come back as null.
+    Folders are named by the file, or by a checksum where a folder's name could not hold the text: an empty one would
+    come back as null. Which folder holds which file is kept in a table beside them.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folder = F.md5(F.concat_ws(":", F.col(FILE).isNull(), FILE))
-    write_table(lines.select(FILE).distinct().withColumn("folder", folder), f"{path}/names")
+    plain = F.coalesce(F.col(FILE).rlike(r"^[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"), F.lit(False))
+    folder = F.when(plain, F.col(FILE)).otherwise(F.concat(F.lit("~"), F.md5(F.concat_ws(":", F.col(FILE).isNull(), FILE))))
+    write_table(lines.select(FILE).distinct().withColumn("folder", folder), f"{path}-names")
     (lines.select(FILE, "line_no", "line")
      .repartitionByRange(parts, FILE, "line_no")
      .sortWithinPartitions(FILE, "line_no")
-     .select(folder.alias("folder"), "line")
-     .write.mode("overwrite")
-     .partitionBy("folder")
-     .text(f"{path}/files"))
+     .select(folder.alias(FILE), "line")
+     .write.mode("append")  # nothing that is there already is removed
+     .partitionBy(FILE)
+     .text(path))
     return path
 
 
@@ -49,8 +50,8 @@ def csv_key_bag(spark: SparkSession, path: str) -> DataFrame:
     Only the first field is read; the explicit one-column schema keeps rows of
     any width and does not depend on the first line's field count.
     """
-    records = spark.read.schema(f"{KEY} STRING, folder STRING").csv(f"{path}/files")
-    return records.join(spark.read.parquet(f"{path}/names"), "folder").select(FILE, KEY)
+    records = spark.read.schema(f"{KEY} STRING, {FILE} STRING").csv(path).withColumnRenamed(FILE, "folder")
+    return records.join(spark.read.parquet(f"{path}-names"), "folder").select(FILE, KEY)
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
