@@ -1,6 +1,6 @@
 """The seeded key hash of `hashing`, taken of many keys at once inside a task.
 
-A sketch study hashes every key hundreds of times. Here each step of MD5 is one numpy operation for a whole
+Sketches hash every key several times, and studies of them hundreds of times. Here each step of MD5 is one numpy operation for a whole
 batch of keys, which is some twenty times faster than one digest after another and gives the same hashes.
 """
 
@@ -73,8 +73,8 @@ class TaggedKeys:
             lengths = self._lengths[rows]
             tags = self._tags.take(pa.array(rows))
             block = np.zeros((len(rows), BLOCK), np.uint8)
-            place = np.arange(BLOCK) - before
-            block[(place >= 0) & (place < lengths[:, None])] = np.frombuffer(b"".join(tags.to_pylist()), np.uint8)
+            padded = np.array(tags.to_pylist(), f"S{ROOM}").view(np.uint8)  # filled up with zeros
+            block[:, before:ROOM] = padded.reshape(len(rows), ROOM)[:, :ROOM - before]
             block[np.arange(len(rows)), before + lengths] = 0x80
             words = block.view("<u4").T.astype(np.uint32, order="C")
             words[14] = 8 * (before + lengths)
@@ -115,3 +115,13 @@ def larger_batches(batches: Iterator[pa.RecordBatch], rows: int = 1 << 15) -> It
 def levels(h: np.ndarray) -> np.ndarray:
     """Trailing zero bits of each hash, 60 for 0, as `hashing.hash_level` gives them."""
     return np.minimum(np.bitwise_count(~h & (h - 1)), 60)
+
+
+def by_group(columns: list[pa.Array], rows: int) -> tuple[pa.Array, np.ndarray]:
+    """An order of a batch's rows that puts equal values of `columns` together, and where each group starts in it."""
+    code = np.zeros(rows, np.int64)
+    for column in columns:
+        found = column.dictionary_encode(null_encoding="encode")
+        code = np.unique(code * len(found.dictionary) + found.indices.to_numpy(), return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    return pa.array(order), np.flatnonzero(np.diff(code[order], prepend=-1))

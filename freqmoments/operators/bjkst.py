@@ -49,6 +49,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, LANES_PER_ROW, key_level, key_tag, spread, trial_levels
 from freqmoments.functions.joins import null_safe_join
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
+from freqmoments.operators.distinct_keys import level_counts
 from freqmoments.operators.sketch_tables import sketch_params, union_all
 from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY
@@ -271,13 +272,16 @@ def bjkst_f0(df: DataFrame, key: str = KEY, width: int = 5200, trials: int = 5,
 
 
 def bjkst_shape_values(df: DataFrame, shapes: Sequence[tuple[int, int]], key: str = KEY,
-                       seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
+                       seed: int = DEFAULT_SEED, by: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """`(*by, width, trials, estimate)` for several (width, trials) shapes from one scan.
 
     Trial t's levels do not depend on the shape, and z only rises as the width
     shrinks, so the candidates above the floor of the largest width, over the
     most trials, answer every smaller shape exactly. Their level histogram
     (at most 61 rows per group and trial) is built once and serves every shape.
+
+    `distinct` says that no key stands twice in a group of `by`. Then the levels of all keys are
+    counted directly, without candidates.
     """
     shapes = sorted({(require_positive("width", w), require_positive("trials", t))
                      for w, t in shapes})
@@ -286,8 +290,12 @@ def bjkst_shape_values(df: DataFrame, shapes: Sequence[tuple[int, int]], key: st
     by = list(by)
     big_w = max(w for w, _ in shapes)
     big_t = max(t for _, t in shapes)
-    _, hist, zt = _state(df, key, big_w, big_t, seed, by, entries=False)
-    starts = zt.select(*by, "trial", "start")
+    if distinct and by and big_t <= LANES_PER_ROW:
+        hist = cut_lineage(level_counts(df, big_t, seed, by, key), "bjkst-histogram")
+        starts = hist.select(*by, "trial", F.lit(0).alias("start")).distinct()
+    else:
+        _, hist, zt = _state(df, key, big_w, big_t, seed, by, entries=False)
+        starts = zt.select(*by, "trial", "start")
     parts = []
     for width, trials in shapes:
         values = (histogram_closed_form(hist.where(F.col("trial") < trials),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from freqmoments.functions.hashing import DEFAULT_SEED, LANES_PER_ROW, key_level, lane_blocks, spread
 from freqmoments.functions.numeric import require_positive, upper_median_of_array
+from freqmoments.operators.distinct_keys import level_counts
 from freqmoments.operators.sketch_tables import sketch_params, union_all
 from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY
@@ -29,14 +30,18 @@ PARAMS = ("seed", "trials")
 
 
 def tidemark_sketch(df: DataFrame, key: str = KEY, trials: int = 5,
-                    seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
+                    seed: int = DEFAULT_SEED, by: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """`(*by, seed, trials, nonempty, trial, z)`: highest level per trial, in one scan.
 
     `nonempty` tells an input without rows apart from one whose keys all sit
-    at level 0.
+    at level 0. `distinct` says that no key stands twice in a group of `by`; such keys are hashed in batches.
     """
     require_positive("trials", trials)
     by = list(by)
+    if distinct and by and trials <= LANES_PER_ROW:
+        tops = level_counts(df, trials, seed, by, key).groupBy(*by, "trial").agg(F.max("level").alias("z"))
+        return tops.select(*by, F.lit(seed).cast("bigint").alias("seed"), F.lit(trials).alias("trials"),
+                           F.lit(True).alias("nonempty"), "trial", "z")
     src = spread(df.select(*by, F.col(key).cast("string").alias(KEY)))
     if trials > LANES_PER_ROW:
         src = spread(cut_lineage(src.distinct(), "distinct-keys"))

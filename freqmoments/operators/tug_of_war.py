@@ -28,6 +28,7 @@ from freqmoments.functions.hashing import (
     DEFAULT_SEED, HASH_BITS, LANES_PER_ROW, hash_bit, lane_hash, spread)
 from freqmoments.functions.numeric import (
     WIDE, require_positive, truncated_mean, upper_median_of_array, wide_square)
+from freqmoments.operators.distinct_keys import signed_counters
 from freqmoments.operators.sketch_tables import sketch_params, union_all
 from freqmoments.sources.store import cut_lineage
 from freqmoments.sources.tables import KEY
@@ -37,7 +38,7 @@ PARAMS = ("seed", "width", "depth")
 
 def tow_sketch(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
                seed: int = DEFAULT_SEED, by: Sequence[str] = (),
-               weight: str | None = None) -> DataFrame:
+               weight: str | None = None, distinct: bool = False) -> DataFrame:
     """`(*by, seed, width, depth, d, w, counter)`: all signed counters in one scan.
 
     Each row becomes one row per hash lane (d, q), carrying that lane's hash;
@@ -47,12 +48,16 @@ def tow_sketch(df: DataFrame, key: str = KEY, width: int = 10, depth: int = 3,
 
     `weight`, if given, names a BIGINT column counting how many rows each input
     row stands for (for example a frequency vector's `freq`); by default every
-    row counts once.
+    row counts once. `distinct` says that no key stands twice in a group of `by`; such weighted keys are hashed in batches.
     """
     require_positive("width", width)
     require_positive("depth", depth)
     by = list(by)
     lanes_per_group = (width + HASH_BITS - 1) // HASH_BITS
+    if distinct and weight and by and depth * lanes_per_group <= LANES_PER_ROW:
+        counters = signed_counters(df, width, depth, seed, by, weight, key)
+        return counters.select(*by, F.lit(seed).cast("bigint").alias("seed"), F.lit(width).alias("width"),
+                               F.lit(depth).alias("depth"), "d", "w", "counter")
     wcol = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     src = spread(df.select(*by, F.col(key).cast("string").alias(KEY), wcol.alias("_wt")))
     if depth * lanes_per_group <= LANES_PER_ROW:

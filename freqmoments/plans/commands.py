@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from freqmoments.functions.hashing import DEFAULT_SEED, HASH_BITS, LANES_PER_ROW
 from freqmoments.functions.numeric import INT_MAX
 from freqmoments.operators import bjkst, exact, tidemark, tug_of_war
+from freqmoments.operators.sketch_tables import union_all
 from freqmoments.sources.store import cut_lineage, new_table_path, store
 from freqmoments.sources.tables import KEY, key_projection, read_raw_records
 
@@ -147,24 +148,13 @@ def validate_requests(requests: DataFrame, inputs: Sequence[str]) -> DataFrame:
         F.when(ok, F.lit("ok")).otherwise(F.lit("usage")).alias("status"))
 
 
-def _unpivot(sources: dict[str, DataFrame], inputs: Sequence[str]) -> DataFrame:
-    """`(input_name, key)` for every requested `table.column`, one scan per table.
-
-    Each table's requested columns become rows of one `inline` projection, so
-    a table is read once however many of its columns are asked for, and the
-    scan keeps only those columns.
-    """
-    per_table = defaultdict(list)
+def _frequencies(sources: dict[str, DataFrame], inputs: Iterable[str]) -> DataFrame:
+    """`(input_name, key, freq)` for every requested `table.column`; each reads and groups its own column only."""
+    found = []
     for name in sorted(set(inputs)):
         table, column = name.split(".", 1)
-        per_table[table].append(column)
-    long = None
-    for table, columns in sorted(per_table.items()):
-        pairs = F.array(*[F.struct(F.lit(f"{table}.{c}").alias("input_name"),
-                                   F.col(c).cast("string").alias(KEY)) for c in columns])
-        part = sources[table].select(F.inline(pairs))
-        long = part if long is None else long.unionByName(part)
-    return long
+        found.append(exact.key_frequencies(sources[table], column).select(F.lit(name).alias("input_name"), KEY, "freq"))
+    return union_all(found)
 
 
 def _lanes(command: tuple) -> int:
@@ -181,7 +171,7 @@ def _results(sources: dict[str, DataFrame], commands: list[tuple], seed: int) ->
     stored at once. All of them read one stored frequency vector, so a key is hashed once however many rows hold it:
     distinct keys give the same F0 sketches, and Tug-of-War counters weight each key by its rows.
     """
-    freq = cut_lineage(exact.key_frequencies(_unpivot(sources, {c[0] for c in commands}), by=["input_name"]), "request-keys")
+    freq = cut_lineage(_frequencies(sources, {c[0] for c in commands}), "request-keys")
     path = new_table_path(next(iter(sources.values())).sparkSession, "request-results")
     short = [c for c in commands if _lanes(c) <= LANES_PER_ROW]
     longer = sorted((c for c in commands if _lanes(c) > LANES_PER_ROW), key=_lanes)
@@ -219,7 +209,7 @@ def _family_results(freq: DataFrame, commands: list[tuple], seed: int) -> DataFr
     if fam["tidemark"]:
         most = max(p for _, p, _ in fam["tidemark"])
         sketch = cut_lineage(tidemark.tidemark_sketch(
-            _only({n for n, _, _ in fam["tidemark"]}), trials=most, seed=seed, by=by))
+            _only({n for n, _, _ in fam["tidemark"]}), trials=most, seed=seed, by=by, distinct=True))
         for trials in sorted({p for _, p, _ in fam["tidemark"]}):
             est = tidemark.tidemark_estimate(sketch.where(F.col("trial") < trials), by=by)
             parts.append(est.select("input_name", F.lit("tidemark").alias("algorithm"),
@@ -227,14 +217,14 @@ def _family_results(freq: DataFrame, commands: list[tuple], seed: int) -> DataFr
     if fam["BJKST"]:
         values = bjkst.bjkst_shape_values(_only({n for n, _, _ in fam["BJKST"]}),
                                           sorted({(p1, p2) for _, p1, p2 in fam["BJKST"]}),
-                                          seed=seed, by=by)
+                                          seed=seed, by=by, distinct=True)
         parts.append(values.select("input_name", F.lit("BJKST").alias("algorithm"),
                                    F.col("width").alias("p1"), F.col("trials").alias("p2"), "estimate"))
     if fam["ToW"]:
         shapes = sorted({(p1, p2) for _, p1, p2 in fam["ToW"]})
         counters = cut_lineage(tug_of_war.tow_sketch(
             _only({n for n, _, _ in fam["ToW"]}), width=max(w for w, _ in shapes),
-            depth=max(d for _, d in shapes), seed=seed, by=by, weight="freq"))
+            depth=max(d for _, d in shapes), seed=seed, by=by, weight="freq", distinct=True))
         for width, depth in shapes:
             est = tug_of_war.tow_estimate(tug_of_war.tow_shape(counters, width, depth), by=by)
             parts.append(est.select("input_name", F.lit("ToW").alias("algorithm"), F.lit(width).alias("p1"),
