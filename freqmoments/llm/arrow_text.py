@@ -66,10 +66,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, the same wherever the bytes stand."""
+def _sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, the same wherever the bytes stand."""
+    sums = _sums(data)
     return mixed((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts])
 
 
@@ -85,6 +90,6 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every `width` consecutive bytes, by the place of the first; empty if there are fewer."""
-    starts = np.arange(max(len(data) - width + 1, 0))
-    return span_hashes(data, starts, starts + width)
+    """A hash of every `width` consecutive bytes, as `span_hashes` gives it, by the place of the first; empty if there are fewer."""
+    n, sums = max(len(data) - width + 1, 0), _sums(data)
+    return mixed((sums[width:width + n] - sums[:n]) * _powers(_BASE_INVERSE, len(data) + 1)[:n])

@@ -2,14 +2,15 @@
 
 A string of SPAN bytes always holds the GRAM-byte string with the smallest hash in it, its
 anchor, and every copy has the same anchor. The context of an anchor is all the text that
-such strings can reach. Anchors that occur only once are of no interest. Of the
-others, each distinct context is sorted at two places at most, however often it
-occurs: texts that share an anchor form a family, the stretches around their anchors are
-joined, and a string that occurs twice has a neighbour among the sorted suffixes with the same
-first SPAN bytes. What is found goes to all places of the context.
-
-A large family is taken apart by anchor. If one anchor still has too many contexts, they are
-cut into blocks, and every pair of blocks is sorted in a task of its own, so
+such strings can reach. Anchors that occur only once are of no interest and are dropped first. A context that
+stands at two places is repeated as a whole. What is left to find are strings that different contexts of one
+anchor share. Each of these contexts is sorted at one place only, however often it occurs: the stretches around such
+places are joined by families of anchors, and a string that occurs twice has a neighbour among the sorted suffixes with the
+same first SPAN bytes. What is found goes to all places of the context.
+
+The anchors whose first context is in the same text are a family, because most of their
+stretches overlap. A large family is taken apart by anchor. If one anchor still has too many contexts, they are
+cut into blocks, and every pair of blocks is sorted by itself, so
 that memory stays bounded and no repeat is missed.
 """
 
@@ -25,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freqmoments.llm.arrow_text import gram_hashes, slices, span_hashes, utf8
-from freqmoments.llm.components import connected_components
-from freqmoments.llm.key_filter import key_filter, passes
+from freqmoments.llm.key_filter import key_filter, passes, with_possible_keys
 from freqmoments.llm.suffix_array import shares_with_neighbour, suffix_array
 from freqmoments.sources.store import cut_lineage
 
@@ -37,12 +37,12 @@ BLOCK = 1 << 20
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Starts of the anchors of all SPAN-byte strings within the texts, in order."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the anchors of all SPAN-byte strings within the texts, in order, and their hashes."""
     windows = np.zeros(len(data) + 1, np.int32)  # 1 where a string of SPAN bytes fits into its text
     long = np.flatnonzero(np.diff(offsets) >= SPAN)
     if not len(long):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     windows[offsets[long]] += 1
     windows[offsets[long + 1] - SPAN + 1] -= 1
     fits = np.flatnonzero(np.cumsum(windows[:-1]))
@@ -56,7 +56,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         reach += step
     found = np.zeros(len(data), bool)
     found[(least[fits] & low).astype(np.int64)] = True
-    return np.flatnonzero(found)
+    at = np.flatnonzero(found)
+    return at, grams[at]
 
 
 def _node(text: str | None) -> int:
@@ -64,18 +65,21 @@ def _node(text: str | None) -> int:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every anchor's place, with hashes of its gram and of its context: all that strings with this anchor can hold."""
+    """Every anchor's place, with hashes of its gram and of its context: all that strings with this anchor can hold.
+
+    last is where the last such string starts, counted from the anchor.
+    """
     for batch in (part for whole in batches for part in slices(whole)):
         data, offsets = utf8(batch.column("text"))
-        at = anchors(data, offsets)
+        at, grams = anchors(data, offsets)
         text = np.searchsorted(offsets, at, side="right") - 1
         low, high = np.maximum(at + GRAM - SPAN, offsets[text]), np.minimum(at + SPAN, offsets[text + 1])
         context = span_hashes(data, low, high) ^ (at - low).astype(np.uint64)
         nodes = np.array([_node(t) for t in batch.column("text").to_pylist()], np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram_hashes(data, GRAM)[at].view(np.int64)), pa.array(context.view(np.int64)),
-             pa.array(nodes[text]), pa.array((at - offsets[text]).astype(np.int32))],
-            names=["gram", "context", "node", "at"])
+            [pa.array(grams.view(np.int64)), pa.array(context.view(np.int64)),
+             pa.array(nodes[text]), pa.array((at - offsets[text]).astype(np.int32)), pa.array((high - SPAN - at).astype(np.int32))],
+            names=["gram", "context", "node", "at", "last"])
 
 
 def _wanted(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -104,24 +108,30 @@ def _scan(batches: Iterator[pa.RecordBatch], marked: np.ndarray, wanted: bool) -
 
 
 def _stretches(rows: pd.DataFrame) -> pd.DataFrame:
-    """The stretches around a text's chosen anchors, in pieces that overlap by SPAN - 1 bytes."""
+    """The stretches around a text's chosen anchors by family, in pieces that overlap by SPAN - 1 bytes."""
     out = []
-    for node, family, blocks, text, places in rows[["node", "family", "blocks", "bytes", "places"]].itertuples(index=False):
-        places = np.sort(places)
+    for node, text, families, blocks, places in rows[["node", "bytes", "families", "blocks", "places"]].itertuples(index=False):
+        order = np.lexsort((places, families))
+        families, blocks, places = families[order], blocks[order], places[order]
         begins, ends = np.maximum(places + GRAM - SPAN, 0), np.minimum(places + SPAN, len(text))
-        new = np.flatnonzero(np.append(True, begins[1:] > ends[:-1]))
-        for a, b in zip(begins[new], ends[np.append(new[1:], len(ends)) - 1]):
+        new = np.flatnonzero(np.append(True, (begins[1:] > ends[:-1]) | (families[1:] != families[:-1])))
+        for i, a, b in zip(new, begins[new], ends[np.append(new[1:], len(ends)) - 1]):
             for start in range(a, max(b - SPAN + 1, a + 1), PIECE - SPAN + 1):
-                own = hash((node, int(start))) % blocks
-                for other in range(blocks):
-                    if other != own or blocks == 1:
-                        out.append((family, min(own, other), max(own, other), node, start, text[start:min(start + PIECE, b)]))
+                n = int(blocks[i])
+                own = hash((node, int(start))) % n
+                for other in range(n):
+                    if other != own or n == 1:
+                        out.append((families[i], min(own, other), max(own, other), node, start, text[start:min(start + PIECE, b)]))
     return pd.DataFrame(out, columns=["family", "first", "second", "node", "start", "piece"])
 
 
-def _repeats(group: pd.DataFrame) -> pd.DataFrame:
+def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The runs of all families, or pairs of a family's blocks, in a bucket."""
+    return pd.concat([_family_repeats(group) for _, group in bucket.groupby(["family", "first", "second"])])
+
+
+def _family_repeats(group: pd.DataFrame) -> pd.DataFrame:
     """Runs (node, first, last) of places in the group's pieces where a string starts that is found twice in it."""
-    group = group.drop_duplicates(["node", "start"])
     pieces, starts, nodes = group["piece"].tolist(), group["start"].to_numpy(), group["node"].to_numpy()
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # no UTF-8 text holds this byte
     sizes = np.array([len(p) for p in pieces])
@@ -161,19 +171,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chosen(contexts: DataFrame) -> DataFrame:
-    """Places to sort, (node, family, places): of every context the first and the last, by family.
+    """Places to sort, (family, blocks, node, at): one of every context that may share a string with another one.
 
-    Texts whose chosen places share a gram are one family. In a family too large for one
-    block each gram is a family of its own, so the work stays in proportion to the input.
+    In a family too large for one block each gram is a family of its own, so the work stays in
+    proportion to the input. Tables of large families are short, as each stands for a block of text at least.
     """
-    places = contexts.select("gram", "leader", F.explode(F.array("one", "other")).alias("place")).select("gram", "leader", "place.*").distinct()
+    def large(family: str) -> DataFrame:
+        counts = places.groupBy(family).agg(F.ceil(F.count("*") * (SPAN - GRAM) / BLOCK).cast("int").alias("n"))
+        return cut_lineage(counts.where("n > 1"), "large-families")
+
+    places = contexts.where("n > 1").select("gram", "leader", "one.node", "one.at")
+    places = places.join(large("leader"), "leader", "left").select(
+        "node", "at", F.when(F.col("n").isNull(), F.col("leader")).otherwise(F.xxhash64("gram")).alias("family"))
     places = cut_lineage(places, "chosen")
-    roots = connected_components(places.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    places = cut_lineage(places.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
-    large = places.groupBy("root").count().where(F.col("count") * (SPAN - GRAM) > BLOCK).select("root", F.lit(True).alias("large"))
-    return (places.join(large, "root", "left")
-            .groupBy("node", F.when(F.col("large"), F.xxhash64("gram")).otherwise(F.col("root")).alias("family"))
-            .agg(F.collect_set("at").alias("places")))
+    return places.join(large("family"), "family", "left").select("family", F.coalesce("n", F.lit(1)).alias("blocks"), "node", "at")
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,29 +197,40 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     counts as empty; repeated rows are copies of each other.
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = cut_lineage(docs.mapInArrow(_anchor_rows, "gram long, context long, node long, at int"), "anchors")
+    found = cut_lineage(docs.mapInArrow(_anchor_rows, "gram long, context long, node long, at int, last int"), "anchors")
+    recurring = cut_lineage(found.groupBy("gram").count().where("count > 1").select("gram"), "recurring")
+    found = with_possible_keys(found, "gram", key_filter(recurring, recurring.count()))
     place = F.struct("node", "at")
-    contexts = cut_lineage(found.groupBy("gram", "context").agg(F.min(place).alias("one"), F.max(place).alias("other")), "contexts")
+    contexts = cut_lineage(found.groupBy("gram", "context").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.min("last").alias("last")), "contexts")
     repeated = (contexts.groupBy("gram").agg(F.count("*").alias("n"), F.bool_or(F.col("one") != F.col("other")).alias("twice"),
-                                             F.min("one.node").alias("leader")).where("n > 1 or twice").select("gram", "leader"))
+                                             F.min("one.node").alias("leader")).where("n > 1 or twice").select("gram", "n", "leader"))
     contexts = cut_lineage(contexts.join(repeated, "gram"), "repeated-contexts")
 
     chosen = cut_lineage(_chosen(contexts), "places")
-    blocks = (chosen.groupBy("family").agg(F.ceil(F.sum(F.size("places")) * (SPAN - GRAM) / BLOCK).cast("int").alias("blocks")))
+    n_places = chosen.count()
+    by_text = chosen.groupBy("node").agg(F.collect_list(F.struct("family", "blocks", "at")).alias("p")).select(
+        "node", F.col("p.family").alias("families"), F.col("p.blocks").alias("blocks"), F.col("p.at").alias("places"))
     marked = key_filter(chosen.select("node").distinct())
     texts = docs.mapInArrow(lambda batches: _wanted(batches, marked), "node long, bytes binary").groupBy("node").agg(F.max("bytes").alias("bytes"))
-    pieces = (texts.join(chosen, "node").join(blocks, "family").select("node", "family", "blocks", "bytes", "places")
+    pieces = (texts.join(by_text, "node").select("node", "bytes", "families", "blocks", "places")
               .mapInPandas(lambda frames: (_stretches(f.iloc[i:i + 16]) for f in frames for i in range(0, len(f), 16)),
                            "family long, first int, second int, node long, start long, piece binary"))
-    runs = pieces.groupBy("family", "first", "second").applyInPandas(_repeats, "node long, first long, last long")
+    # Families are small, so many share a task.
+    buckets = 1 + n_places * 2 * (SPAN - GRAM) // BLOCK
+    bucket = F.pmod(F.xxhash64("family", "first", "second"), F.lit(buckets))
+    runs = (pieces.withColumn("bucket", bucket).repartition(buckets, "bucket").groupBy("bucket")
+            .applyInPandas(_repeats, "node long, first long, last long"))
     runs = cut_lineage(runs.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "runs")
 
     # What holds for one place of a context holds for all of them.
     at = F.col("one.at")
-    low, high = at + (GRAM - SPAN), at
-    inside = F.transform("runs", lambda r: F.struct((F.greatest(r["first"], low) - at).alias("first"), (F.least(r["last"], high) - at).alias("last")))
-    known = (contexts.join(runs, F.col("one.node") == runs["node"])
-             .select("gram", "context", F.filter(inside, lambda r: r["first"] <= r["last"]).alias("inside")).where("size(inside) > 0"))
+    first = -F.least(at, F.lit(SPAN - GRAM))
+    inside = F.transform("runs", lambda r: F.struct(F.greatest(r["first"] - at, first).alias("first"), F.least(r["last"] - at, "last").alias("last")))
+    shared = (contexts.where("n > 1 and one = other").join(runs, F.col("one.node") == runs["node"])
+              .select("gram", "context", F.filter(inside, lambda r: r["first"] <= r["last"]).alias("inside")).where("size(inside) > 0"))
+    twice = contexts.where("one != other").select(
+        "gram", "context", F.array(F.struct(first.cast("long").alias("first"), F.col("last").cast("long").alias("last"))).alias("inside"))
+    known = shared.unionByName(twice)
     spans = (found.join(cut_lineage(known, "known"), ["gram", "context"]).select("node", "at", F.explode("inside").alias("r"))
              .groupBy("node").agg(F.collect_set(F.struct((F.col("at") + F.col("r.first")).alias("first"), (F.col("at") + F.col("r.last")).alias("last"))).alias("runs")))
     spans = cut_lineage(spans, "spans")
