@@ -16,6 +16,8 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -137,8 +139,23 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
     return places
 
 
+class Letters(dict):
+    """By code point: how a tokenizer spells a letter for its model, or a space if it changes it or takes it for no letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word = f"a{chr(code)}a"
+        same = self.normalizer is None or self.normalizer.normalize_str(word) == word
+        units = [unit for unit, _ in self.splitter.pre_tokenize_str(word)] if same and self.splitter else []
+        self[code] = units[0][1:-1] if len(units) == 1 and units[0][0] == units[0][-1] == "a" else " "
+        return self[code]
+
+
 class WordTokens(dict):
-    """Token ids of words between white space, as little-endian bytes, each distinct word encoded once."""
+    """Token ids of words between white space, as little-endian bytes, each distinct word encoded when it is first met."""
 
     def __init__(self, path: str, most: int = CACHED_WORDS):
         from tokenizers import Tokenizer
@@ -146,51 +163,37 @@ class WordTokens(dict):
         super().__init__()
         self.most = most
         self.tokenizer = Tokenizer.from_file(path)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a word
-        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
+        self.model = self.tokenizer.model
+        self.letters = Letters(self.tokenizer)
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha() or "Σ" in stem or "İ" in stem or not is_normalized("NFC", stem):
+            ids = self.whole(word)
+        elif (lower := stem.lower()) != word:  # the letters are one unit and the signs after them another
+            ids = self[lower] + self[word[len(stem):]]
+        else:
+            ids = self.lower_case(word)
+        self[word] = ids
+        return ids
+
+    def whole(self, word: str) -> bytes:
+        """A word's ids by all steps of the tokenizer."""
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def lower_case(self, word: str) -> bytes:
+        """The same ids for lower-case letters. They are one unit as they stand, so the model does alone, in a third of the time."""
+        spelled = word.translate(self.letters)
+        if " " in spelled:
+            return self.whole(word)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
 
-    @staticmethod
-    def simple(word: str) -> str | None:
-        """The lower-case word without a final comma or full stop, if its ids are those of the two parts."""
-        if word[-1] in ".," and word[-2:-1].isalnum():
-            word = word[:-1]
-        return word.lower() if word.isalpha() and "Σ" not in word and "İ" not in word else None
-
-    def learn(self, words: set[str]) -> None:
+    def encode(self, texts: list[str]) -> list[bytes]:
         if len(self) > self.most:  # the words met first are the common ones
-            kept = {w: self[w] for w in [*islice(self, self.most // 2), *words] if w in self}
+            kept = dict(islice(self.items(), self.most // 2))
             self.clear()
             self.update(kept)
-        new = [w for w in words if w not in self]
-        stems = {w: self.simple(w) for w in new if w}
-        lone = [w for w in {w for w, s in stems.items() if s is None} | {".", ","} if w not in self]
-        for i in range(0, len(lone), 4096):  # an encoding takes far more memory than its ids
-            part = lone[i:i + 4096]
-            for w, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[w] = np.array(found.ids, "<u4").tobytes()
-        self.learn_stems([s for s in {s for s in stems.values() if s is not None} if s not in self])
-        for w, s in stems.items():
-            if s is not None and w not in self:
-                self[w] = self[s] + (self[w[-1]] if w[-1] in ".," else b"")
-        self[""] = b""
-
-    def learn_stems(self, stems: list[str]) -> None:
-        """Words of letters only, many as one text: each is one unit of the vocabulary and so has one token that ends a word."""
-        for i in range(0, len(stems), 4096):
-            part = stems[i:i + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            if len(cuts) == len(part):
-                data = ids.tobytes()
-                self.update(zip(part, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
-            else:
-                for w in part:
-                    self[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 _TOKENS: dict[tuple[str, int], WordTokens] = {}
