op6_licenses: read and normalise every text once

Symptom: Scanning documents for licences took 558 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Every text was lower-cased and split in two passes, and then searched over 100 times for words and notices that few texts hold.
Fix: One pass now notes which licence words a text holds and keeps only texts that may have a notice; counting the words and finding the places read that small table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 682 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.64 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5617 -> 1496 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.35 GB, longest task 100 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 305 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,15 +7,20 @@ template's rarest words, so only the places of those words are
 looked at. A block reaches no further from such a place than the template is long
 (length and position filter), and an exact count of shared words decides. Short notices, which a single word
 tells apart, have to stand there word for word.
+
+Few texts hold enough of these words at all. One pass over the texts notes which of the words each
+one holds, and keeps a text only if it may have a phrase or notice. All further steps read what this pass has stored.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freqmoments.sources.store import cut_lineage
 
 # Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -110,10 +115,30 @@ def _spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
+def _least_words(template: list[str], threshold: float) -> int:
+    """How many distinct words of a template a block must hold."""
+    return math.ceil(threshold * len(set(template)) - 1e-9)
+
+
 def _prefix(template: list[str], frequency: dict[str, int], threshold: float) -> list[str]:
     """The rarest words of a template, of which any block that meets the threshold holds at least one."""
     rarest = sorted(set(template), key=lambda w: (frequency.get(w, 0), w))
-    return rarest[:len(rarest) - math.ceil(threshold * len(rarest) - 1e-9) + 1]
+    return rarest[:len(rarest) - _least_words(template, threshold) + 1]
+
+
+def _known_words(df: DataFrame, id_col: str, text_col: str, exact: list[list[str]], templates: list[list[str]], threshold: float) -> DataFrame:
+    """Per text its id, its number of words, which words of the notices it holds, and its spaced words `t`.
+
+    A text without all words of one of `exact`, or enough of one of `templates`, can have no notice: its `t` is one space.
+    """
+    known = F.lit(sorted({w for words in exact + templates for w in words}))
+    texts = (df.select(F.col(id_col).alias("doc_id"), spaced_words(text_col).alias("t"))
+             .withColumn("words", F.split(F.trim("t"), " ")).withColumn("known", F.array_intersect("words", known)))
+    whole = [reduce(Column.__and__, [F.array_contains("known", w) for w in words]) for words in exact]
+    enough = [(F.lit(sorted(set(words))), _least_words(words, threshold)) for words in templates]
+    parts = [(F.size("known") >= least) & (F.size(F.array_intersect("known", words)) >= least) for words, least in enough]
+    return texts.select("doc_id", F.when(F.col("t") == " ", 0).otherwise(F.size("words")).cast("long").alias("n_words"),
+                        F.array_join("known", " ").alias("known"), F.when(reduce(Column.__or__, whole + parts), F.col("t")).otherwise(" ").alias("t"))
 
 
 def word_frequencies(df: DataFrame, words: list[str], text_col: str = "text") -> dict[str, int]:
@@ -130,7 +155,7 @@ def _template_blocks(label: str, template: list[str], frequency: dict[str, int],
     """
     words, reach = list(dict.fromkeys(template)), len(template)
     rare = _prefix(template, frequency, threshold)
-    need = math.ceil(threshold * len(words) - 1e-9)
+    need = _least_words(template, threshold)
     quoted, seeds = (", ".join(f"'{w}'" for w in ws) for ws in (words, rare))
     blocks = F.expr(f"""
         filter(transform(transform(filter(sequence(1, size(words)), i -> words[i - 1] in ({seeds})), i -> struct(
@@ -177,8 +202,8 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     part of it) and share. A null text counts as empty.
     """
     split = [(label, t.split()) for label, texts in templates.items() for t in texts]
-    frequency = word_frequencies(df, sorted({w for _, t in split for w in t}), text_col)
-    rows = df.select(F.col(id_col).alias("doc_id"), spaced_words(text_col).alias("t"))
+    rows = cut_lineage(_known_words(df, id_col, text_col, [p.split() for p in [*phrases, *notices]], [t for _, t in split], threshold), "known-words")
+    frequency = word_frequencies(rows, sorted({w for _, t in split for w in t}), "known")
     any_phrase = "|".join(phrases)
     before_first = F.regexp_extract("t", f"(?s)^(.*?) (?:{any_phrase}) ", 1)
     before_last = F.regexp_extract("t", f"(?s)^(.*) (?:{any_phrase}) ", 1)
@@ -188,7 +213,7 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     base = F.array_compact(F.array(*[F.when(F.col("t").contains(f" {p} "), F.lit(label)) for p, label in phrases.items()]))
     rows = rows.withColumn("words", F.split(F.trim("t"), " ")).withColumn("found", found).withColumn("base", base)
     return rows.withColumn("blocks", F.expr(_MERGED)).select(
-        "doc_id", F.greatest(_spaces(F.col("t")) - 1, F.lit(0)).alias("n_words"),
+        "doc_id", "n_words",
         F.when(has, F.regexp_count("t", F.lit(f"(?<= )(?:{any_phrase})(?= )"))).otherwise(0).cast("long").alias("n_base"),
         F.when(has, _spaces(before_first)).alias("first_word"), F.when(has, _spaces(before_last)).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
