@@ -124,13 +124,24 @@ left join (select month as first, count(*) as new_plates from n group by 1) b on
 """
 
 
+PLATE_GROUPS = 1 << 20
+
+
 def plate_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Plates written in more than one way, with their most usual spelling.
 
     Spellings are one plate if they agree in their letters and digits, whatever the case. Of equally usual ones the first in order counts.
+
+    Only one of a plate's spellings can be the plain plate itself, so plates that no citation spells otherwise need no
+    counting. Those that remain are named by hash groups: at most PLATE_GROUPS numbers are broadcast, however many plates there
+    are. Plates that share a group by chance are counted too, and drop out at the end.
     """
-    plate = F.upper(F.regexp_replace("plate_id", "[^A-Za-z0-9]", ""))
+    other = F.col("plate_id").rlike("[^A-Z0-9]")
+    plate = F.when(other, F.upper(F.regexp_replace("plate_id", "[^A-Za-z0-9]", ""))).otherwise(F.col("plate_id"))
     citations = read_table(spark, folder, "citations").select("plate_id", "summons_number").distinct()
+    group = F.xxhash64(plate).bitwiseAND(PLATE_GROUPS - 1)
+    varied = citations.where(other).select(group.alias("varied")).distinct()
+    citations = citations.join(F.broadcast(varied), group == F.col("varied"), "left_semi")
     spelt = citations.groupBy("plate_id").agg(F.count("*").alias("citations")).withColumn("plate", plate).where("plate != ''")
     return (spelt.groupBy("plate").agg(
         F.count("*").alias("spellings"), F.sum("citations").alias("citations"),
