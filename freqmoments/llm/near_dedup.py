op5_near_duplicates: leave out lone texts before the joins, link prefixes in batches

Symptom: From 0.10 to 0.51 GB the shuffle grew from 81 to 554 MB (a power of 1.19 of the input), and half of the CPU time went into linking texts that share a prefix.
Evidence: Once the join sides were too large to broadcast, all prefixes were shuffled twice more and every signature once, for 22,000 texts of 236,000; linking made one Python call for each prefix, most with two texts.
Fix: Prefixes and signatures without a partner are left out by the fixed-size key filter before the joins, the joined prefixes are stored once, and a call links about a thousand rows of many prefixes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 677 -> 478 s, shuffle 0.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3418 -> 1888 s, shuffle 5.64 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 17.81 -> 17.49 GB, longest task 147 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 660 -> 559 s, shuffle 0.43 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.81 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 75 -> 71 MB.

@@ -32,6 +32,7 @@ THRESHOLD = 0.8
 RECALL = 0.995
 TRIES, DEPTH = 12, 8
 GROUP = 4096
+BATCH_ROWS = 1024
 BLOCK_SHINGLES = 1 << 19
 
 
@@ -80,24 +81,23 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([row.tobytes() for row in out], pa.binary())], names=["doc_id", "digest", "n", "signature"])
 
 
-def _linked(group: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between texts of one prefix whose signatures agree on a share of `least`: a forest, not all pairs."""
-    nodes = group["node"].to_numpy()
-    marks = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(len(nodes), -1).astype(np.uint8)
-    root = np.full(len(nodes), -1)
+def _linked(batch: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between texts of one prefix whose signatures agree on a share of `least`: a forest for each prefix, not all pairs."""
+    batch = batch.sort_values("prefix")
+    nodes, prefixes = batch["node"].to_numpy(), batch["prefix"].to_numpy()
+    marks = np.frombuffer(b"".join(batch["signature"]), np.uint32).reshape(len(nodes), -1).astype(np.uint8)
     a, b = [], []
-    for i in range(len(nodes)):
-        if root[i] >= 0:
-            continue
-        root[i], queue = i, [i]
-        while queue:  # takes in all that are reached from i
-            j, open_ = queue.pop(), np.flatnonzero(root < 0)
-            near = open_[(marks[open_] == marks[j]).mean(axis=1) >= least]
-            root[near] = i
-            queue += near.tolist()
-            a += [nodes[j]] * len(near)
-            b += nodes[near].tolist()
-    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+    for open_ in np.split(np.arange(len(nodes)), np.flatnonzero(np.diff(prefixes)) + 1):
+        while len(open_) > 1:
+            queue, open_ = [open_[0]], open_[1:]
+            while queue and len(open_):  # takes in all that are reached from the first
+                j = queue.pop()
+                near = (marks[open_] == marks[j]).sum(axis=1) / marks.shape[1] >= least
+                found, open_ = open_[near].tolist(), open_[~near]
+                queue += found
+                a += [j] * len(found)
+                b += found
+    return pd.DataFrame({"a": nodes[np.array(a, np.int64)], "b": nodes[np.array(b, np.int64)]})
 
 
 def _families(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
@@ -110,10 +110,15 @@ def _families(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     prefixes = cut_lineage(prefixes, "prefixes")
     shared = cut_lineage(prefixes.groupBy("prefix").agg(F.count("*").alias("members"), F.min("node").alias("leader"))
                          .where("members > 1"), "shared-prefixes")
-    members = prefixes.join(shared, "prefix")
+    # Most prefixes and texts stand alone. They are left out before the joins, which then shuffle little at any size.
+    members = cut_lineage(with_possible_keys(prefixes, "prefix", key_filter(shared.select("prefix"))).join(shared, "prefix"), "prefix-members")
     large = members.where(F.col("members") > GROUP).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    small = (members.where(F.col("members") <= GROUP).join(texts.select("node", "signature"), "node")
-             .groupBy("prefix").applyInPandas(lambda g: _linked(g, least), "a long, b long"))
+    small = members.where(F.col("members") <= GROUP).select("prefix", "node")
+    signatures = with_possible_keys(texts.select("node", "signature"), "node", key_filter(small.select("node")))
+    # Most prefixes have a few texts only, so a call takes many prefixes.
+    batches = small.count() // BATCH_ROWS + 1
+    small = (small.join(signatures, "node").groupBy(F.pmod("prefix", F.lit(batches)))
+             .applyInPandas(lambda g: _linked(g, least), "a long, b long"))
     return connected_components(small.unionByName(large))
 
 
